@@ -28,18 +28,25 @@ def total(prepared: DataFrame, spec: dict[str, str]) -> DataFrame:
     return prepared.agg(*partials(*names)).select(*finals(spec))
 
 
-def rollup_by_vehicle_attributes(prepared: DataFrame, vehicles: DataFrame, attributes: Sequence[str],
-                                 spec: dict[str, str]) -> DataFrame:
-    """Measures over rentals joined to every vehicles row with their vehicle_id, grouped by attributes.
-
-    Equal to joining each rental to its vehicles rows and aggregating the joined rows: the fact is
-    first reduced to one partial row per vehicle_id, the partials are joined, and a repeated
-    vehicle_id repeats its partials just as it would repeat its rentals. Unknown and NULL vehicle ids
-    find no row and fall in the all-NULL attribute group.
+def rollup_through(prepared: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
+                   attributes: Sequence[str], spec: dict[str, str]) -> DataFrame:
+    """Measures over rentals joined to every ``dim`` row with an equal key, grouped by dim attributes.
+
+    Equal to joining each rental to its matching dimension rows and aggregating the joined rows, but
+    the fact is first reduced to one partial row per key; the partials are joined, and a repeated
+    dimension key repeats its partials just as it would repeat its rentals. NULL and unknown keys
+    find no row and fall in the all-NULL attribute group. The join then moves one row per key
+    instead of one row per rental, and a hot key is already reduced to one row before it.
     """
     names = needed_partials(spec)
-    per_vehicle = prepared.groupBy("vehicle_id").agg(*partials(*names))
-    dim = vehicles.select(F.col("vehicle_id").alias("__vid"), *[F.col(a) for a in attributes])
-    joined = per_vehicle.join(dim, per_vehicle["vehicle_id"] == dim["__vid"], "left")
+    per_key = prepared.groupBy(fact_key).agg(*partials(*names))
+    d = dim.select(F.col(dim_key).alias("__dk"), *[F.col(a) for a in attributes])
+    joined = per_key.join(d, per_key[fact_key] == d["__dk"], "left")
     return (joined.groupBy(*attributes).agg(*merged(*names))
             .select(*attributes, *finals(spec)))
+
+
+def rollup_by_vehicle_attributes(prepared: DataFrame, vehicles: DataFrame, attributes: Sequence[str],
+                                 spec: dict[str, str]) -> DataFrame:
+    """Measures over rentals joined to every vehicles row with their vehicle_id, grouped by attributes."""
+    return rollup_through(prepared, "vehicle_id", vehicles, "vehicle_id", attributes, spec)

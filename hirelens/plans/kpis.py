@@ -123,7 +123,7 @@ def top_users(prepared: DataFrame, users: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the prepared fact, used by the SQL statements of what each table computes.
-PREPARED_SQL = r"""
+_PREPARED_TEMPLATE = r"""
 prepared_times AS (
   SELECT rental_id, user_id, vehicle_id,
     CASE WHEN regexp_full_match(rental_start_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -133,7 +133,7 @@ prepared_times AS (
     CAST(pickup_location AS VARCHAR) AS pickup_location,
     CAST(dropoff_location AS VARCHAR) AS dropoff_location,
     total_amount
-  FROM rental_transactions),
+  FROM {source}),
 prepared AS (
   SELECT *,
     CAST(epoch(rental_end_time) - epoch(rental_start_time) AS BIGINT) AS duration_seconds,
@@ -142,6 +142,14 @@ prepared AS (
   FROM prepared_times)
 """
 
+
+def prepared_sql(source: str = "rental_transactions") -> str:
+    """CTEs ending in ``prepared``: the rental rows of ``source`` typed as ``prepare`` types them."""
+    return _PREPARED_TEMPLATE.replace("{source}", source)
+
+
+PREPARED_SQL = prepared_sql()
+
 LOCATION_PERFORMANCE_SQL = "WITH " + PREPARED_SQL + """,
 k AS (SELECT pickup_location, sum(total_amount) AS total_revenue, CAST(count(rental_id) AS BIGINT) AS total_transactions,
         avg(total_amount) AS avg_transaction_amount, max(total_amount) AS max_transaction_amount,

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators.prepare import prepare, prepared_view
 from .plans import kpis, serving
@@ -82,3 +83,167 @@ def top_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.top_customers(spark, _view(user_metrics(spark, data_dir), "user_metrics"))
+
+
+# Exploratory cuts ---------------------------------------------------------------------------------
+
+from .plans import checks, explore, profile, quality, utilization  # noqa: E402
+from .sources.schemas import INPUT_SCHEMAS  # noqa: E402
+from .sources.tables import read_inputs  # noqa: E402
+
+
+def rentals_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.rentals_enriched(_prepared(spark, data_dir), _dim(spark, data_dir, "locations"),
+                                    _dim(spark, data_dir, "vehicles"))
+
+
+def rentals_with_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.rentals_with_vehicle(_prepared(spark, data_dir), _dim(spark, data_dir, "vehicles"))
+
+
+def _by_location(fn):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_prepared(spark, data_dir), _dim(spark, data_dir, "locations"))
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+def _by_vehicle(fn):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_prepared(spark, data_dir), _dim(spark, data_dir, "vehicles"))
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+def _fact_only(fn):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_prepared(spark, data_dir))
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+location_revenue = _by_location(explore.location_revenue)
+location_transactions = _by_location(explore.location_transactions)
+location_amount_stats = _by_location(explore.location_amount_stats)
+location_unique_vehicles = _by_location(explore.location_unique_vehicles)
+location_duration_revenue = _by_location(explore.location_duration_revenue)
+location_kpi = _by_location(explore.location_kpi)
+location_kpi_merge = _by_location(explore.location_kpi_merge)
+geographic_performance = _by_location(explore.geographic_performance)
+vehicle_type_duration = _by_vehicle(explore.vehicle_type_duration)
+daily_transactions = _fact_only(explore.daily_transactions)
+daily_revenue = _fact_only(explore.daily_revenue)
+daily_transactions_revenue = _fact_only(explore.daily_transactions_revenue)
+daily_kpi = _fact_only(explore.daily_kpi)
+user_spend_duration = _fact_only(explore.user_spend_duration)
+user_spend_range = _fact_only(explore.user_spend_range)
+transaction_extremes = _fact_only(explore.transaction_extremes)
+location_summary = _fact_only(explore.location_summary)
+user_summary = _fact_only(explore.user_summary)
+
+
+def approx_location_unique_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per pickup location (HyperLogLog++, about 1 % relative error).
+
+    Each task keeps one fixed-size sketch per location and the sketches merge after the shuffle, so
+    memory does not grow with the number of vehicles.
+    """
+    return (_prepared(spark, data_dir).groupBy("pickup_location")
+            .agg(F.approx_count_distinct("vehicle_id", 0.01).cast("long").alias("approx_unique_vehicles")))
+
+
+# Utilization and typed reports --------------------------------------------------------------------
+
+vehicle_utilization = _by_vehicle(utilization.vehicle_utilization)
+vehicle_type_utilization = _by_vehicle(utilization.vehicle_type_utilization)
+location_utilization = _fact_only(utilization.location_utilization)
+location_report = _fact_only(utilization.location_report)
+user_report = _fact_only(utilization.user_report)
+
+
+# Quality ------------------------------------------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return read_input(spark, data_dir, "rental_transactions")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_inputs(spark, data_dir)
+    pin_utc(spark)
+    return quality.quality_report(t["rental_transactions"], t["vehicles"], t["locations"], t["users"])
+
+
+def rentals_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rentals_validated(_raw(spark, data_dir))
+
+
+def invalid_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_rentals(_raw(spark, data_dir))
+
+
+def orphan_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_inputs(spark, data_dir)
+    return quality.orphan_rentals(t["rental_transactions"], t["vehicles"], t["locations"], t["users"])
+
+
+def duplicate_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_rentals(_raw(spark, data_dir))
+
+
+overlapping_rentals = _fact_only(quality.overlapping_rentals)
+
+
+def vehicles_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current registry: each vehicle's most recently updated version."""
+    return quality.vehicles_current(_dim(spark, data_dir, "vehicles"))
+
+
+def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = _prepared(spark, data_dir)
+    t = read_inputs(spark, data_dir, ["vehicles", "locations", "users"])
+    grouped = {
+        "location_performance": (kpis.location_performance(prepared, t["locations"]), "total_transactions"),
+        "vehicle_type_performance": (kpis.vehicle_type_performance(prepared, t["vehicles"]), "total_rentals"),
+        "top_vehicles": (kpis.top_vehicles(prepared, t["vehicles"]), "total_rentals"),
+        "daily_metrics": (kpis.daily_metrics(prepared), "total_transactions"),
+        "user_metrics": (kpis.user_metrics(prepared, t["users"]), "total_transactions"),
+    }
+    return checks.kpi_consistency(grouped, kpis.avg_transaction_value(prepared))
+
+
+# Profiling ----------------------------------------------------------------------------------------
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_profile(read_inputs(spark, data_dir))
+
+
+def kpi_tables(prepared: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight published KPI tables by name, from one prepared fact."""
+    return {
+        "location_performance": kpis.location_performance(prepared, dims["locations"]),
+        "vehicle_type_performance": kpis.vehicle_type_performance(prepared, dims["vehicles"]),
+        "top_locations": kpis.top_locations(prepared, dims["locations"]),
+        "top_vehicles": kpis.top_vehicles(prepared, dims["vehicles"]),
+        "daily_metrics": kpis.daily_metrics(prepared),
+        "avg_transaction_value": kpis.avg_transaction_value(prepared),
+        "user_metrics": kpis.user_metrics(prepared, dims["users"]),
+        "top_users": kpis.top_users(prepared, dims["users"]),
+    }
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = read_inputs(spark, data_dir)
+    pin_utc(spark)
+    prepared = prepare(inputs["rental_transactions"])
+    return profile.row_counts({**inputs, **kpi_tables(prepared, inputs)})
+
+
+table_preview = _fact_only(profile.table_preview)
+
+
+def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_schema(spark, read_inputs(spark, data_dir, list(INPUT_SCHEMAS)))
