@@ -247,3 +247,58 @@ table_preview = _fact_only(profile.table_preview)
 
 def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_schema(spark, read_inputs(spark, data_dir, list(INPUT_SCHEMAS)))
+
+
+# Jobs, publication and layouts --------------------------------------------------------------------
+
+from .plans import jobs, layouts  # noqa: E402
+from .session import fresh_work_dir  # noqa: E402
+
+
+def vehicle_location_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the location and vehicle job into a fresh folder; rows stored per published table."""
+    t = read_inputs(spark, data_dir, ["rental_transactions", "vehicles", "locations"])
+    return jobs.vehicle_location_job(spark, t["rental_transactions"], t["vehicles"], t["locations"],
+                                     fresh_work_dir(spark, "vehicle-location-kpis"))
+
+
+def user_transaction_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the user and transaction job into a fresh folder; rows stored per published table."""
+    t = read_inputs(spark, data_dir, ["rental_transactions", "users"])
+    return jobs.user_transaction_job(spark, t["rental_transactions"], t["users"],
+                                     fresh_work_dir(spark, "user-transaction-kpis"))
+
+
+def kpi_workflow_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh into a fresh folder and database: eight tables, three answers, their export."""
+    root = fresh_work_dir(spark, "kpi-workflow")
+    database = "rental_kpis_" + root.rsplit("-", 1)[-1]
+    return jobs.kpi_workflow(spark, read_inputs(spark, data_dir), root, database)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight KPI tables, register them in one database and count rows by table name."""
+    root = fresh_work_dir(spark, "kpi-catalog")
+    database = "rental_kpis_" + root.rsplit("-", 1)[-1]
+    return jobs.publish_and_register(spark, read_inputs(spark, data_dir), root, database)
+
+
+def query_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and register the KPI tables, then export the three top-k answers as headed CSV."""
+    root = fresh_work_dir(spark, "kpi-export")
+    database = "rental_kpis_" + root.rsplit("-", 1)[-1]
+    jobs.publish_and_register(spark, read_inputs(spark, data_dir), f"{root}/tables", database)
+    return jobs.query_result_export(spark, database, f"{root}/answers")
+
+
+def rentals_by_day_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layouts.rentals_by_day(spark, _prepared(spark, data_dir), fresh_work_dir(spark, "rentals-by-day"))
+
+
+def locations_by_state_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layouts.locations_by_state(spark, _dim(spark, data_dir, "locations"),
+                                      fresh_work_dir(spark, "locations-by-state"))
+
+
+def users_by_year_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layouts.users_by_year(spark, _dim(spark, data_dir, "users"), fresh_work_dir(spark, "users-by-year"))
