@@ -154,7 +154,8 @@ def overlapping_rentals(prepared: DataFrame, bucket_seconds: int = DAY_SECONDS)
 def vehicles_current(vehicles: DataFrame) -> DataFrame:
     """One row per non-NULL vehicle_id: its most recently updated registry version.
 
-    Unparseable update times rank below every time. The latest version is picked with a max over a
+    Unparseable update times rank below every time; versions updated at the same time are ranked by
+    their column values, so the pick is repeatable. The latest version is picked with a max over a
     struct, a mergeable aggregate that never collects a vehicle's versions together.
     """
     ranked = parse_rental_time(F.col("last_update_timestamp"))
@@ -236,7 +237,12 @@ SELECT active, vehicle_license_number, registration_name, license_type, expirati
        brand, vehicle_type
 FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY
         CASE WHEN regexp_full_match(last_update_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-             THEN try_strptime(last_update_timestamp, '%Y-%m-%d %H:%M:%S') END DESC NULLS LAST) AS rn
+             THEN try_strptime(last_update_timestamp, '%Y-%m-%d %H:%M:%S') END DESC NULLS LAST,
+        active DESC NULLS LAST, vehicle_license_number DESC NULLS LAST, registration_name DESC NULLS LAST,
+        license_type DESC NULLS LAST, expiration_date DESC NULLS LAST, permit_license_number DESC NULLS LAST,
+        certification_date DESC NULLS LAST, vehicle_year DESC NULLS LAST, base_telephone_number DESC NULLS LAST,
+        base_address DESC NULLS LAST, vehicle_id DESC NULLS LAST, last_update_timestamp DESC NULLS LAST,
+        brand DESC NULLS LAST, vehicle_type DESC NULLS LAST) AS rn
       FROM vehicles WHERE vehicle_id IS NOT NULL)
 WHERE rn = 1
 """

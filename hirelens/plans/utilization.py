@@ -175,11 +175,13 @@ f AS (SELECT pickup_location, count(DISTINCT vehicle_id) AS vehicles FROM prepar
 r AS (SELECT pickup_location, sum(secs) AS secs FROM u WHERE pickup_location IS NOT NULL GROUP BY pickup_location),
 lu AS (SELECT f.pickup_location, coalesce(r.secs, 0) / (f.vehicles * {float(_W1 - _W0)}) AS rate
        FROM f LEFT JOIN r ON f.pickup_location = r.pickup_location),
-m AS (SELECT pickup_location, sum(CAST(total_amount AS DECIMAL(38,6))) AS money, count(total_amount) AS amounts,
-             count(*) AS n FROM prepared GROUP BY pickup_location)
+m AS (SELECT pickup_location, sum(CAST(total_amount AS DECIMAL(38,6))) AS money,
+             CAST(sum(CAST(total_amount AS DECIMAL(38,6))) * 1000000 AS HUGEINT) AS micros,
+             count(total_amount) AS amounts, count(*) AS n FROM prepared GROUP BY pickup_location)
 SELECT m.pickup_location AS location_id, CAST(round(m.money, 2) AS DECIMAL(18,2)) AS total_revenue,
        CAST(m.n AS INTEGER) AS transaction_count,
-       CAST(round(CAST(m.money AS DECIMAL(28,6)) / nullif(m.amounts, 0), 2) AS DECIMAL(10,2)) AS avg_transaction_amount,
+       CAST(CAST(sign(m.micros) * ((abs(m.micros) + m.amounts * 5000) // nullif(m.amounts * 10000, 0)) AS DECIMAL(38,0))
+            / 100 AS DECIMAL(10,2)) AS avg_transaction_amount,
        CAST(lu.rate AS FLOAT) AS utilization_rate
 FROM m LEFT JOIN lu ON m.pickup_location = lu.pickup_location
 """
