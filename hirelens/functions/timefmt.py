@@ -13,13 +13,22 @@ SECONDS_PER_HOUR = 3600
 
 
 def parse_rental_time(text: Column) -> Column:
-    """Text in exactly ``yyyy-MM-dd HH:mm:ss`` to a timestamp; any other form gives NULL.
+    """Text in exactly ``yyyy-MM-dd HH:mm:ss`` to a timestamp (session zone); any other form gives NULL.
 
     The shape check rejects a ``T`` separator, fractional seconds, unpadded fields and other field
-    orders before parsing, and the strict parser rejects impossible dates, so bad cells never raise
-    under ANSI mode.
+    orders. Text of that exact shape is then converted by Spark's built-in string-to-timestamp cast,
+    which is several times cheaper per row than pattern-based parsing and, through ``try_cast``,
+    turns impossible dates and times (Feb 30, hour 24) into NULL instead of raising under ANSI mode.
     """
-    return F.when(text.rlike(RENTAL_TIME_SHAPE), F.try_to_timestamp(text, F.lit(RENTAL_TIME_FORMAT)))
+    return F.when(text.rlike(RENTAL_TIME_SHAPE), text.try_cast("timestamp"))
+
+
+def day_of_valid_text(text: Column, parsed: Column) -> Column:
+    """The ``yyyy-MM-dd`` day of a rental time whose text parsed, read straight from the text.
+
+    Equal to formatting the parsed UTC time, without formatting every row.
+    """
+    return F.when(parsed.isNotNull(), F.substring(text, 1, 10))
 
 
 def epoch_seconds(ts: Column) -> Column:

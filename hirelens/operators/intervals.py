@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+# Default bucket: a week. Finer buckets spread a hot key over more tasks but pay a per-group cost
+# for every (key, bucket) window partition; a week keeps that cost near an unbucketed sweep while a
+# two-year history of one key still spreads over about a hundred partitions.
+WEEK_SECONDS = 7 * DAY_SECONDS
 
 
 def _bucket(seconds, bucket_seconds: int):
@@ -39,20 +43,30 @@ def clip(intervals: DataFrame, start: str, end: str, window_start: int | None,
 
 
 def union_seconds(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
-                  bucket_seconds: int = DAY_SECONDS, out: str = "rented_seconds") -> DataFrame:
-    """Length of the union of each key's intervals, in seconds: one row per key with intervals.
-
-    ``start`` and ``end`` are epoch seconds with ``end > start``. Each interval is cut into its
-    pieces per bucket; in every (key, bucket) partition, in start order, a piece adds the part of it
-    beyond the furthest end seen so far.
+                  bucket_seconds: int = WEEK_SECONDS, out: str = "rented_seconds",
+                  keep_empty: bool = False) -> DataFrame:
+    """Length of the union of each key's intervals, in seconds: one row per key.
+
+    ``start`` and ``end`` are epoch seconds. Each interval is cut into its pieces per bucket; in
+    every (key, bucket) partition, in start order, a piece adds the part of it beyond the furthest
+    end seen so far. Rows whose interval is NULL or empty add nothing; with ``keep_empty`` their key
+    still gets a row (0 if it has no interval at all), so one pass can both list keys and measure.
     """
     keys = list(keys)
-    pieces = (intervals
-              .select(*keys, F.col(start).alias("__s"), F.col(end).alias("__e"))
-              .withColumn("__b", F.explode(F.sequence(_bucket(F.col("__s"), bucket_seconds),
-                                                      _bucket(F.col("__e") - 1, bucket_seconds))))
-              .withColumn("__s", F.greatest(F.col("__s"), F.col("__b") * bucket_seconds))
-              .withColumn("__e", F.least(F.col("__e"), (F.col("__b") + 1) * bucket_seconds)))
+    s, e = F.col("__s"), F.col("__e")
+    valid = s.isNotNull() & e.isNotNull() & (e > s)
+    spans = F.sequence(_bucket(s, bucket_seconds), _bucket(e - 1, bucket_seconds))
+    base = intervals.select(*keys, F.col(start).alias("__s"), F.col(end).alias("__e"))
+    if keep_empty:
+        buckets = F.when(valid, spans).otherwise(F.array(F.lit(None).cast("long")))
+    else:
+        base = base.where(valid)
+        buckets = spans
+    pieces = (base.withColumn("__b", F.explode(buckets))
+              .withColumn("__s", F.when(F.col("__b").isNotNull(), F.greatest(s, F.col("__b") * bucket_seconds))
+                          .otherwise(F.lit(0)))
+              .withColumn("__e", F.when(F.col("__b").isNotNull(), F.least(e, (F.col("__b") + 1) * bucket_seconds))
+                          .otherwise(F.lit(0))))
     w = (Window.partitionBy(*keys, "__b").orderBy("__s", "__e")
          .rowsBetween(Window.unboundedPreceding, -1))
     reach = F.max("__e").over(w)
@@ -62,7 +76,7 @@ def union_seconds(intervals: DataFrame, keys: Sequence[str], start: str, end: st
 
 
 def containing_counts(intervals: DataFrame, key: str, start: str, end: str, payload: Sequence[str],
-                      bucket_seconds: int = DAY_SECONDS, out: str = "containing") -> DataFrame:
+                      bucket_seconds: int = WEEK_SECONDS, out: str = "containing") -> DataFrame:
     """For each interval r, the number of other intervals s of its key with s.start <= r.start < s.end.
 
     One row per input interval with ``payload`` columns and the count. Per key and bucket, events

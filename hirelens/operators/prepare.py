@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import day_key, duration_seconds, location_key, parse_rental_time, seconds_to_hours
+from ..functions.timefmt import day_of_valid_text
 
 # Columns of a prepared rental, in output order.
 PREPARED_COLUMNS = [
@@ -19,9 +20,12 @@ PREPARED_COLUMNS = [
 DURATION_SECONDS = "duration_seconds"
 
 
+def _is_time(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType))
+
+
 def _as_time(df: DataFrame, name: str):
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if _is_time(df, name):
         return F.col(name).cast("timestamp")
     return parse_rental_time(F.col(name).cast("string"))
 
@@ -41,12 +45,17 @@ def prepare(rentals: DataFrame, keep_seconds: bool = True) -> DataFrame:
         location_key(F.col("pickup_location")).alias("pickup_location"),
         location_key(F.col("dropoff_location")).alias("dropoff_location"),
         F.col("total_amount").cast("double").alias("total_amount"),
+        F.col("rental_start_time").alias("__start_text"),
     )
+    if _is_time(rentals, "rental_start_time"):
+        day = day_key(F.col("rental_start_time"))
+    else:
+        day = day_of_valid_text(F.col("__start_text").cast("string"), F.col("rental_start_time"))
     secs = duration_seconds(F.col("rental_start_time"), F.col("rental_end_time"))
     out = typed.select(
         *[F.col(c) for c in PREPARED_COLUMNS[:8]],
         seconds_to_hours(secs).alias("rental_duration_hours"),
-        day_key(F.col("rental_start_time")).alias("rental_date"),
+        day.alias("rental_date"),
         *([secs.alias(DURATION_SECONDS)] if keep_seconds else []),
     )
     return out

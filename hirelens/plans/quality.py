@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import location_key
-from ..operators.intervals import DAY_SECONDS, containing_counts
+from ..operators.intervals import WEEK_SECONDS, containing_counts
 from ..operators.prepare import prepare, prepared_view
 from ..operators.rules import RAW_COLUMNS, failed_rules, passes_all, rule_conditions, with_parsed_times
 from ..sources.schemas import INPUT_KEYS
@@ -133,7 +133,7 @@ def duplicate_rentals(rentals: DataFrame) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
-def overlapping_rentals(prepared: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def overlapping_rentals(prepared: DataFrame, bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Rentals that start while another rental of the same vehicle is still running.
 
     ``earlier_overlaps`` counts the other rows of the vehicle whose ``[start, end)`` holds this

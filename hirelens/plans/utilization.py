@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import exact_money, round_money
 from ..functions.timefmt import epoch_seconds
-from ..operators.intervals import DAY_SECONDS, clip, union_seconds
+from ..operators.intervals import WEEK_SECONDS, clip, union_seconds
 
 # Window the utilization reports use by default: the two booking years on record.
 DEFAULT_WINDOW = ("2023-01-01 00:00:00", "2025-01-01 00:00:00")
@@ -35,13 +35,13 @@ def rental_intervals(prepared: DataFrame, window: tuple[str, str], keys=("vehicl
 
 
 def vehicle_rented_seconds(prepared: DataFrame, window: tuple[str, str],
-                           bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                           bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Union length of each rented vehicle's intervals inside the window."""
     return union_seconds(rental_intervals(prepared, window), ["vehicle_id"], "start_s", "end_s", bucket_seconds)
 
 
 def vehicle_utilization(prepared: DataFrame, vehicles: DataFrame, window: tuple[str, str] = DEFAULT_WINDOW,
-                        bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                        bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Share of the window each fleet vehicle spent rented; never-rented vehicles get 0.
 
     The fleet is the distinct non-NULL vehicle ids of the registry; rentals of vehicles missing from
@@ -57,7 +57,7 @@ def vehicle_utilization(prepared: DataFrame, vehicles: DataFrame, window: tuple[
 
 
 def vehicle_type_utilization(prepared: DataFrame, vehicles: DataFrame, window: tuple[str, str] = DEFAULT_WINDOW,
-                             bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                             bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Rented time over available time of each vehicle type's vehicles.
 
     A vehicle belongs to every type one of its registry rows carries (NULL is a type) and counts
@@ -77,26 +77,36 @@ def vehicle_type_utilization(prepared: DataFrame, vehicles: DataFrame, window: t
 
 
 def location_utilization(prepared: DataFrame, window: tuple[str, str] = DEFAULT_WINDOW,
-                         bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                         bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Utilization per pickup location of the vehicles picked up there.
 
     A location's vehicles are the distinct vehicles of its rentals; its rented time is, per vehicle,
-    the union of that vehicle's intervals from rentals picked up at this location.
+    the union of that vehicle's intervals from rentals picked up at this location. One pass over the
+    fact gives both: every (location, vehicle) pair gets a row, 0 seconds when none of its rentals
+    has a valid interval in the window.
     """
     lo, hi = window_seconds(window)
-    keyed = prepared.where(F.col("pickup_location").isNotNull() & F.col("vehicle_id").isNotNull())
-    fleet = keyed.groupBy("pickup_location").agg(F.count_distinct("vehicle_id").alias("vehicles"))
-    per_pair = union_seconds(rental_intervals(keyed, window, ("pickup_location", "vehicle_id")),
-                             ["pickup_location", "vehicle_id"], "start_s", "end_s", bucket_seconds)
-    rented = per_pair.groupBy("pickup_location").agg(F.sum("rented_seconds").alias("rented_seconds"))
-    secs = F.coalesce(F.col("rented_seconds"), F.lit(0)).cast("long")
-    return (fleet.join(rented, "pickup_location", "left")
-            .select("pickup_location", "vehicles", secs.alias("rented_seconds"),
-                    (secs / (F.col("vehicles") * F.lit(float(hi - lo)))).alias("utilization_rate")))
+    start = epoch_seconds(F.col("rental_start_time"))
+    end = epoch_seconds(F.col("rental_end_time"))
+    pairs = (prepared.where(F.col("pickup_location").isNotNull() & F.col("vehicle_id").isNotNull())
+             .select("pickup_location", "vehicle_id",
+                     F.greatest(start, F.lit(lo)).alias("start_s"), F.least(end, F.lit(hi)).alias("end_s"),
+                     (start.isNotNull() & end.isNotNull()).alias("__timed")))
+    # least/greatest skip NULLs: a rental missing a time keeps NULL bounds and adds nothing.
+    pairs = pairs.select("pickup_location", "vehicle_id",
+                         F.when(F.col("__timed"), F.col("start_s")).alias("start_s"),
+                         F.when(F.col("__timed"), F.col("end_s")).alias("end_s"))
+    per_pair = union_seconds(pairs, ["pickup_location", "vehicle_id"], "start_s", "end_s", bucket_seconds,
+                             keep_empty=True)
+    per_location = per_pair.groupBy("pickup_location").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.sum("rented_seconds").cast("long").alias("rented_seconds"))
+    return per_location.select("pickup_location", "vehicles", "rented_seconds",
+                               (F.col("rented_seconds") / (F.col("vehicles") * F.lit(float(hi - lo))))
+                               .alias("utilization_rate"))
 
 
 def location_report(prepared: DataFrame, window: tuple[str, str] = DEFAULT_WINDOW,
-                    bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                    bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Typed per-location report: exact money in cents, row counts and utilization.
 
     Money is summed exactly and rounded half up to cents; the mean is that exact sum over the
