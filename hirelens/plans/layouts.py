@@ -14,11 +14,16 @@ def _counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
+def write_rentals_by_day(prepared: DataFrame, path: str) -> None:
+    """Write prepared rentals partitioned by start day; the NULL day gets its own folder."""
+    write_partitioned(prepared_view(prepared), path, ["rental_date"])
+
+
 def rentals_by_day(spark: SparkSession, prepared: DataFrame, path: str) -> DataFrame:
-    """Write prepared rentals partitioned by start day (NULL day in its own folder) and report the
-    rows read back per day. A filter on ``rental_date`` then reads only the matching folders."""
+    """Write prepared rentals partitioned by start day and report the rows read back per day.
+    A filter on ``rental_date`` then reads only the matching folders."""
     rows = prepared_view(prepared)
-    write_partitioned(rows, path, ["rental_date"])
+    write_rentals_by_day(prepared, path)
     schema = T.StructType([rows.schema[c] for c in PREPARED_COLUMNS])
     return _counts(read_partitioned(spark, path, schema), "rental_date")
 
@@ -46,3 +51,9 @@ def users_by_year(spark: SparkSession, users: DataFrame, path: str) -> DataFrame
     with_year = users.withColumn("registration_year", F.year("creation_date").cast("int"))
     write_partitioned(with_year, path, ["registration_year"])
     return _counts(read_partitioned(spark, path, with_year.schema), "registration_year")
+
+
+# DuckDB statement of the default month read back by ``rentals_day_range``, over the raw inputs.
+from .explore import RENTALS_PREPARED_SQL  # noqa: E402
+
+RENTALS_DAY_RANGE_SQL = RENTALS_PREPARED_SQL + " WHERE p.rental_date BETWEEN '2024-06-01' AND '2024-06-30'"

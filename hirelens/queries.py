@@ -302,3 +302,13 @@ def locations_by_state_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_by_year_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.users_by_year(spark, _dim(spark, data_dir, "users"), fresh_work_dir(spark, "users-by-year"))
+
+
+def rentals_day_range(spark: SparkSession, data_dir: str, first_day: str = "2024-06-01",
+                      last_day: str = "2024-06-30") -> DataFrame:
+    """Publish prepared rentals by day, then read one month back; only that month's folders are read."""
+    prepared = _prepared(spark, data_dir)
+    path = fresh_work_dir(spark, "rentals-by-day")
+    layouts.write_rentals_by_day(prepared, path)
+    schema = layouts.prepared_view(prepared).schema
+    return layouts.read_rentals_by_day(spark, path, schema, first_day, last_day)

@@ -54,8 +54,17 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Save a query answer as headed CSV in its own folder, replacing earlier answers."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Save rows as headed CSV in their own folder, replacing earlier contents.
+
+    Leading and trailing spaces are kept (Spark's CSV writer trims them by default), since a
+    trailing space makes a different key.
+    """
+    (df.write.mode("overwrite")
+     .option("header", True)
+     .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
