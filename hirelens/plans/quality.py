@@ -123,10 +123,15 @@ def orphan_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame
 def duplicate_rentals(rentals: DataFrame) -> DataFrame:
     """Rental ids on more than one row, with their row count and number of distinct row versions.
 
-    Rows are first counted per (id, full row), so a re-sent id reaches the final grouping as one
-    row per version, however many copies arrived.
+    Repeated ids are found first from the id column alone, a narrow aggregation; only rows carrying
+    such an id (a small share) are then grouped by their full contents, so full rows of the fact
+    are never shuffled just to be counted once. A re-sent id reaches the final grouping as one row
+    per version, however many copies arrived.
     """
-    versions = (rentals.where(F.col("rental_id").isNotNull())
+    keyed = rentals.where(F.col("rental_id").isNotNull())
+    repeated = (keyed.groupBy("rental_id").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select("rental_id"))
+    versions = (keyed.join(repeated, "rental_id", "left_semi")
                 .groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
     return (versions.groupBy("rental_id")
             .agg(F.sum("copies").cast("long").alias("row_count"), F.count(F.lit(1)).cast("long").alias("versions"))

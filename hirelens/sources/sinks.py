@@ -34,13 +34,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write Parquet partitioned by the ``by`` columns, replacing the whole table.
 
-    Rows are first range-partitioned on the partition values followed by a row hash. Each task then
-    holds a contiguous run of values and writes few folders (no small-file explosion), while a hot
-    value, split by the hash, spans as many tasks as its size needs instead of landing in one. NULL
-    values get their own default partition folder.
+    Rows are rebalanced on the partition columns first (Spark's ``REBALANCE`` hint): each task then
+    writes few partition folders instead of every folder, adaptive execution merges small tasks,
+    and a hot partition value is split over several tasks, each writing its own file into that
+    value's folder. This is one pass over the data, with no sampling job. NULL values get their own
+    default partition folder.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in by], row_hash)
+    (df.hint("rebalance", *by)
      .write.mode("overwrite")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*by)

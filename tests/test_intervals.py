@@ -56,3 +56,23 @@ def test_clip_drops_open_and_empty_intervals(spark):
                                "k string, s long, e long")
     got = sorted(tuple(r) for r in clip(df, "s", "e", 0, 10).collect())
     assert got == [("a", 1, 3), ("a", 8, 10), ("b", 0, 10)]
+
+
+def test_union_keeps_keys_without_intervals(spark):
+    rows = [("a", 1, 5), ("a", 3, 9), ("b", None, 4), ("b", 6, 6), ("c", 2, None), ("c", 10, 12)]
+    df = spark.createDataFrame(rows, "k string, s long, e long")
+    got = {r.k: r.rented_seconds for r in union_seconds(df, ["k"], "s", "e", 4, keep_empty=True).collect()}
+    assert got == {"a": 8, "b": 0, "c": 2}
+    strict = {r.k: r.rented_seconds for r in union_seconds(df, ["k"], "s", "e", 4).collect()}
+    assert strict == {"a": 8, "c": 2}
+
+
+def test_prepare_rejects_impossible_times(spark):
+    from hirelens.operators.prepare import prepare
+    from hirelens.sources.schemas import RENTAL_TRANSACTIONS
+    texts = ["2024-02-30 08:00:00", "2024-01-01 24:00:00", "2024-01-01 8:00:00", "2024-13-01 08:00:00",
+             " 2024-01-01 08:00:00", "2024-01-01 08:00:00 ", "2024-02-29 23:59:59"]
+    df = spark.createDataFrame([(str(i), None, None, t, t, None, None, None) for i, t in enumerate(texts)],
+                               RENTAL_TRANSACTIONS)
+    got = {r.rental_id: r.rental_date for r in prepare(df).collect()}
+    assert got == {"0": None, "1": None, "2": None, "3": None, "4": None, "5": None, "6": "2024-02-29"}
