@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import label, left_lookup
 from ..operators.prepare import PREPARED_COLUMNS
 from .grain import rollup, rollup_by_vehicle_attributes, rollup_through, total
+from .kpis import PREPARED_SQL
 
 # Row-level views ------------------------------------------------------------------------------------
 
@@ -210,7 +211,6 @@ def geographic_performance(prepared: DataFrame, locations: DataFrame) -> DataFra
 
 # DuckDB statements of what each exploratory cut computes, over the raw inputs by table name. ----------
 
-from .kpis import PREPARED_SQL  # noqa: E402
 
 _PREPARED_COLS = ", ".join(f"p.{c}" for c in PREPARED_COLUMNS)
 _VEHICLE_COLS = ("v.active, v.vehicle_license_number, v.registration_name, v.license_type, v.expiration_date, "

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.measures import finals, merged, needed_partials, partials
 from ..operators.prepare import prepare
-from ..session import pin_utc
+from ..session import checkpointed, pin_utc
 from ..sources.catalog import count_by_name, register
 from ..sources.sinks import export_csv, read_csv_export, read_table, write_table
 from . import kpis, serving
@@ -59,7 +59,7 @@ def _stored_counts(spark: SparkSession, root: str, names: list[str]) -> DataFram
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate in the session's shared checkpoint folder, cutting lineage
     so later steps and retries do not recompute it from the fact."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def vehicle_location_job(spark: SparkSession, rentals: DataFrame, vehicles: DataFrame, locations: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators.prepare import PREPARED_COLUMNS, prepared_view
 from ..sources.sinks import read_partitioned, write_partitioned
+from .explore import RENTALS_PREPARED_SQL
 
 
 def _counts(df: DataFrame, key: str) -> DataFrame:
@@ -54,6 +55,5 @@ def users_by_year(spark: SparkSession, users: DataFrame, path: str) -> DataFrame
 
 
 # DuckDB statement of the default month read back by ``rentals_day_range``, over the raw inputs.
-from .explore import RENTALS_PREPARED_SQL  # noqa: E402
 
 RENTALS_DAY_RANGE_SQL = RENTALS_PREPARED_SQL + " WHERE p.rental_date BETWEEN '2024-06-01' AND '2024-06-30'"

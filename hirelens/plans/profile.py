@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.prepare import PREPARED_COLUMNS
+from ..sources.schemas import INPUT_SCHEMAS
+from .kpis import PREPARED_SQL
 
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.FloatType, T.DoubleType, T.DecimalType)
 _SKIPPED = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -85,8 +87,6 @@ def table_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 
 # DuckDB statements of the profile, preview and row counts, over the raw inputs by table name. ----------
 
-from ..sources.schemas import INPUT_SCHEMAS  # noqa: E402
-from .kpis import PREPARED_SQL  # noqa: E402
 
 
 def _profile_sql() -> str:

@@ -12,6 +12,7 @@ from ..operators.prepare import prepare, prepared_view
 from ..operators.rules import RAW_COLUMNS, failed_rules, passes_all, rule_conditions, with_parsed_times
 from ..sources.schemas import INPUT_KEYS
 from ..functions.timefmt import epoch_seconds, parse_rental_time
+from .kpis import PREPARED_SQL, prepared_sql
 
 REPORT_SCHEMA = "table_name string, rule string, violations long"
 
@@ -175,7 +176,6 @@ def vehicles_current(vehicles: DataFrame) -> DataFrame:
 
 # DuckDB statements of what the quality queries compute, over the raw inputs by table name. ------------
 
-from .kpis import PREPARED_SQL, prepared_sql  # noqa: E402
 
 _RAW = ("rental_id, user_id, vehicle_id, rental_start_time, rental_end_time, pickup_location, dropoff_location, "
         "total_amount")

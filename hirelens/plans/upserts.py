@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from ..operators.joins import label
 from ..operators.measures import finals, merged, needed_partials, partial_name, partials
 from ..operators.prepare import prepare
-from ..session import pin_utc
+from ..session import checkpointed, pin_utc
 from . import kpis
 
 USER_BUCKETS = 64
@@ -53,7 +53,7 @@ def _merge_batch(spark: SparkSession, fresh: DataFrame, key: str, partition: str
         rows = (in_parts.unionByName(fresh_new)
                 .groupBy(key, partition)
                 .agg(*merged(*names), F.array_distinct(F.flatten(F.collect_list("batch_ids"))).alias("batch_ids")))
-    out = rows.select(*cols, *finals(spec)).checkpoint(eager=True)
+    out = checkpointed(rows.select(*cols, *finals(spec)))
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)

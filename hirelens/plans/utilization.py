@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import exact_money, round_money
 from ..functions.timefmt import epoch_seconds
 from ..operators.intervals import WEEK_SECONDS, clip, union_seconds
+from .kpis import PREPARED_SQL
 
 # Window the utilization reports use by default: the two booking years on record.
 DEFAULT_WINDOW = ("2023-01-01 00:00:00", "2025-01-01 00:00:00")
@@ -139,7 +140,6 @@ def user_report(prepared: DataFrame) -> DataFrame:
 # DuckDB statements of what the utilization reports compute for the default window. A plain per-key
 # sweep with no buckets, over the raw inputs by table name. -------------------------------------------
 
-from .kpis import PREPARED_SQL  # noqa: E402
 
 _W0, _W1 = window_seconds(DEFAULT_WINDOW)
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.prepare import prepare, prepared_view
-from .plans import kpis, serving
-from .session import pin_utc
-from .sources.tables import read_input
+from .plans import checks, explore, jobs, kpis, layouts, profile, quality, serving, utilization
+from .session import fresh_work_dir, pin_utc
+from .sources.schemas import INPUT_SCHEMAS
+from .sources.tables import read_input, read_inputs
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +88,6 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Exploratory cuts ---------------------------------------------------------------------------------
 
-from .plans import checks, explore, profile, quality, utilization  # noqa: E402
-from .sources.schemas import INPUT_SCHEMAS  # noqa: E402
-from .sources.tables import read_inputs  # noqa: E402
 
 
 def rentals_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +249,6 @@ def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs, publication and layouts --------------------------------------------------------------------
 
-from .plans import jobs, layouts  # noqa: E402
-from .session import fresh_work_dir  # noqa: E402
 
 
 def vehicle_location_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
