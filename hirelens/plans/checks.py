@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .kpis import AVG_TRANSACTION_VALUE_SQL, KPI_TABLE_SQL
+
 RELATIVE_TOLERANCE = 1e-9
 
 
@@ -33,3 +35,25 @@ def kpi_consistency(grouped: dict[str, tuple[DataFrame, str]], overall: DataFram
                    F.lit(False)))
     count_ok = F.coalesce(F.col("total_transactions"), F.lit(0)) == F.coalesce(want_count, F.lit(0))
     return parts.select("table_name", "total_revenue", "total_transactions", (revenue_ok & count_ok).alias("matches"))
+
+
+# DuckDB statement of the consistency check over the raw inputs.
+def _consistency_sql() -> str:
+    counts = {"location_performance": "total_transactions", "vehicle_type_performance": "total_rentals",
+              "top_vehicles": "total_rentals", "daily_metrics": "total_transactions",
+              "user_metrics": "total_transactions"}
+    parts = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, sum(total_revenue) AS total_revenue, CAST(sum({c}) AS BIGINT) AS total_transactions "
+        f"FROM ({KPI_TABLE_SQL[t]})" for t, c in counts.items())
+    return f"""WITH parts AS ({parts}), overall AS ({AVG_TRANSACTION_VALUE_SQL})
+SELECT p.table_name, p.total_revenue, p.total_transactions,
+       (coalesce(p.total_transactions, 0) = coalesce((SELECT total_transactions FROM overall), 0))
+       AND CASE WHEN p.total_revenue IS NULL AND (SELECT total_revenue FROM overall) IS NULL THEN true
+                ELSE coalesce(abs(p.total_revenue - (SELECT total_revenue FROM overall))
+                              <= {RELATIVE_TOLERANCE} * greatest(abs(p.total_revenue),
+                                                                  abs((SELECT total_revenue FROM overall))), false) END
+       AS matches
+FROM parts p"""
+
+
+KPI_CONSISTENCY_CHECK_SQL = _consistency_sql()

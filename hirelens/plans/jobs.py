@@ -180,3 +180,19 @@ def publish_and_register(spark: SparkSession, inputs: dict[str, DataFrame], outp
     user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], root)
     register(spark, database, {n: f"{root}/{n}" for n in KPI_TABLES})
     return count_by_name(spark, database, KPI_TABLES)
+
+
+# DuckDB statements of the reports each job and the full refresh return, over the raw inputs.
+
+VEHICLE_LOCATION_KPI_JOB_SQL = kpis.table_counts_sql(VEHICLE_LOCATION_TABLES)
+USER_TRANSACTION_KPI_JOB_SQL = kpis.table_counts_sql(USER_TRANSACTION_TABLES)
+CATALOG_TABLES_SQL = kpis.table_counts_sql(KPI_TABLES)
+QUERY_RESULT_EXPORT_SQL = "\nUNION ALL\n".join([
+    f"SELECT 'top_location' AS query_name, CAST(count(*) AS BIGINT) AS row_count FROM ({serving.TOP_LOCATION_ANSWER_SQL})",
+    f"SELECT 'top_vehicle_type', CAST(count(*) AS BIGINT) FROM ({serving.TOP_VEHICLE_TYPE_ANSWER_SQL})",
+    f"SELECT 'top_customers', CAST(count(*) AS BIGINT) FROM ({serving.TOP_CUSTOMERS_ANSWER_SQL})",
+])
+KPI_WORKFLOW_RUN_SQL = (kpis.table_counts_sql(KPI_TABLES, "name", "table") + "\nUNION ALL\n"
+                        + QUERY_RESULT_EXPORT_SQL.replace("AS query_name, ", "AS name, 'answer' AS kind, ")
+                        .replace("SELECT 'top_vehicle_type', ", "SELECT 'top_vehicle_type', 'answer', ")
+                        .replace("SELECT 'top_customers', ", "SELECT 'top_customers', 'answer', "))

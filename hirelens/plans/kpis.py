@@ -203,3 +203,22 @@ FROM k LEFT JOIN users u ON k.user_id = u.user_id
 """
 
 TOP_USERS_SQL = USER_METRICS_SQL + " ORDER BY total_revenue DESC NULLS LAST"
+
+KPI_TABLE_SQL = {
+    "location_performance": LOCATION_PERFORMANCE_SQL,
+    "vehicle_type_performance": VEHICLE_TYPE_PERFORMANCE_SQL,
+    "top_locations": TOP_LOCATIONS_SQL,
+    "top_vehicles": TOP_VEHICLES_SQL,
+    "daily_metrics": DAILY_METRICS_SQL,
+    "avg_transaction_value": AVG_TRANSACTION_VALUE_SQL,
+    "user_metrics": USER_METRICS_SQL,
+    "top_users": TOP_USERS_SQL,
+}
+
+
+def table_counts_sql(names, name_column: str = "table_name", kind: str | None = None) -> str:
+    """DuckDB statement of the row count of each named KPI table."""
+    kind_col = f"'{kind}' AS kind, " if kind else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS {name_column}, {kind_col}CAST(count(*) AS BIGINT) AS row_count FROM ({KPI_TABLE_SQL[n]})"
+        for n in names)

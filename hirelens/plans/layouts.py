@@ -57,3 +57,9 @@ def users_by_year(spark: SparkSession, users: DataFrame, path: str) -> DataFrame
 # DuckDB statement of the default month read back by ``rentals_day_range``, over the raw inputs.
 
 RENTALS_DAY_RANGE_SQL = RENTALS_PREPARED_SQL + " WHERE p.rental_date BETWEEN '2024-06-01' AND '2024-06-30'"
+
+RENTALS_BY_DAY_WRITE_SQL = ("WITH r AS (" + RENTALS_PREPARED_SQL + ") "
+                            "SELECT rental_date, CAST(count(*) AS BIGINT) AS row_count FROM r GROUP BY rental_date")
+LOCATIONS_BY_STATE_WRITE_SQL = "SELECT state, CAST(count(*) AS BIGINT) AS row_count FROM locations GROUP BY state"
+USERS_BY_YEAR_WRITE_SQL = ("SELECT CAST(year(creation_date) AS INTEGER) AS registration_year, "
+                           "CAST(count(*) AS BIGINT) AS row_count FROM users GROUP BY 1")

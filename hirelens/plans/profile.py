@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators.prepare import PREPARED_COLUMNS
 from ..sources.schemas import INPUT_SCHEMAS
-from .kpis import PREPARED_SQL
+from .kpis import KPI_TABLE_SQL, PREPARED_SQL, table_counts_sql
 
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.FloatType, T.DoubleType, T.DecimalType)
 _SKIPPED = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -119,3 +119,12 @@ ORDER BY rental_id NULLS LAST, user_id NULLS LAST, vehicle_id NULLS LAST, rental
          rental_duration_hours NULLS LAST, rental_date NULLS LAST
 LIMIT 10
 """
+
+
+def _row_counts_sql() -> str:
+    inputs = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+                                  for t in INPUT_SCHEMAS)
+    return inputs + "\nUNION ALL\n" + table_counts_sql(list(KPI_TABLE_SQL))
+
+
+ROW_COUNTS_SQL = _row_counts_sql()

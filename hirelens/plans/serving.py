@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .kpis import LOCATION_PERFORMANCE_SQL, USER_METRICS_SQL, VEHICLE_TYPE_PERFORMANCE_SQL
+
 # Highest-revenue pickup location.
 TOP_LOCATION_SQL = """
 SELECT location_name, city, state, total_revenue
@@ -58,3 +60,13 @@ def top_vehicle_type(spark: SparkSession, source: str = "vehicle_type_performanc
 
 def top_customers(spark: SparkSession, source: str = "user_metrics", k: int = 10) -> DataFrame:
     return answer(spark, "top_customers", source, k)
+
+
+# DuckDB statements of the three answers over the raw inputs, with the same tie-breaks.
+
+TOP_LOCATION_ANSWER_SQL = ("WITH lp AS (" + LOCATION_PERFORMANCE_SQL + ")"
+                           + TOP_LOCATION_SQL.format(source="lp", k=1))
+TOP_VEHICLE_TYPE_ANSWER_SQL = ("WITH vt AS (" + VEHICLE_TYPE_PERFORMANCE_SQL + ")"
+                               + TOP_VEHICLE_TYPE_SQL.format(source="vt", k=1))
+TOP_CUSTOMERS_ANSWER_SQL = ("WITH um AS (" + USER_METRICS_SQL + ")"
+                            + TOP_CUSTOMERS_SQL.format(source="um", k=10))
