@@ -3,7 +3,7 @@
 import pytest
 
 from hirelens import queries
-from hirelens.plans import explore, profile, quality, utilization
+from hirelens.plans import checks, explore, jobs, layouts, profile, quality, serving, utilization
 
 from .oracle import assert_same_rows, duck
 
@@ -49,3 +49,23 @@ CASES = [
 @pytest.mark.parametrize("name,sql,rel", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, sf001, name, sql, rel):
     assert_same_rows(getattr(queries, name)(spark, sf001), duck(sf001), sql, rel)
+
+
+MORE = [
+    ("top_location", serving.TOP_LOCATION_ANSWER_SQL),
+    ("top_vehicle_type", serving.TOP_VEHICLE_TYPE_ANSWER_SQL),
+    ("top_customers", serving.TOP_CUSTOMERS_ANSWER_SQL),
+    ("row_counts", profile.ROW_COUNTS_SQL),
+    ("kpi_consistency_check", checks.KPI_CONSISTENCY_CHECK_SQL),
+    ("vehicle_location_kpi_job", jobs.VEHICLE_LOCATION_KPI_JOB_SQL),
+    ("user_transaction_kpi_job", jobs.USER_TRANSACTION_KPI_JOB_SQL),
+    ("kpi_workflow_run", jobs.KPI_WORKFLOW_RUN_SQL),
+    ("locations_by_state_write", layouts.LOCATIONS_BY_STATE_WRITE_SQL),
+    ("users_by_year_write", layouts.USERS_BY_YEAR_WRITE_SQL),
+    ("rentals_day_range", layouts.RENTALS_DAY_RANGE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_queries_match_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(queries, name)(spark, sf001), duck(sf001), sql)
