@@ -70,3 +70,51 @@ def ensure_parent(path: str) -> None:
     """Create the parent folder of a local output path (remote stores need no folders)."""
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_fs_path(path).rstrip("/")) or ".", exist_ok=True)
+
+
+# Bytes per shuffle partition and per scan split that keep a task's working set well inside an
+# executor core's share of memory (a few GB), with spill as the fallback.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Shuffle bookkeeping grows with map tasks x reduce partitions; beyond this, adaptive coalescing and
+# larger advisory sizes do better than more partitions.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    The shuffle starts with about one partition per ``target_partition_bytes`` of input (at least 200,
+    at most ``MAX_SHUFFLE_PARTITIONS``); adaptive execution then coalesces small partitions, splits
+    skewed ones in joins and rebalanced writes, and turns sort-merge joins into broadcasts when a
+    side proves small at run time.
+    """
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files below ``paths``, from file-system metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return int(total)
+
+
+def configure_for_input(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Apply ``scale_settings`` for the inputs below ``paths``; returns what was set."""
+    settings = scale_settings(input_bytes(spark, paths))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

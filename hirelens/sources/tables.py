@@ -30,14 +30,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw input exported as ``<root>/<name>.parquet`` with its fixed schema."""
+def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw input with its fixed schema: ``<root>/<name>.parquet``, or with ``fmt="csv"`` the
+    headed CSV export ``<root>/<name>.csv`` (a file or a folder of files)."""
+    if fmt == "csv":
+        return read_csv_typed(spark, f"{root.rstrip('/')}/{name}.csv", INPUT_SCHEMAS[name],
+                              multiline=name != "rental_transactions")
     return conform(spark.read.parquet(table_path(root, name)), INPUT_SCHEMAS[name])
 
 
-def read_inputs(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
+def read_inputs(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
     names = list(INPUT_SCHEMAS) if names is None else list(names)
-    return {n: read_input(spark, root, n) for n in names}
+    return {n: read_input(spark, root, n, fmt) for n in names}
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
