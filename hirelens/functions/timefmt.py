@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # The one accepted form of a rental time, as Spark datetime pattern and as a shape check.
 RENTAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-RENTAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# \z is the absolute end of the text; $ would also accept a trailing line break.
+RENTAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DAY_FORMAT = "yyyy-MM-dd"
 SECONDS_PER_HOUR = 3600
 

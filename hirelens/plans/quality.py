@@ -11,7 +11,8 @@ from ..operators.intervals import WEEK_SECONDS, containing_counts
 from ..operators.prepare import prepare, prepared_view
 from ..operators.rules import RAW_COLUMNS, failed_rules, passes_all, rule_conditions, with_parsed_times
 from ..sources.schemas import INPUT_KEYS
-from ..functions.timefmt import epoch_seconds, parse_rental_time
+from ..functions.timefmt import epoch_seconds
+from . import registry
 from .kpis import PREPARED_SQL, prepared_sql
 
 REPORT_SCHEMA = "table_name string, rule string, violations long"
@@ -158,20 +159,8 @@ def overlapping_rentals(prepared: DataFrame, bucket_seconds: int = WEEK_SECONDS)
 
 
 def vehicles_current(vehicles: DataFrame) -> DataFrame:
-    """One row per non-NULL vehicle_id: its most recently updated registry version.
-
-    Unparseable update times rank below every time; versions updated at the same time are ranked by
-    their column values, so the pick is repeatable. The latest version is picked with a max over a
-    struct, a mergeable aggregate that never collects a vehicle's versions together.
-    """
-    ranked = parse_rental_time(F.col("last_update_timestamp"))
-    cols = list(vehicles.columns)
-    latest = (vehicles.where(F.col("vehicle_id").isNotNull())
-              .groupBy("vehicle_id")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
-                            F.struct(F.coalesce(epoch_seconds(ranked), F.lit(-(2 ** 62))).alias("t"),
-                                     F.struct(*[F.col(c) for c in cols]).alias("row"))).alias("v")))
-    return latest.select(*[F.col(f"v.{c}").alias(c) for c in cols])
+    """One row per non-NULL vehicle_id: its most recently updated registry version."""
+    return registry.current_versions(vehicles)
 
 
 # DuckDB statements of what the quality queries compute, over the raw inputs by table name. ------------

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.prepare import prepare, prepared_view
-from .plans import checks, explore, jobs, kpis, layouts, profile, quality, serving, utilization
+from .plans import checks, explore, jobs, kpis, layouts, profile, quality, registry, serving, utilization
 from .session import fresh_work_dir, pin_utc
 from .sources.schemas import INPUT_SCHEMAS
 from .sources.tables import read_input, read_inputs
@@ -196,8 +196,10 @@ overlapping_rentals = _fact_only(quality.overlapping_rentals)
 
 
 def vehicles_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current registry: each vehicle's most recently updated version."""
-    return quality.vehicles_current(_dim(spark, data_dir, "vehicles"))
+    """Upsert the registry export into a fresh current-registry table and read it back."""
+    store = fresh_work_dir(spark, "vehicle-registry")
+    registry.upsert_vehicles(spark, _dim(spark, data_dir, "vehicles"), store)
+    return registry.read_registry(spark, store)
 
 
 def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ one partial-aggregate row per key (day or pickup location).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.measures import finals, needed_partials, partials

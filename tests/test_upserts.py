@@ -36,3 +36,18 @@ def test_user_upsert_with_replay_equals_rebuild(spark, sf0001, scratch):
         if i == 0:
             upserts.apply_user_batch(spark, part, "b0", store, buckets=4)
     assert rows(upserts.read_user_store(spark, store, users)) == rows(kpis.user_metrics(prepare(rentals), users))
+
+
+def test_registry_upsert_never_lets_an_older_version_win(spark, sf0001, scratch):
+    from hirelens.plans import registry
+    vehicles = read_input(spark, sf0001, "vehicles")
+    latest = registry.current_versions(vehicles)
+    older = vehicles.join(latest, list(vehicles.columns), "left_anti")
+    store = f"{scratch}/registry"
+    registry.upsert_vehicles(spark, latest, store, buckets=4)
+    registry.upsert_vehicles(spark, older, store, buckets=4)   # older versions arrive later
+    registry.upsert_vehicles(spark, latest, store, buckets=4)  # replay
+    assert rows(registry.read_registry(spark, store)) == rows(latest)
+    fresh = f"{scratch}/registry-once"
+    registry.upsert_vehicles(spark, vehicles, fresh, buckets=4)
+    assert rows(registry.read_registry(spark, fresh)) == rows(latest)
