@@ -102,7 +102,7 @@ LOCATION_MERGE_PARTS = [
 def location_kpi_merge(prepared: DataFrame, locations: DataFrame) -> DataFrame:
     """The five per-location results merged by left joins on (pickup_location, location_name).
 
-    Kept for comparison with the merged notebook table: because a NULL name never equals a NULL
+    Kept for comparison with the older five-way merged table: because a NULL name never equals a NULL
     name, an unknown or NULL location keeps only its revenue and loses every other measure. All five
     results are projections of one labelled aggregate, so the fact is scanned once.
     """

@@ -1,6 +1,6 @@
 """Fixed input schemas, in the column order the KPI jobs bind them.
 
-CSV exports are read by position, so column order is part of the contract: a header with other names
+CSV exports are read by position, so column order is part of the interface: a header with other names
 still binds to these columns.
 """
 
