@@ -79,30 +79,42 @@ def containing_counts(intervals: DataFrame, key: str, start: str, end: str, payl
                       bucket_seconds: int = WEEK_SECONDS, out: str = "containing") -> DataFrame:
     """For each interval r, the number of other intervals s of its key with s.start <= r.start < s.end.
 
-    One row per input interval with ``payload`` columns and the count. Per key and bucket, events
-    are swept in time order: +1 when an interval starts (or, for one that began in an earlier
-    bucket, +1 at the start of each later bucket it still covers) and -1 when it ends inside the
-    bucket. The running total over all events at or before r.start counts the intervals covering
-    that instant, r itself included.
+    One row per input interval with ``payload`` columns and the count; rows whose interval is NULL or
+    empty are skipped. Per key and bucket, events are swept in time order: +1 when an interval
+    starts (or, for one that began in an earlier bucket, +1 at the start of each later bucket it
+    still covers) and -1 when it ends inside the bucket. The running total over all events at or
+    before r.start counts the intervals covering that instant, r itself included. Every row's events
+    come from the row itself in one pass (one explode), so the input is read once.
     """
     payload = list(payload)
-    base = intervals.select(F.col(key).alias("__k"), F.col(start).alias("__s"), F.col(end).alias("__e"),
-                            *[F.col(c) for c in payload])
-    first = _bucket(F.col("__s"), bucket_seconds)
-    last = _bucket(F.col("__e") - 1, bucket_seconds)
-    starts = base.select("__k", first.alias("__b"), F.col("__s").alias("__t"), F.lit(1).alias("__d"),
-                         F.lit(True).alias("__is_start"), *payload)
-    nulls = [F.lit(None).cast(intervals.schema[c].dataType).alias(c) for c in payload]
-    carries = (base.where(last > first)
-               .select("__k", F.explode(F.sequence(first + 1, last)).alias("__b"))
-               .select("__k", "__b", (F.col("__b") * bucket_seconds).alias("__t"), F.lit(1).alias("__d"),
-                       F.lit(False).alias("__is_start"), *nulls))
-    ends = (base.where(F.col("__e") % bucket_seconds != 0)
-            .select("__k", _bucket(F.col("__e"), bucket_seconds).alias("__b"), F.col("__e").alias("__t"),
-                    F.lit(-1).alias("__d"), F.lit(False).alias("__is_start"), *nulls))
-    events = starts.unionByName(carries).unionByName(ends)
+    s, e = F.col("__s"), F.col("__e")
+    first = _bucket(s, bucket_seconds)
+    last = _bucket(e - 1, bucket_seconds)
+    valid = s.isNotNull() & e.isNotNull() & (e > s)
+
+    def event(b, t, d, is_start):
+        return F.struct(b.alias("b"), t.alias("t"), F.lit(d).alias("d"), F.lit(is_start).alias("is_start"))
+
+    start_event = F.array(event(first, s, 1, True))
+    end_event = F.filter(F.array(F.when(e % bucket_seconds != 0, event(_bucket(e, bucket_seconds), e, -1, False))),
+                         lambda x: x.isNotNull())
+    carries = F.transform(F.sequence(first + 1, F.greatest(last, first + 1)),
+                          lambda b: event(b, b * bucket_seconds, 1, False))
+    carries = F.when(last > first, carries).otherwise(F.array().cast(carries_type()))
+    events = F.when(valid, F.concat(start_event, end_event, carries)).otherwise(F.array().cast(carries_type()))
+    exploded = (intervals.select(F.col(key).alias("__k"), F.col(start).alias("__s"), F.col(end).alias("__e"),
+                                 *[F.col(c) for c in payload])
+                .select("__k", F.explode(events).alias("__ev"), *payload))
+    rows = exploded.select("__k", F.col("__ev.b").alias("__b"), F.col("__ev.t").alias("__t"),
+                           F.col("__ev.d").alias("__d"), F.col("__ev.is_start").alias("__is_start"),
+                           *[F.when(F.col("__ev.is_start"), F.col(c)).alias(c) for c in payload])
     w = (Window.partitionBy("__k", "__b").orderBy("__t")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    running = events.withColumn("__open", F.sum("__d").over(w))
+    running = rows.withColumn("__open", F.sum("__d").over(w))
     return (running.where(F.col("__is_start"))
             .select(F.col("__k").alias(key), *payload, (F.col("__open") - 1).cast("long").alias(out)))
+
+
+def carries_type() -> str:
+    """Type of a list of sweep events."""
+    return "array<struct<b:bigint,t:bigint,d:int,is_start:boolean>>"

@@ -146,12 +146,12 @@ def overlapping_rentals(prepared: DataFrame, bucket_seconds: int = WEEK_SECONDS)
     ``earlier_overlaps`` counts the other rows of the vehicle whose ``[start, end)`` holds this
     rental's start; identical repeated rows count each other.
     """
-    valid = (prepared.where(F.col("vehicle_id").isNotNull())
+    # Rentals without both times or with end <= start produce no events inside containing_counts.
+    timed = (prepared.where(F.col("vehicle_id").isNotNull())
              .select("rental_id", "vehicle_id", "rental_start_time", "rental_end_time",
                      epoch_seconds(F.col("rental_start_time")).alias("start_s"),
-                     epoch_seconds(F.col("rental_end_time")).alias("end_s"))
-             .where(F.col("start_s").isNotNull() & F.col("end_s").isNotNull() & (F.col("end_s") > F.col("start_s"))))
-    counted = containing_counts(valid, "vehicle_id", "start_s", "end_s",
+                     epoch_seconds(F.col("rental_end_time")).alias("end_s")))
+    counted = containing_counts(timed, "vehicle_id", "start_s", "end_s",
                                 ["rental_id", "rental_start_time", "rental_end_time"], bucket_seconds,
                                 out="earlier_overlaps")
     return (counted.where(F.col("earlier_overlaps") > 0)

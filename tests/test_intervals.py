@@ -76,3 +76,10 @@ def test_prepare_rejects_impossible_times(spark):
                                RENTAL_TRANSACTIONS)
     got = {r.rental_id: r.rental_date for r in prepare(df).collect()}
     assert got == {"0": None, "1": None, "2": None, "3": None, "4": None, "5": None, "6": "2024-02-29"}
+
+
+def test_containing_skips_open_and_empty_intervals(spark):
+    rows = [("a", 0, 10, 1), ("a", 5, None, 2), ("a", 6, 6, 3), ("a", 7, 9, 4), ("a", None, 20, 5)]
+    df = spark.createDataFrame(rows, "k string, s long, e long, i long")
+    got = sorted((r.i, r.n) for r in containing_counts(df, "k", "s", "e", ["i"], 4, out="n").collect())
+    assert got == [(1, 0), (4, 1)]
