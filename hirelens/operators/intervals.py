@@ -42,6 +42,16 @@ def clip(intervals: DataFrame, start: str, end: str, window_start: int | None,
     return intervals.withColumn(start, s).withColumn(end, e).where(F.col(end) > F.col(start))
 
 
+def clip_bounds(intervals: DataFrame, start: str, end: str, window_start: int, window_end: int) -> DataFrame:
+    """Clip ``[start, end)`` to a window without dropping rows: an interval missing either end keeps
+    NULL bounds, and one left empty by clipping keeps ``end <= start``. The sweeps below skip both,
+    so the times are computed once per row instead of once for a filter and again for the clip."""
+    s, e = F.col(start), F.col(end)
+    timed = s.isNotNull() & e.isNotNull()
+    return (intervals.withColumn(start, F.when(timed, F.greatest(s, F.lit(window_start))))
+            .withColumn(end, F.when(timed, F.least(e, F.lit(window_end)))))
+
+
 def union_seconds(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
                   bucket_seconds: int = WEEK_SECONDS, out: str = "rented_seconds",
                   keep_empty: bool = False) -> DataFrame:
@@ -57,11 +67,10 @@ def union_seconds(intervals: DataFrame, keys: Sequence[str], start: str, end: st
     valid = s.isNotNull() & e.isNotNull() & (e > s)
     spans = F.sequence(_bucket(s, bucket_seconds), _bucket(e - 1, bucket_seconds))
     base = intervals.select(*keys, F.col(start).alias("__s"), F.col(end).alias("__e"))
-    if keep_empty:
-        buckets = F.when(valid, spans).otherwise(F.array(F.lit(None).cast("long")))
-    else:
-        base = base.where(valid)
-        buckets = spans
+    # Invalid rows explode to nothing (or, with keep_empty, to one empty piece) instead of being
+    # filtered first, which would evaluate the time expressions again below the filter.
+    empty = F.array(F.lit(None).cast("long")) if keep_empty else F.array().cast("array<bigint>")
+    buckets = F.when(valid, spans).otherwise(empty)
     pieces = (base.withColumn("__b", F.explode(buckets))
               .withColumn("__s", F.when(F.col("__b").isNotNull(), F.greatest(s, F.col("__b") * bucket_seconds))
                           .otherwise(F.lit(0)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import exact_money, round_money
 from ..functions.timefmt import epoch_seconds
-from ..operators.intervals import WEEK_SECONDS, clip, union_seconds
+from ..operators.intervals import WEEK_SECONDS, clip_bounds, union_seconds
 from .kpis import PREPARED_SQL
 
 # Window the utilization reports use by default: the two booking years on record.
@@ -26,13 +26,14 @@ def window_seconds(window: tuple[str, str]) -> tuple[int, int]:
 
 
 def rental_intervals(prepared: DataFrame, window: tuple[str, str], keys=("vehicle_id",)) -> DataFrame:
-    """Valid rental intervals clipped to the window: both times set, end after start, key set."""
+    """Rental intervals of rows with a key, clipped to the window; rentals without both times or left
+    empty by the window keep NULL or empty bounds and add nothing to the sweeps."""
     lo, hi = window_seconds(window)
     base = prepared.select(*keys, epoch_seconds(F.col("rental_start_time")).alias("start_s"),
                            epoch_seconds(F.col("rental_end_time")).alias("end_s"))
     for k in keys:
         base = base.where(F.col(k).isNotNull())
-    return clip(base, "start_s", "end_s", lo, hi)
+    return clip_bounds(base, "start_s", "end_s", lo, hi)
 
 
 def vehicle_rented_seconds(prepared: DataFrame, window: tuple[str, str],
@@ -87,16 +88,7 @@ def location_utilization(prepared: DataFrame, window: tuple[str, str] = DEFAULT_
     has a valid interval in the window.
     """
     lo, hi = window_seconds(window)
-    start = epoch_seconds(F.col("rental_start_time"))
-    end = epoch_seconds(F.col("rental_end_time"))
-    pairs = (prepared.where(F.col("pickup_location").isNotNull() & F.col("vehicle_id").isNotNull())
-             .select("pickup_location", "vehicle_id",
-                     F.greatest(start, F.lit(lo)).alias("start_s"), F.least(end, F.lit(hi)).alias("end_s"),
-                     (start.isNotNull() & end.isNotNull()).alias("__timed")))
-    # least/greatest skip NULLs: a rental missing a time keeps NULL bounds and adds nothing.
-    pairs = pairs.select("pickup_location", "vehicle_id",
-                         F.when(F.col("__timed"), F.col("start_s")).alias("start_s"),
-                         F.when(F.col("__timed"), F.col("end_s")).alias("end_s"))
+    pairs = rental_intervals(prepared, window, ("pickup_location", "vehicle_id"))
     per_pair = union_seconds(pairs, ["pickup_location", "vehicle_id"], "start_s", "end_s", bucket_seconds,
                              keep_empty=True)
     per_location = per_pair.groupBy("pickup_location").agg(
