@@ -11,6 +11,7 @@ from ..operators.intervals import WEEK_SECONDS, containing_counts
 from ..operators.prepare import prepare, prepared_view
 from ..operators.rules import RAW_COLUMNS, failed_rules, passes_all, rule_conditions, with_parsed_times
 from ..sources.schemas import INPUT_KEYS
+from ..sources.sinks import write_table
 from ..functions.timefmt import epoch_seconds
 from . import registry
 from .kpis import PREPARED_SQL, prepared_sql
@@ -95,6 +96,15 @@ def validate(rentals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def write_validation(rentals: DataFrame, validated_path: str, quarantine_path: str) -> None:
+    """Write the rentals passing every row rule as the validated rental table (prepared rows) and
+    the others, as given with their failed rules, as the quarantine table; both replace earlier
+    contents. Every input row lands in exactly one of them."""
+    good, bad = validate(rentals)
+    write_table(good, validated_path)
+    write_table(bad, quarantine_path)
+
+
 def orphan_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame, users: DataFrame) -> DataFrame:
     """Rental rows with at least one non-NULL key that matches no dimension row, with the sorted
     names ('location', 'user', 'vehicle') of the unknown ones.

@@ -15,6 +15,7 @@ from .operators.prepare import prepare, prepared_view
 from .plans import checks, explore, jobs, kpis, layouts, profile, quality, registry, serving, utilization
 from .session import fresh_work_dir, pin_utc
 from .sources.schemas import INPUT_SCHEMAS
+from .sources.sinks import read_table, write_table
 from .sources.tables import read_input, read_inputs
 
 
@@ -34,41 +35,59 @@ def _view(df: DataFrame, name: str) -> str:
 
 
 # Published KPI tables ---------------------------------------------------------------------------
+# Each query publishes its table as Parquet into a fresh folder, replacing earlier contents, and
+# returns the stored rows; ranked tables are sorted again on read, since file order is not a promise.
+
+def _published(spark: SparkSession, name: str, df: DataFrame, *order) -> DataFrame:
+    path = f"{fresh_work_dir(spark, 'kpi-tables')}/{name}"
+    write_table(df, path)
+    stored = read_table(spark, path)
+    return stored.orderBy(*order) if order else stored
+
 
 def rentals_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_view(_prepared(spark, data_dir))
 
 
 def location_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.location_performance(_prepared(spark, data_dir), _dim(spark, data_dir, "locations"))
+    return _published(spark, "location_performance",
+                      kpis.location_performance(_prepared(spark, data_dir), _dim(spark, data_dir, "locations")))
 
 
 def vehicle_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.vehicle_type_performance(_prepared(spark, data_dir), _dim(spark, data_dir, "vehicles"))
+    return _published(spark, "vehicle_type_performance",
+                      kpis.vehicle_type_performance(_prepared(spark, data_dir), _dim(spark, data_dir, "vehicles")))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_locations(_prepared(spark, data_dir), _dim(spark, data_dir, "locations"))
+    return _published(spark, "top_locations",
+                      kpis.top_locations(_prepared(spark, data_dir), _dim(spark, data_dir, "locations")),
+                      F.col("total_revenue").desc_nulls_last())
 
 
 def top_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_vehicles(_prepared(spark, data_dir), _dim(spark, data_dir, "vehicles"))
+    return _published(spark, "top_vehicles",
+                      kpis.top_vehicles(_prepared(spark, data_dir), _dim(spark, data_dir, "vehicles")),
+                      F.col("total_rentals").desc_nulls_last())
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.daily_metrics(_prepared(spark, data_dir))
+    return _published(spark, "daily_metrics", kpis.daily_metrics(_prepared(spark, data_dir)),
+                      F.col("rental_date").asc_nulls_first())
 
 
 def avg_transaction_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.avg_transaction_value(_prepared(spark, data_dir))
+    return _published(spark, "avg_transaction_value", kpis.avg_transaction_value(_prepared(spark, data_dir)))
 
 
 def user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.user_metrics(_prepared(spark, data_dir), _dim(spark, data_dir, "users"))
+    return _published(spark, "user_metrics",
+                      kpis.user_metrics(_prepared(spark, data_dir), _dim(spark, data_dir, "users")))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_users(_prepared(spark, data_dir), _dim(spark, data_dir, "users"))
+    return _published(spark, "top_users", kpis.top_users(_prepared(spark, data_dir), _dim(spark, data_dir, "users")),
+                      F.col("total_revenue").desc_nulls_last())
 
 
 # Serving queries over the KPI tables ------------------------------------------------------------
@@ -175,12 +194,20 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(t["rental_transactions"], t["vehicles"], t["locations"], t["users"])
 
 
+def _validation(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    root = fresh_work_dir(spark, "rental-validation")
+    quality.write_validation(_raw(spark, data_dir), f"{root}/rentals_validated", f"{root}/invalid_rentals")
+    return f"{root}/rentals_validated", f"{root}/invalid_rentals"
+
+
 def rentals_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rentals_validated(_raw(spark, data_dir))
+    """Write the validated table and the quarantine; return the validated rows as stored."""
+    return read_table(spark, _validation(spark, data_dir)[0])
 
 
 def invalid_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.invalid_rentals(_raw(spark, data_dir))
+    """Write the validated table and the quarantine; return the quarantined rows as stored."""
+    return read_table(spark, _validation(spark, data_dir)[1])
 
 
 def orphan_rentals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,16 @@ TakeOrderedAndProject, and the fact reduced before it meets a growing dimension.
 import uuid
 
 from hirelens import queries
-from hirelens.plans import serving
+from hirelens.operators.prepare import prepare
+from hirelens.plans import kpis, serving
+from hirelens.sources.tables import read_inputs
+
+
+def inputs(spark, data_dir):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    t = read_inputs(spark, data_dir)
+    t["prepared"] = prepare(t["rental_transactions"])
+    return t
 
 
 def plan(df) -> str:
@@ -17,14 +26,22 @@ def final_plan(df) -> str:
 
 
 def test_no_python_in_kpi_plans(spark, sf0001):
-    for name in ["location_performance", "vehicle_type_performance", "daily_metrics", "user_metrics",
-                 "vehicle_utilization", "overlapping_rentals", "quality_report", "orphan_rentals"]:
-        text = final_plan(getattr(queries, name)(spark, sf0001))
+    t = inputs(spark, sf0001)
+    frames = {
+        "location_performance": kpis.location_performance(t["prepared"], t["locations"]),
+        "vehicle_type_performance": kpis.vehicle_type_performance(t["prepared"], t["vehicles"]),
+        "daily_metrics": kpis.daily_metrics(t["prepared"]),
+        "user_metrics": kpis.user_metrics(t["prepared"], t["users"]),
+    }
+    for name in ["vehicle_utilization", "overlapping_rentals", "quality_report", "orphan_rentals"]:
+        frames[name] = getattr(queries, name)(spark, sf0001)
+    for name, df in frames.items():
+        text = final_plan(df)
         assert "Python" not in text and "ArrowEval" not in text, name
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
-    text = plan(queries.daily_metrics(spark, sf0001))
+    text = plan(kpis.daily_metrics(inputs(spark, sf0001)["prepared"]))
     read = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
     joined = " ".join(read)
     assert "total_amount" in joined and "rental_start_time" in joined
@@ -37,8 +54,8 @@ def test_aggregation_is_partial_before_shuffle(spark, sf0001):
 
 
 def test_vehicle_kpis_join_one_row_per_vehicle(spark, sf0001):
-    df = queries.vehicle_type_performance(spark, sf0001)
-    text = plan(df)
+    t = inputs(spark, sf0001)
+    text = plan(kpis.vehicle_type_performance(t["prepared"], t["vehicles"]))
     # The join input from the fact side is the per-vehicle aggregate, not the rental rows.
     join_at = text.find("Join")
     assert join_at > 0 and "HashAggregate(keys=[vehicle_id" in text[join_at:]
