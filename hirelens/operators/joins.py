@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 _NULL_SPREAD = "__null_spread"
 
 
@@ -50,3 +52,19 @@ def label(kpis: DataFrame, dim: DataFrame, kpi_key: str, dim_key: str, labels: S
     if columns is not None:
         joined = joined.select(*columns)
     return joined
+
+
+# Largest side, in rows, that ``broadcast_if_small`` ships to every executor (a few tens of MB of
+# short keys).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and mark it for broadcast only when a count proves
+    it holds at most ``max_rows`` rows; a larger side is left to a shuffle join.
+
+    The count reads the stored rows, so the side is computed once whichever way the join goes.
+    """
+    stored = checkpointed(df)
+    rows = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if rows <= max_rows else stored

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import location_key
 from ..operators.intervals import WEEK_SECONDS, containing_counts
+from ..operators.joins import broadcast_if_small
 from ..operators.prepare import prepare, prepared_view
 from ..operators.rules import RAW_COLUMNS, failed_rules, passes_all, rule_conditions, with_parsed_times
 from ..sources.schemas import INPUT_KEYS
@@ -110,12 +111,14 @@ def orphan_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame
     names ('location', 'user', 'vehicle') of the unknown ones.
 
     The unknown keys are found on distinct keys first; only that set meets the rental rows, and a
-    left join with a de-duplicated set never repeats a rental.
+    left join with a de-duplicated set never repeats a rental. Each set is broadcast when a count
+    proves it small, so the rental rows are then never shuffled for these joins.
     """
     def unknown(fact_col, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:
         keys = rentals.select(fact_col.alias("k")).where(F.col("k").isNotNull()).distinct()
-        return (keys.join(dim.select(F.col(dim_key).alias("k")), "k", "left_anti")
-                .select(F.col("k").alias(f"__{flag}_key"), F.lit(True).alias(f"__{flag}")))
+        missing = (keys.join(dim.select(F.col(dim_key).alias("k")), "k", "left_anti")
+                   .select(F.col("k").alias(f"__{flag}_key"), F.lit(True).alias(f"__{flag}")))
+        return broadcast_if_small(missing)
 
     base = rentals.select(*RAW_COLUMNS, location_key(F.col("pickup_location")).alias("__loc_text"))
     checks = [

@@ -65,3 +65,18 @@ def test_top_k_uses_take_ordered(spark, sf0001):
     view = f"lp_{uuid.uuid4().hex[:8]}"
     queries.location_performance(spark, sf0001).createOrReplaceTempView(view)
     assert "TakeOrderedAndProject" in plan(serving.top_location(spark, view))
+
+
+def test_broadcast_only_below_a_counted_bound(spark):
+    from hirelens.operators.joins import broadcast_if_small
+    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(small, max_rows=100), "k")
+        refused = big.join(broadcast_if_small(big.limit(1000), max_rows=100), "k")
+        assert "BroadcastHashJoin" in plan(hinted)
+        assert "BroadcastHashJoin" not in plan(refused)
+        assert hinted.count() == 10 and refused.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
