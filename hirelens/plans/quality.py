@@ -25,48 +25,52 @@ def _count_rows(df: DataFrame, table: str, rule: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
-def _duplicate_key_rows(df: DataFrame, key: str, table: str) -> DataFrame:
+def _duplicate_key_rows(per_key: DataFrame, table: str) -> DataFrame:
     """Rows whose non-NULL key occurs on more than one row, each such row counted."""
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
-                       .alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"), "violations")
+    return per_key.where(F.col("k").isNotNull()).agg(
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("violations")
+    ).select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"), "violations")
 
 
-def _unknown_key_rows(fact_keys: DataFrame, dim: DataFrame, dim_key: str, rule: str) -> DataFrame:
-    """Fact rows whose non-NULL key equals no dimension key.
-
-    The fact is first reduced to one row per key with its row count, so the anti join moves one row
-    per distinct key, not one per rental.
-    """
-    per_key = (fact_keys.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n")))
+def _unknown_key_rows(per_key: DataFrame, dim: DataFrame, dim_key: str, rule: str) -> DataFrame:
+    """Fact rows whose non-NULL key equals no dimension key, from per-key row counts: the anti join
+    moves one row per distinct key, not one per rental."""
     known = dim.select(F.col(dim_key).alias("k"))
-    missing = per_key.join(known, "k", "left_anti")
+    missing = per_key.where(F.col("k").isNotNull()).join(known, "k", "left_anti")
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit("rental_transactions").alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
+def _key_counts(df: DataFrame, key) -> DataFrame:
+    """Row count per key value; each count reads only the key column."""
+    return df.groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def quality_report(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame, users: DataFrame) -> DataFrame:
     """Sixteen (table, rule, violations) rows: missing and repeated keys of all four inputs, orphan
-    keys of the rentals, and bad times and amounts of the rentals."""
-    tables = {"rental_transactions": rentals, "vehicles": vehicles, "locations": locations, "users": users}
-    parts = []
-    for name, df in tables.items():
-        key = INPUT_KEYS[name]
-        parts.append(df.agg(F.count_if(F.col(key).isNull()).cast("long").alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit("null_key").alias("rule"), "violations"))
-        parts.append(_duplicate_key_rows(df, key, name))
+    keys of the rentals, and bad times and amounts of the rentals.
+
+    The row rules and missing ids come from one aggregation over the rentals; repeated ids and
+    orphan keys from per-key row counts, each reading one column.
+    """
     conds = rule_conditions()
     row_rules = ["bad_start_time", "bad_end_time", "end_before_start", "null_amount", "negative_amount"]
-    counted = with_parsed_times(rentals).agg(*[F.count_if(conds[r]).cast("long").alias(r) for r in row_rules])
-    stacked = counted.select(F.explode(F.array(*[
+    counted = with_parsed_times(rentals).agg(
+        F.count_if(F.col("rental_id").isNull()).cast("long").alias("null_key"),
+        *[F.count_if(conds[r]).cast("long").alias(r) for r in row_rules])
+    parts = [counted.select(F.explode(F.array(*[
         F.struct(F.lit("rental_transactions").alias("table_name"), F.lit(r).alias("rule"),
-                 F.col(r).alias("violations")) for r in row_rules])).alias("s")).select("s.*")
-    parts.append(stacked)
-    parts.append(_unknown_key_rows(rentals.select(F.col("vehicle_id").alias("k")), vehicles, "vehicle_id",
+                 F.col(r).alias("violations")) for r in ["null_key"] + row_rules])).alias("s")).select("s.*")]
+    parts.append(_duplicate_key_rows(_key_counts(rentals, F.col("rental_id")), "rental_transactions"))
+    for name, df in {"vehicles": vehicles, "locations": locations, "users": users}.items():
+        key = INPUT_KEYS[name]
+        parts.append(df.agg(F.count_if(F.col(key).isNull()).cast("long").alias("violations")).select(
+            F.lit(name).alias("table_name"), F.lit("null_key").alias("rule"), "violations"))
+        parts.append(_duplicate_key_rows(_key_counts(df, F.col(key)), name))
+    parts.append(_unknown_key_rows(_key_counts(rentals, F.col("vehicle_id")), vehicles, "vehicle_id",
                                    "unknown_vehicle"))
-    parts.append(_unknown_key_rows(rentals.select(F.col("user_id").alias("k")), users, "user_id", "unknown_user"))
-    parts.append(_unknown_key_rows(rentals.select(location_key(F.col("pickup_location")).alias("k")), locations,
+    parts.append(_unknown_key_rows(_key_counts(rentals, F.col("user_id")), users, "user_id", "unknown_user"))
+    parts.append(_unknown_key_rows(_key_counts(rentals, location_key(F.col("pickup_location"))), locations,
                                    "location_id", "unknown_location"))
     out = parts[0]
     for part in parts[1:]:
