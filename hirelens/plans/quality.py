@@ -17,14 +17,6 @@ from ..functions.timefmt import epoch_seconds
 from . import registry
 from .kpis import PREPARED_SQL, prepared_sql
 
-REPORT_SCHEMA = "table_name string, rule string, violations long"
-
-
-def _count_rows(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-
-
 def _duplicate_key_rows(per_key: DataFrame, table: str) -> DataFrame:
     """Rows whose non-NULL key occurs on more than one row, each such row counted."""
     return per_key.where(F.col("k").isNotNull()).agg(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,20 +57,11 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_fs_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths unchanged."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local output path (remote stores need no folders)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_fs_path(path).rstrip("/")) or ".", exist_ok=True)
-
-
 # Bytes per shuffle partition and per scan split that keep a task's working set well inside an
 # executor core's share of memory (a few GB), with spill as the fallback.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
