@@ -40,10 +40,12 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_rentals_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                          available_now: bool = True, interval: str | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Prepare each arriving rental row and append it to a Parquet fact table, exactly once."""
+                         max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Prepare each arriving rental row and append it to a Parquet fact table, exactly once.
+
+    ``fmt`` is the format of the landing files: ``parquet`` or headed ``csv``."""
     pin_utc(spark)
-    rows = prepared_view(prepare(rental_stream(spark, source_dir, max_files_per_trigger)))
+    rows = prepared_view(prepare(rental_stream(spark, source_dir, max_files_per_trigger, fmt)))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now, interval).start(table_dir)
@@ -67,12 +69,12 @@ def _start_aggregate(rows: DataFrame, output_dir: str, checkpoint_dir: str, avai
 
 def start_daily_metrics(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                         available_now: bool = True, interval: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Keep the daily KPI table current from the rental stream; late rows update their own day."""
     pin_utc(spark)
     spec = kpis.DAILY_METRICS_SPEC
     names = needed_partials(spec)
-    rows = (prepare(rental_stream(spark, source_dir, max_files_per_trigger))
+    rows = (prepare(rental_stream(spark, source_dir, max_files_per_trigger, fmt))
             .groupBy("rental_date").agg(*partials(*names))
             .select("rental_date", *finals(spec)))
     return _start_aggregate(rows, output_dir, checkpoint_dir, available_now, interval)
@@ -83,11 +85,11 @@ LOCATION_REVENUE_SPEC = {"total_revenue": "revenue", "total_transactions": "id_c
 
 def start_location_revenue(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                            available_now: bool = True, interval: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Keep revenue and transaction counts per pickup location current from the rental stream."""
     pin_utc(spark)
     names = needed_partials(LOCATION_REVENUE_SPEC)
-    rows = (prepare(rental_stream(spark, source_dir, max_files_per_trigger))
+    rows = (prepare(rental_stream(spark, source_dir, max_files_per_trigger, fmt))
             .groupBy("pickup_location").agg(*partials(*names))
             .select("pickup_location", *finals(LOCATION_REVENUE_SPEC)))
     return _start_aggregate(rows, output_dir, checkpoint_dir, available_now, interval)

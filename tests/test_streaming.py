@@ -43,3 +43,21 @@ def test_location_stream(spark, sf0001, scratch):
                 .agg(F.sum(F.col("total_amount").try_cast("decimal(38,6)")).cast("double").alias("total_revenue"),
                      F.count("rental_id").alias("total_transactions")))
     assert rows(streams.read_result(spark, out)) == rows(expected)
+
+
+def test_ingest_reads_csv_landings(spark, scratch):
+    import os
+    landing, out, ckpt = f"{scratch}/csv-landing", f"{scratch}/csv-out", f"{scratch}/csv-ckpt"
+    os.makedirs(landing)
+    header = "rental_id,user_id,vehicle_id,rental_start_time,rental_end_time,pickup_location,dropoff_location,total_amount\n"
+    # Made-up rental rows for the test; the second file arrives after a restart.
+    with open(f"{landing}/a.csv", "w") as fh:
+        fh.write(header + "r1,u1,v1,2024-01-01 08:00:00,2024-01-01 12:00:00,1,2,100.00\n")
+    streams.start_rentals_ingest(spark, landing, out, ckpt, fmt="csv").awaitTermination()
+    with open(f"{landing}/b.csv", "w") as fh:
+        fh.write(header + "r2,u2,v1,2024-01-01T10:00:00,2024-01-01 14:00:00,x,1,50.00\n")
+    streams.start_rentals_ingest(spark, landing, out, ckpt, fmt="csv").awaitTermination()
+    got = {r.rental_id: r for r in streams.read_prepared_table(spark, out).collect()}
+    assert set(got) == {"r1", "r2"}
+    assert got["r1"].rental_duration_hours == 4.0 and got["r1"].rental_date == "2024-01-01"
+    assert got["r2"].rental_start_time is None and got["r2"].pickup_location is None
