@@ -21,3 +21,20 @@ def test_cli_lists_and_runs_queries(spark, sf0001, scratch, capsys):
     assert {"location_performance", "top_customers", "kpi_workflow_run"} <= set(names)
     assert main(["query", "daily_metrics", "--inputs", sf0001, "--output", f"{scratch}/daily"]) == 0
     assert spark.read.parquet(f"{scratch}/daily").count() > 0
+
+
+def test_cli_workflow_on_csv_exports(spark, sf0001, scratch, capsys):
+    from hirelens.sources.schemas import INPUT_SCHEMAS
+    from hirelens.sources.sinks import export_csv
+    from hirelens.sources.tables import read_input
+    for name in INPUT_SCHEMAS:
+        export_csv(read_input(spark, sf0001, name), f"{scratch}/raw/{name}.csv")
+    assert main(["workflow", "--inputs", f"{scratch}/raw", "--output", f"{scratch}/kpis",
+                 "--database", "cli_csv_kpis", "--format", "csv"]) == 0
+    printed = capsys.readouterr().out
+    assert "top_customers" in printed and "location_performance" in printed
+    from hirelens import queries
+    stored = spark.sql("SELECT * FROM cli_csv_kpis.daily_metrics")
+    direct = queries.daily_metrics(spark, sf0001)
+    key = lambda r: (r.rental_date is None, r.rental_date or "")
+    assert [r[:3] for r in sorted(stored.collect(), key=key)] == [r[:3] for r in sorted(direct.collect(), key=key)]
