@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import epoch_seconds, parse_rental_time
-from ..session import checkpointed
+from ..session import checkpointed, stored_bucket_count
 from ..sources.schemas import VEHICLES
 
 REGISTRY_BUCKETS = 64
@@ -53,7 +53,9 @@ def read_registry(spark: SparkSession, store_path: str) -> DataFrame:
 
 def upsert_vehicles(spark: SparkSession, batch: DataFrame, store_path: str,
                     buckets: int = REGISTRY_BUCKETS) -> None:
-    """Merge a batch of registry rows into the stored current table by vehicle_id."""
+    """Merge a batch of registry rows into the stored current table by vehicle_id. The bucket count
+    is fixed by the first batch written to the store."""
+    buckets = stored_bucket_count(spark, store_path, buckets)
     fresh = current_versions(batch).withColumn("vehicle_bucket", _bucket(buckets))
     try:
         stored = spark.read.schema(_store_schema()).parquet(store_path)

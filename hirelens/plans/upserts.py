@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from ..operators.joins import label
 from ..operators.measures import finals, merged, needed_partials, partial_name, partials
 from ..operators.prepare import prepare
-from ..session import checkpointed, pin_utc
+from ..session import checkpointed, pin_utc, stored_bucket_count
 from . import kpis
 
 USER_BUCKETS = 64
@@ -107,8 +107,10 @@ USER_STORE_PARTIALS = needed_partials(kpis.USER_METRICS_SPEC)
 def apply_user_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store_path: str,
                      buckets: int = USER_BUCKETS) -> None:
     """Merge one batch of raw rental rows into the stored per-user table, partitioned by a hash
-    bucket of user_id so a batch rewrites only the buckets of the users it holds."""
+    bucket of user_id so a batch rewrites only the buckets of the users it holds. The bucket count
+    is fixed by the first batch written to the store."""
     pin_utc(spark)
+    buckets = stored_bucket_count(spark, store_path, buckets)
     fresh = (prepare(batch).groupBy("user_id").agg(*partials(*USER_STORE_PARTIALS))
              .withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
              .withColumn("batch_ids", F.array(F.lit(batch_id))))

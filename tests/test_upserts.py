@@ -51,3 +51,14 @@ def test_registry_upsert_never_lets_an_older_version_win(spark, sf0001, scratch)
     fresh = f"{scratch}/registry-once"
     registry.upsert_vehicles(spark, vehicles, fresh, buckets=4)
     assert rows(registry.read_registry(spark, fresh)) == rows(latest)
+
+
+def test_bucket_count_is_fixed_by_the_first_batch(spark, sf0001, scratch):
+    rentals, parts = batches(spark, sf0001)
+    users = read_input(spark, sf0001, "users")
+    store = f"{scratch}/users-layout"
+    upserts.apply_user_batch(spark, parts[0], "b0", store, buckets=4)
+    upserts.apply_user_batch(spark, parts[1], "b1", store, buckets=16)  # asks for another layout
+    upserts.apply_user_batch(spark, parts[2], "b2", store)
+    assert spark.read.parquet(store).select("user_bucket").distinct().count() <= 4
+    assert rows(upserts.read_user_store(spark, store, users)) == rows(kpis.user_metrics(prepare(rentals), users))
