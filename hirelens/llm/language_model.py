@@ -1,7 +1,7 @@
 """Log-probabilities of texts under a hashed maximum-entropy model with class-factored softmax.
 
 P(word | history) = P(class | history) * P(word | class). The class comes from a softmax over hashed
-features of the history: the last word, the last two, and the words two and three back. Frequent words
+features of the history: the last word, the last two, and the word before the last. Frequent words
 belong to the group of documents they are most typical of, the most frequent ones have classes of their
 own, and all other words share one. Within a class a word has its smoothed share of the training tokens.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .tables import read, stored
 from .words import chunks, mixed, word_hashes
 
-GROUPS, SINGLES = 16, 14
+GROUPS, SINGLES = 8, 6
 CLASSES = GROUPS + SINGLES + 2
 OTHER, END_CLASS = CLASSES - 2, CLASSES - 1
 FEATURE_BITS = 16
@@ -35,7 +35,7 @@ FREQUENT = 1 << 21
 ROUNDS, STEP_TOKENS, RATE = 1, 4096, 0.3
 _BUCKETS = 64
 _END = np.uint64(0x51ED270B9F3C1A77)
-_KEYS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+_KEYS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,19 +45,18 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def history_features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for every token: one that is always on, and four of the history."""
+    """Rows of the weight table for every token's history. Row 0 is always on and not among them."""
     place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
-    back = [np.where(place >= n, np.roll(words, n), np.uint64(n)) for n in (1, 2, 3)]
-    rows = [back[0] * _KEYS[0], back[1] * _KEYS[1], back[2] * _KEYS[2], mixed(back[0] * _KEYS[1] + back[1])]
-    top = [(mixed(x) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for x in rows]
-    return np.stack([np.zeros(len(words), np.int64), *top], axis=1)
+    back = [np.where(place >= n, np.roll(words, n), np.uint64(n)) for n in (1, 2)]
+    rows = [back[0] * _KEYS[0], back[1] * _KEYS[1], mixed(back[0] * _KEYS[1] + back[1])]
+    return np.maximum([(mixed(x) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for x in rows], 1)
 
 
 def log_classes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural logarithm of each class's probability."""
-    scores = weights[features[:, 0]]
-    for column in features.T[1:]:
-        scores += weights[column]
+    scores = weights[features[0]] + weights[0]
+    for rows in features[1:]:
+        scores += weights[rows]
     scores -= scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
@@ -105,7 +104,7 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in chunks(batch["text"], 16 << 20):
+            for _, _, data, offsets in chunks(batch["text"]):
                 words, starts = tokens(data, offsets)
                 vectors = _group_vectors(data, offsets)
                 nearest = ((centers ** 2).sum(axis=1) - 2 * vectors @ centers.T).argmin(axis=1)
@@ -147,17 +146,17 @@ def _trained(vocabulary, weights):
                 target = np.where(there, known.classes[at], OTHER)
                 features = history_features(words, starts)
                 for lo in range(0, len(words), STEP_TOKENS):
-                    part, goal = features[lo:lo + STEP_TOKENS], target[lo:lo + STEP_TOKENS]
+                    part, goal = features[:, lo:lo + STEP_TOKENS], target[lo:lo + STEP_TOKENS]
                     change = -np.exp(log_classes(own, part))
                     change[np.arange(len(goal)), goal] += 1
-                    flat = part.T.ravel()
+                    flat = part.ravel()
                     order = np.argsort(flat, kind="stable")
                     firsts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-                    rows, count = flat[order][firsts], np.diff(firsts, append=len(flat))
-                    step = np.add.reduceat(change[order % len(part)], firsts, axis=0)
+                    rows = np.append(flat[order][firsts], 0)
+                    step = np.vstack([np.add.reduceat(change[order % len(goal)], firsts, axis=0), change.sum(axis=0)])
                     squares[rows] += (step ** 2).mean(axis=1)
                     own[rows] += RATE * step / np.sqrt(squares[rows])[:, None]
-                    met[rows] += count
+                    met[rows] += np.append(np.diff(firsts, append=len(flat)), len(goal))
         changed = np.column_stack([(own - weights.value) * met[:, None], met]).astype("<f4")
         for block, part in enumerate(np.split(changed, BLOCKS)):
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "change": [part.tobytes()]})
@@ -212,7 +211,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: n
                 target = np.where(there, known.classes[at], OTHER)
                 features, chance = history_features(words, starts), np.empty(len(words))
                 for a in range(0, len(words), STEP_TOKENS):
-                    part = log_classes(table.value, features[a:a + STEP_TOKENS])
+                    part = log_classes(table.value, features[:, a:a + STEP_TOKENS])
                     chance[a:a + STEP_TOKENS] = part[np.arange(len(part)), target[a:a + STEP_TOKENS]]
                 own = np.where(there, counted[at], 0.0)
                 other = pa.array(words[~there].view(np.int64))

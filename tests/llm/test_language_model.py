@@ -33,7 +33,7 @@ def test_classes_and_their_words_add_up_to_one(spark):
     docs = odd_rows.documents(spark)
     counts, vocabulary = lm.count_words(docs)
     weights = lm.train(docs, vocabulary)
-    features = np.random.default_rng(1).integers(0, 1 << lm.FEATURE_BITS, (50, 5))
+    features = np.random.default_rng(1).integers(1, 1 << lm.FEATURE_BITS, (3, 50))
     assert np.allclose(np.exp(lm.log_classes(weights, features)).sum(axis=1), 1, atol=1e-4)
     own = np.bincount(vocabulary.classes, vocabulary.counts + 0.5, lm.CLASSES)
     assert np.allclose(own[vocabulary.classes], vocabulary.sizes[vocabulary.classes])
