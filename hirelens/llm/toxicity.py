@@ -39,7 +39,8 @@ class Training:
     beta: float = 1.0
     l1: float = 5.0
     l2: float = 0.0
-    epochs: int = 8
+    epochs: int = 6
+    least_texts: int = 3  # rarer features can't gather enough evidence and are left out
 
 
 def _features(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,9 +69,14 @@ def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fit(rows: list[np.ndarray], labels: list[int], training: Training = Training()) -> Model:
     """FTRL-proximal over the feature lists, in the order given, as often as ``training`` says."""
-    size = (1 << FEATURE_BITS) + 1
-    z, n = np.zeros(size), np.zeros(size)
+    texts = np.bincount(np.concatenate([*rows, np.empty(0, np.int64)]), minlength=1 << FEATURE_BITS)
+    used = np.flatnonzero(texts >= training.least_texts)
+    place = np.full(1 << FEATURE_BITS, -1, np.int64)
+    place[used] = np.arange(len(used))
+    size = len(used) + 1
     bias = np.array([size - 1])
+    rows = [np.append(at[at >= 0], bias) for at in (place[row] for row in rows)]
+    z, n = np.zeros(size), np.zeros(size)
 
     def weights(at: np.ndarray) -> np.ndarray:
         shrink = np.where(at == size - 1, 0.0, training.l1)
@@ -79,15 +85,14 @@ def fit(rows: list[np.ndarray], labels: list[int], training: Training = Training
                         / ((training.beta + np.sqrt(n[at])) / training.rate + training.l2))
 
     for _ in range(training.epochs):
-        for features, label in zip(rows, labels):
-            at = np.concatenate([features, bias])
+        for at, label in zip(rows, labels):
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             squares = n[at] + gradient * gradient
             z[at] += gradient - (np.sqrt(squares) - np.sqrt(n[at])) / training.rate * w
             n[at] = squares
     found = np.flatnonzero(np.abs(z[:-1]) > training.l1)
-    return Model(float(weights(bias)[0]), found, weights(found))
+    return Model(float(weights(bias)[0]), used[found], weights(found))
 
 
 def train(labelled: DataFrame, training: Training = Training()) -> Model:
