@@ -4,7 +4,8 @@ Amounts arrive as doubles. Summing doubles gives a result that depends on the or
 on how the data happens to be partitioned. Every money sum here goes through a decimal with six
 fractional digits: the cast takes the double's shortest decimal text (``95.07`` stays ``95.07``),
 the sum is exact, and one final cast returns the correctly rounded double. Means are that exact sum
-over the count of amounts.
+over the count of amounts. Amounts outside the decimal are summed as doubles beside it, so that none is
+left out: a group with a NaN or an infinite amount has that as its sum.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ def exact_money(amount: Column) -> Column:
     return amount.try_cast(EXACT_MONEY)
 
 
+def inexact_money(amount: Column) -> Column:
+    """An amount that the decimal can't hold as it is: NaN, infinite, too large or with finer digits than six."""
+    return F.when(~F.coalesce(exact_money(amount).cast("double") == amount, F.lit(False)), amount)
+
+
 def money_to_double(total: Column) -> Column:
     return total.cast("double")
 

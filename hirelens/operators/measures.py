@@ -17,12 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..functions import exact_money
+from ..functions import exact_money, inexact_money
 from .prepare import DURATION_SECONDS
 
 
 def _money() -> Column:
-    return exact_money(F.col("total_amount"))
+    amount = F.col("total_amount")
+    return F.when(inexact_money(amount).isNull(), exact_money(amount))
+
+
+def _revenue() -> Column:
+    """The exact sum as a double, plus the amounts summed outside it if there are any."""
+    exact, other = p("money").cast("double"), p("money_other")
+    return F.when(other.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + other)
 
 
 # name -> (partial aggregate over prepared rentals, merge aggregate over partial rows)
@@ -30,7 +37,8 @@ _PARTIALS: dict[str, tuple] = {
     "rows": (lambda: F.count(F.lit(1)), lambda c: F.sum(c)),
     "ids": (lambda: F.count("rental_id"), lambda c: F.sum(c)),
     "money": (lambda: F.sum(_money()), lambda c: F.sum(c)),
-    "amounts": (lambda: F.count(_money()), lambda c: F.sum(c)),
+    "money_other": (lambda: F.sum(inexact_money(F.col("total_amount"))), lambda c: F.sum(c)),
+    "amounts": (lambda: F.count("total_amount"), lambda c: F.sum(c)),
     "amount_max": (lambda: F.max("total_amount"), lambda c: F.max(c)),
     "amount_min": (lambda: F.min("total_amount"), lambda c: F.min(c)),
     "seconds": (lambda: F.sum(DURATION_SECONDS), lambda c: F.sum(c)),
@@ -68,8 +76,8 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
 FINALS: dict[str, tuple[tuple[str, ...], object]] = {
     "row_count": (("rows",), lambda: p("rows").cast("long")),
     "id_count": (("ids",), lambda: F.coalesce(p("ids"), F.lit(0)).cast("long")),
-    "revenue": (("money",), lambda: p("money").cast("double")),
-    "mean_amount": (("money", "amounts"), lambda: _ratio(p("money").cast("double"), p("amounts"))),
+    "revenue": (("money", "money_other"), _revenue),
+    "mean_amount": (("money", "money_other", "amounts"), lambda: _ratio(_revenue(), p("amounts"))),
     "max_amount": (("amount_max",), lambda: p("amount_max")),
     "min_amount": (("amount_min",), lambda: p("amount_min")),
     "total_hours": (("seconds",), lambda: p("seconds") / F.lit(3600.0)),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import epoch_seconds, parse_rental_time
-from ..session import checkpointed, stored_bucket_count
+from ..session import checkpointed, pin_utc, stored_bucket_count
 from ..sources.schemas import VEHICLES
 
 REGISTRY_BUCKETS = 64
@@ -55,6 +55,7 @@ def upsert_vehicles(spark: SparkSession, batch: DataFrame, store_path: str,
                     buckets: int = REGISTRY_BUCKETS) -> None:
     """Merge a batch of registry rows into the stored current table by vehicle_id. The bucket count
     is fixed by the first batch written to the store."""
+    pin_utc(spark)
     buckets = stored_bucket_count(spark, store_path, buckets)
     fresh = current_versions(batch).withColumn("vehicle_bucket", _bucket(buckets))
     try:
@@ -70,7 +71,7 @@ def upsert_vehicles(spark: SparkSession, batch: DataFrame, store_path: str,
         in_buckets = stored.join(touched, "vehicle_bucket", "left_semi")
         rows = current_versions(in_buckets.unionByName(fresh).drop("vehicle_bucket")).withColumn(
             "vehicle_bucket", _bucket(buckets))
-    (checkpointed(rows).write.mode("overwrite")
+    (checkpointed(rows).hint("rebalance", "vehicle_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("vehicle_bucket")
      .parquet(store_path))

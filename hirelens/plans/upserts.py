@@ -45,16 +45,20 @@ def _merge_batch(spark: SparkSession, fresh: DataFrame, key: str, partition: str
     if stored is None:
         rows = fresh
     else:
-        touched_parts = fresh.select(partition).distinct()
-        in_parts = stored.join(touched_parts, stored[partition].eqNullSafe(touched_parts[partition]),
-                               "left_semi").select(*cols)
+        # One value per day or bucket of the batch; as a plain filter it prunes the store's folders.
+        fresh = checkpointed(fresh)
+        touched = [r[0] for r in fresh.select(partition).distinct().collect()]
+        in_touched = F.col(partition).isin([v for v in touched if v is not None])
+        if None in touched:
+            in_touched |= F.col(partition).isNull()
+        in_parts = stored.where(in_touched).select(*cols)
         done = in_parts.where(F.array_contains("batch_ids", batch_id)).select(F.col(key).alias("__k"))
         fresh_new = fresh.join(done, fresh[key].eqNullSafe(done["__k"]), "left_anti")
         rows = (in_parts.unionByName(fresh_new)
                 .groupBy(key, partition)
                 .agg(*merged(*names), F.array_distinct(F.flatten(F.collect_list("batch_ids"))).alias("batch_ids")))
     out = checkpointed(rows.select(*cols, *finals(spec)))
-    (out.write.mode("overwrite")
+    (out.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)
      .parquet(store_path))
@@ -93,7 +97,7 @@ def _daily_store_schema() -> T.StructType:
 
 
 _PARTIAL_TYPES = {
-    "rows": T.LongType(), "ids": T.LongType(), "money": T.DecimalType(38, 6), "amounts": T.LongType(),
+    "rows": T.LongType(), "ids": T.LongType(), "money": T.DecimalType(38, 6), "money_other": T.DoubleType(), "amounts": T.LongType(),
     "amount_max": T.DoubleType(), "amount_min": T.DoubleType(), "seconds": T.LongType(),
     "durations": T.LongType(), "seconds_max": T.LongType(), "seconds_min": T.LongType(),
 }
