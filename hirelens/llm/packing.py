@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ PIECES = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc
           "sequence_id long, offset long")
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str, words_kept: int = WORDS_KEPT) -> Callable[[str], bytes]:
-    """Text to token ids (little-endian unsigned 32-bit), remembering the ids of words it has seen.
+    """Text to token ids (little-endian unsigned 32-bit), remembering the ids of the first words it sees.
 
+    A Python worker keeps its encoder from task to task; the frequent words are soon among the kept ones.
     For tokenizers that drop white space, so that a text's ids are those of its words on end.
     """
     from tokenizers import Tokenizer
@@ -40,12 +43,11 @@ def word_encoder(tokenizer_file: str, words_kept: int = WORDS_KEPT) -> Callable[
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         new = [word for word in set(words) if word not in known]
-        if len(known) + len(new) > words_kept:
-            known.clear()
-            new = list(set(words))
-        for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join([known[word] for word in words])
+        ids = {word: np.array(encoding.ids, "<u4").tobytes()
+               for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        if len(known) + len(ids) <= words_kept:
+            known.update(ids)
+        return b"".join([ids[word] if word in ids else known[word] for word in words])
 
     return encode
 
