@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import label, left_lookup
 from ..operators.prepare import PREPARED_COLUMNS
+from ..session import checkpointed
 from .grain import rollup, rollup_by_vehicle_attributes, rollup_through, total
 from .kpis import PREPARED_SQL
 
@@ -104,9 +105,10 @@ def location_kpi_merge(prepared: DataFrame, locations: DataFrame) -> DataFrame:
 
     Kept for comparison with the older five-way merged table: because a NULL name never equals a NULL
     name, an unknown or NULL location keeps only its revenue and loses every other measure. All five
-    results are projections of one labelled aggregate, so the fact is scanned once.
+    results are projections of one labelled aggregate, a row per location, which is stored first: the fact
+    is scanned once.
     """
-    combined = location_kpi(prepared, locations)
+    combined = checkpointed(location_kpi(prepared, locations))
     keys = ["pickup_location", "location_name"]
     parts = [combined.select(*keys, *cols) for cols in LOCATION_MERGE_PARTS]
     merged = parts[0]
