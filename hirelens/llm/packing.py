@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -22,32 +23,61 @@ from .tables import read, stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-WORDS_KEPT = 400_000
+WORDS_KEPT = 800_000
+MARKS = frozenset(".,;:!?")
+LAST_LATIN = "\u024f"
 
 PIECES = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+def _ids(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str, words_kept: int = WORDS_KEPT) -> Callable[[str], bytes]:
     """Text to token ids (little-endian unsigned 32-bit), remembering the ids of the first words it sees.
 
     A Python worker keeps its encoder from task to task; the frequent words are soon among the kept ones.
-    For tokenizers that drop white space, so that a text's ids are those of its words on end.
+    For lower-casing tokenizers that drop white space and keep letters apart from punctuation, so that a
+    text's ids are those of its words on end. Words of Latin letters, with or without a mark behind them,
+    go straight to the tokenizer's model; all others take its whole path.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[str, bytes] = {}
+    tokenize, known = tokenizer.model.tokenize, {}
+
+    class Letters(dict):
+        """Letters as the model spells them."""
+
+        def __missing__(self, code: int) -> str:
+            self[code] = tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+            return self[code]
+
+    letters = Letters()
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in known]
-        ids = {word: np.array(encoding.ids, "<u4").tobytes()
-               for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        ids, others = {}, []
+        for word in set(words).difference(known):
+            run = word.lower()
+            mark = run[-1:] if run[-1:] in MARKS else ""
+            run = run.removesuffix(mark)
+            if not run.isalpha() or max(run) > LAST_LATIN:
+                others.append(word)
+                continue
+            for part in (run, mark):
+                if part and part not in known and part not in ids:
+                    ids[part] = _ids([token.id for token in tokenize(part.translate(letters))])
+            if word != run:
+                ids[word] = b"".join([known[part] if part in known else ids[part] for part in (run, mark) if part])
+        if others:
+            ids.update(zip(others, (_ids(x.ids) for x in tokenizer.encode_batch_fast(others, add_special_tokens=False))))
         if len(known) + len(ids) <= words_kept:
             known.update(ids)
-        return b"".join([ids[word] if word in ids else known[word] for word in words])
+        return b"".join([known[word] if word in known else ids[word] for word in words])
 
     return encode
 
