@@ -6,14 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import location_key
+from ..functions import location_key, parse_rental_time
 from ..operators.intervals import WEEK_SECONDS, containing_counts
 from ..operators.joins import broadcast_if_small
 from ..operators.prepare import prepare, prepared_view
 from ..operators.rules import RAW_COLUMNS, failed_rules, passes_all, rule_conditions, with_parsed_times
 from ..sources.schemas import INPUT_KEYS
 from ..sources.sinks import write_table
-from ..functions.timefmt import epoch_seconds
+from ..functions.timefmt import day_of_valid_text, epoch_seconds
 from . import registry
 from .kpis import PREPARED_SQL, prepared_sql
 
@@ -93,6 +93,16 @@ def validate(rentals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def quarantine_summary(rentals: DataFrame) -> DataFrame:
+    """Quarantined rentals per failed rule and day, to see when bad exports started.
+
+    The day is that of the start time, or of the end time where the start doesn't parse, or NULL.
+    """
+    days = [day_of_valid_text(F.col(c), parse_rental_time(F.col(c))) for c in ("rental_start_time", "rental_end_time")]
+    return (validate(rentals)[1].select(F.explode("failed_rules").alias("failed_rule"), F.coalesce(*days).alias("day"))
+            .groupBy("failed_rule", "day").agg(F.count(F.lit(1)).alias("quarantined_rentals")))
+
+
 def write_validation(rentals: DataFrame, validated_path: str, quarantine_path: str) -> None:
     """Write the rentals passing every row rule as the validated rental table (prepared rows) and
     the others, as given with their failed rules, as the quarantine table; both replace earlier

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.prepare import prepare, prepared_view
-from .plans import checks, explore, jobs, kpis, layouts, profile, quality, registry, serving, utilization
+from .plans import checks, completeness, customers, explore, fleet, jobs, kpis, layouts, profile, quality, registry, serving, utilization
 from .session import fresh_work_dir, pin_utc
 from .sources.schemas import INPUT_SCHEMAS
 from .sources.sinks import read_table, write_table
-from .sources.tables import read_input, read_inputs
+from .sources.tables import read_input, read_inputs, table_path
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,6 +242,31 @@ def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.kpi_consistency(grouped, kpis.avg_transaction_value(prepared))
 
 
+# Customers, fleet and late deliveries over time -----------------------------------------------------
+
+customer_retention = _fact_only(customers.customer_retention)
+location_fleet_balance = _fact_only(fleet.location_fleet_balance)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_summary(_raw(spark, data_dir))
+
+
+def user_metrics_current_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.user_metrics_current_registry(_prepared(spark, data_dir),
+                                                   spark.read.parquet(table_path(data_dir, "user_versions")))
+
+
+def vehicle_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.vehicle_daily_utilization(_prepared(spark, data_dir),
+                                           spark.read.parquet(table_path(data_dir, "vehicle_service_periods")))
+
+
+def daily_revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return completeness.daily_revenue_as_known(spark.read.parquet(table_path(data_dir, "rental_deliveries")))
+
+
 # Profiling ----------------------------------------------------------------------------------------
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
