@@ -7,21 +7,20 @@ repeatable. Picking is a ``max_by`` aggregate, which merges partial results and
 vehicle's versions in one place.
 
 The stored table is upserted batch by batch: a batch is merged with the stored rows of the same
-hash buckets of ``vehicle_id`` and only those buckets are rewritten. Ranking again over stored and
+hash buckets of ``vehicle_id`` and only those buckets get a new version. Ranking again over stored and
 new rows means an older version can never replace a newer one, and replaying a batch changes
 nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import epoch_seconds, parse_rental_time
-from ..session import checkpointed, pin_utc, stored_bucket_count
+from ..session import checkpointed, pin_utc
 from ..sources.schemas import VEHICLES
+from ..sources.versioned import VersionedTable, bucket, parts_of
 
 REGISTRY_BUCKETS = 64
 _OLDEST = -(2 ** 62)
@@ -38,17 +37,9 @@ def current_versions(vehicles: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"v.{c}").alias(c) for c in cols])
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("vehicle_id"), F.lit(buckets)).cast("int")
-
-
-def _store_schema() -> T.StructType:
-    return T.StructType(list(VEHICLES.fields) + [T.StructField("vehicle_bucket", T.IntegerType())])
-
-
 def read_registry(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored current registry, in registry column order."""
-    return spark.read.schema(_store_schema()).parquet(store_path).select(*[f.name for f in VEHICLES.fields])
+    return VersionedTable(spark, store_path).read(VEHICLES)
 
 
 def upsert_vehicles(spark: SparkSession, batch: DataFrame, store_path: str,
@@ -56,22 +47,10 @@ def upsert_vehicles(spark: SparkSession, batch: DataFrame, store_path: str,
     """Merge a batch of registry rows into the stored current table by vehicle_id. The bucket count
     is fixed by the first batch written to the store."""
     pin_utc(spark)
-    buckets = stored_bucket_count(spark, store_path, buckets)
-    fresh = current_versions(batch).withColumn("vehicle_bucket", _bucket(buckets))
-    try:
-        stored = spark.read.schema(_store_schema()).parquet(store_path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        stored = None
-    if stored is None:
-        rows = fresh
-    else:
-        touched = fresh.select("vehicle_bucket").distinct()
-        in_buckets = stored.join(touched, "vehicle_bucket", "left_semi")
-        rows = current_versions(in_buckets.unionByName(fresh).drop("vehicle_bucket")).withColumn(
-            "vehicle_bucket", _bucket(buckets))
-    (checkpointed(rows).hint("rebalance", "vehicle_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("vehicle_bucket")
-     .parquet(store_path))
+    table = VersionedTable(spark, store_path)
+    buckets = table.buckets or buckets
+    part = bucket("vehicle_id", buckets)
+    fresh = checkpointed(current_versions(batch))
+    touched = parts_of(fresh.select(part.alias("part")))
+    rows = current_versions(table.read(VEHICLES, touched).unionByName(fresh)) if table.folders else fresh
+    table.replace(rows.withColumn("part", part), touched, buckets=buckets)

@@ -1,138 +1,78 @@
 """Incremental KPI tables: merge batches of new rentals into stored per-day and per-user tables.
 
-A stored row keeps, besides its final measures, the mergeable partial aggregates (sums, counts,
-maxima, minima) and the ids of the batches already merged into it. Applying a batch:
-
-1. aggregates the batch to partials per key,
-2. reads only the stored partitions the batch touches,
-3. merges the batch into every touched row that does not list the batch yet (a replayed batch
-   finds its id and is skipped, so it is never counted twice),
-4. materialises the result in the checkpoint folder and overwrites just those partitions
-   (dynamic partition overwrite); untouched partitions are not rewritten.
-
-After any sequence of batches, each row equals a one-pass aggregate over all rows merged into it.
+The stores keep mergeable partial aggregates (sums, counts, maxima, minima), from which the final
+measures are computed on reading. Applying a batch aggregates it to partials per key, reads only the
+stored partitions it touches, merges the two and commits new versions of these partitions together with
+the batch's id. A batch that was committed before is skipped; one that stopped before its commit has left
+no trace in the table. After any sequence of batches, each row equals a one-pass aggregate over all rows
+merged into it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ..operators.joins import label
 from ..operators.measures import finals, merged, needed_partials, partial_name, partials
 from ..operators.prepare import prepare
-from ..session import checkpointed, pin_utc, stored_bucket_count
+from ..session import checkpointed, pin_utc
+from ..sources.versioned import VersionedTable, bucket, parts_of
 from . import kpis
 
 USER_BUCKETS = 64
 
+_PARTIAL_TYPES = {
+    "rows": T.LongType(), "ids": T.LongType(), "money": T.DecimalType(38, 6), "money_other": T.DoubleType(), "amounts": T.LongType(),
+    "amount_max": T.DoubleType(), "amount_min": T.DoubleType(), "seconds": T.LongType(),
+    "durations": T.LongType(), "seconds_max": T.LongType(), "seconds_min": T.LongType(),
+}
+
+
+def _store_schema(key: str, spec: dict[str, str]) -> T.StructType:
+    return T.StructType([T.StructField(key, T.StringType()),
+                         *[T.StructField(partial_name(n), _PARTIAL_TYPES[n]) for n in needed_partials(spec)]])
 
-def _try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
-def _merge_batch(spark: SparkSession, fresh: DataFrame, key: str, partition: str, names: list[str],
-                 spec: dict[str, str], batch_id: str, store_path: str, schema: T.StructType) -> None:
-    cols = [key, partition, *[partial_name(n) for n in names], "batch_ids"]
-    stored = _try_read(spark, store_path, schema)
-    if stored is None:
-        rows = fresh
-    else:
-        # One value per day or bucket of the batch; as a plain filter it prunes the store's folders.
-        fresh = checkpointed(fresh)
-        touched = [r[0] for r in fresh.select(partition).distinct().collect()]
-        in_touched = F.col(partition).isin([v for v in touched if v is not None])
-        if None in touched:
-            in_touched |= F.col(partition).isNull()
-        in_parts = stored.where(in_touched).select(*cols)
-        done = in_parts.where(F.array_contains("batch_ids", batch_id)).select(F.col(key).alias("__k"))
-        fresh_new = fresh.join(done, fresh[key].eqNullSafe(done["__k"]), "left_anti")
-        rows = (in_parts.unionByName(fresh_new)
-                .groupBy(key, partition)
-                .agg(*merged(*names), F.array_distinct(F.flatten(F.collect_list("batch_ids"))).alias("batch_ids")))
-    out = checkpointed(rows.select(*cols, *finals(spec)))
-    (out.hint("rebalance", partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition)
-     .parquet(store_path))
-
-
-DAILY_STORE_PARTIALS = needed_partials(kpis.DAILY_METRICS_SPEC)
+
+def _merge_batch(table: VersionedTable, batch: DataFrame, key: str, part: Column, spec: dict[str, str],
+                 batch_id: str, buckets: int | None = None) -> None:
+    if table.has(batch_id):
+        return
+    names = needed_partials(spec)
+    fresh = checkpointed(prepare(batch).groupBy(key).agg(*partials(*names)))
+    touched = parts_of(fresh.select(part.alias("part")))
+    rows = table.read(_store_schema(key, spec), touched).unionByName(fresh).groupBy(key).agg(*merged(*names))
+    table.replace(rows.withColumn("part", part), touched, batch_id, buckets)
 
 
 def apply_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store_path: str) -> None:
-    """Merge one batch of raw rental rows into the stored daily table, partitioned by rental_date."""
+    """Merge one batch of raw rental rows into the stored daily table, which has a partition per month."""
     pin_utc(spark)
-    fresh = (prepare(batch).groupBy("rental_date").agg(*partials(*DAILY_STORE_PARTIALS))
-             .withColumn("__day", F.col("rental_date"))
-             .withColumn("batch_ids", F.array(F.lit(batch_id))))
-    # The day is both the key and the partition; a copy is kept as a plain column.
-    fresh = fresh.select(F.col("__day").alias("day_key"), "rental_date",
-                         *[partial_name(n) for n in DAILY_STORE_PARTIALS], "batch_ids")
-    _merge_batch(spark, fresh, "day_key", "rental_date", DAILY_STORE_PARTIALS, kpis.DAILY_METRICS_SPEC,
-                 batch_id, store_path, _daily_store_schema())
+    month = F.coalesce(F.substring("rental_date", 1, 7), F.lit("none"))
+    _merge_batch(VersionedTable(spark, store_path), batch, "rental_date", month, kpis.DAILY_METRICS_SPEC, batch_id)
 
 
 def read_daily_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored daily table as daily_metrics rows, NULL day first."""
-    stored = spark.read.schema(_daily_store_schema()).parquet(store_path)
-    return (stored.select(F.col("day_key").alias("rental_date"), *kpis.DAILY_METRICS_SPEC)
+    stored = VersionedTable(spark, store_path).read(_store_schema("rental_date", kpis.DAILY_METRICS_SPEC))
+    return (stored.select("rental_date", *finals(kpis.DAILY_METRICS_SPEC))
             .orderBy(F.col("rental_date").asc_nulls_first()))
 
 
-def _daily_store_schema() -> T.StructType:
-    fields = [T.StructField("day_key", T.StringType())]
-    fields += [T.StructField(partial_name(n), _PARTIAL_TYPES[n]) for n in DAILY_STORE_PARTIALS]
-    fields += [T.StructField("batch_ids", T.ArrayType(T.StringType()))]
-    fields += [T.StructField(c, _FINAL_TYPES[m]) for c, m in kpis.DAILY_METRICS_SPEC.items()]
-    fields += [T.StructField("rental_date", T.StringType())]
-    return T.StructType(fields)
-
-
-_PARTIAL_TYPES = {
-    "rows": T.LongType(), "ids": T.LongType(), "money": T.DecimalType(38, 6), "money_other": T.DoubleType(), "amounts": T.LongType(),
-    "amount_max": T.DoubleType(), "amount_min": T.DoubleType(), "seconds": T.LongType(),
-    "durations": T.LongType(), "seconds_max": T.LongType(), "seconds_min": T.LongType(),
-}
-_FINAL_TYPES = {m: (T.LongType() if m in ("row_count", "id_count") else T.DoubleType())
-                for m in ("row_count", "id_count", "revenue", "mean_amount", "max_amount", "min_amount",
-                          "total_hours", "mean_hours", "mean_seconds", "max_hours", "min_hours")}
-
-USER_STORE_PARTIALS = needed_partials(kpis.USER_METRICS_SPEC)
-
-
 def apply_user_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store_path: str,
                      buckets: int = USER_BUCKETS) -> None:
     """Merge one batch of raw rental rows into the stored per-user table, partitioned by a hash
     bucket of user_id so a batch rewrites only the buckets of the users it holds. The bucket count
     is fixed by the first batch written to the store."""
     pin_utc(spark)
-    buckets = stored_bucket_count(spark, store_path, buckets)
-    fresh = (prepare(batch).groupBy("user_id").agg(*partials(*USER_STORE_PARTIALS))
-             .withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
-             .withColumn("batch_ids", F.array(F.lit(batch_id))))
-    _merge_batch(spark, fresh, "user_id", "user_bucket", USER_STORE_PARTIALS, kpis.USER_METRICS_SPEC,
-                 batch_id, store_path, _user_store_schema())
-
-
-def _user_store_schema() -> T.StructType:
-    fields = [T.StructField("user_id", T.StringType())]
-    fields += [T.StructField(partial_name(n), _PARTIAL_TYPES[n]) for n in USER_STORE_PARTIALS]
-    fields += [T.StructField("batch_ids", T.ArrayType(T.StringType()))]
-    fields += [T.StructField(c, _FINAL_TYPES[m]) for c, m in kpis.USER_METRICS_SPEC.items()]
-    fields += [T.StructField("user_bucket", T.IntegerType())]
-    return T.StructType(fields)
+    table = VersionedTable(spark, store_path)
+    buckets = table.buckets or buckets
+    _merge_batch(table, batch, "user_id", bucket("user_id", buckets), kpis.USER_METRICS_SPEC, batch_id, buckets)
 
 
 def read_user_store(spark: SparkSession, store_path: str, users: DataFrame) -> DataFrame:
     """The stored per-user table as user_metrics rows, labelled from ``users`` as it stands now."""
-    stored = spark.read.schema(_user_store_schema()).parquet(store_path)
-    return label(stored.select("user_id", *kpis.USER_METRICS_SPEC), users, "user_id", "user_id",
+    stored = VersionedTable(spark, store_path).read(_store_schema("user_id", kpis.USER_METRICS_SPEC))
+    return label(stored.select("user_id", *finals(kpis.USER_METRICS_SPEC)), users, "user_id", "user_id",
                  ["first_name", "last_name", "email", "is_active"], kpis.USER_METRICS_COLUMNS)

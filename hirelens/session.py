@@ -108,20 +108,3 @@ def configure_for_input(spark: SparkSession, paths: list[str]) -> dict[str, str]
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings
-
-
-def stored_bucket_count(spark: SparkSession, store_path: str, requested: int) -> int:
-    """The hash-bucket count of a bucketed store, fixed when the store is first written.
-
-    The count is kept in the store's hidden ``_layout`` folder (ignored by table readers). A store
-    written with one count must keep it, or a key's stored row would sit in another bucket than
-    its new rows; so an existing store's count wins over ``requested``.
-    """
-    layout = f"{store_path.rstrip('/')}/_layout"
-    try:
-        return int(spark.read.json(layout).first()["buckets"])
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-    spark.createDataFrame([(int(requested),)], "buckets int").write.mode("overwrite").json(layout)
-    return int(requested)

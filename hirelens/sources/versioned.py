@@ -1,0 +1,68 @@
+"""Partitioned tables that change batch by batch and survive a stop at any moment.
+
+A commit writes the changed partitions to a new folder, then appends one small file to the table's log
+that names the batch and the new place of each of these partitions. Readers follow the log, so they see
+a batch whole or not at all, and nothing stored is ever overwritten. One writer at a time. Partitions are
+days' months or hash buckets, few enough for their names to pass through the driver; folders of earlier
+versions stay until the owner of the storage clears them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG = "version long, batch_id string, buckets int, part string, folder string"
+
+
+class VersionedTable:
+    """The state of the table at ``path`` when the object was made; a table without commits is empty."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        try:
+            self.log = spark.read.schema(LOG).parquet(f"{self.path}/log")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            self.log = spark.createDataFrame([], LOG)
+        parts = (self.log.groupBy("part")
+                 .agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"),
+                      F.max("buckets").alias("buckets")).collect())
+        self.folders = {r.part: r.folder for r in parts}
+        self.version = max((r.version for r in parts), default=0)
+        self.buckets = max((r.buckets for r in parts if r.buckets is not None), default=None)
+
+    def has(self, batch_id: str) -> bool:
+        """Whether a batch of this id was committed."""
+        return not self.log.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def read(self, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions; no other partition's files are opened."""
+        folders = [f"{self.path}/{folder}" for part, folder in self.folders.items() if parts is None or part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def replace(self, rows: DataFrame, parts: list[str], batch_id: str | None = None, buckets: int | None = None) -> None:
+        """Make ``rows`` the whole content of ``parts``, which their column ``part`` names."""
+        if not parts:
+            return
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        self._record([(self.version + 1, batch_id, buckets, part, f"{folder}/part={part}") for part in parts])
+
+    def _record(self, entries: list[tuple]) -> None:
+        # A single file, which appears whole or not at all.
+        self.spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+
+def bucket(key: str, buckets: int):
+    """Name of the hash bucket that a key belongs to."""
+    return F.concat(F.lit("b"), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
+
+
+def parts_of(rows: DataFrame) -> list[str]:
+    return [r.part for r in rows.select("part").distinct().collect()]

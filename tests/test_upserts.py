@@ -1,10 +1,12 @@
 """Merging batches, one of them replayed, ends equal to a full rebuild."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelens.operators.prepare import prepare
 from hirelens.plans import kpis, upserts
 from hirelens.sources.tables import read_input
+from hirelens.sources.versioned import VersionedTable
 
 
 def rows(df):
@@ -60,5 +62,34 @@ def test_bucket_count_is_fixed_by_the_first_batch(spark, sf0001, scratch):
     upserts.apply_user_batch(spark, parts[0], "b0", store, buckets=4)
     upserts.apply_user_batch(spark, parts[1], "b1", store, buckets=16)  # asks for another layout
     upserts.apply_user_batch(spark, parts[2], "b2", store)
-    assert spark.read.parquet(store).select("user_bucket").distinct().count() <= 4
+    assert 0 < len(VersionedTable(spark, store).folders) <= 4
     assert rows(upserts.read_user_store(spark, store, users)) == rows(kpis.user_metrics(prepare(rentals), users))
+
+
+def test_a_stop_before_the_commit_leaves_the_store_as_it_was(spark, sf0001, scratch, monkeypatch):
+    rentals, parts = batches(spark, sf0001)
+    store = f"{scratch}/stopped"
+
+    def stop(self, entries):
+        raise KeyboardInterrupt
+
+    for i, part in enumerate(parts):
+        before = dict(VersionedTable(spark, store).folders)
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(VersionedTable, "_record", stop)
+            upserts.apply_daily_batch(spark, part, f"b{i}", store)
+        assert VersionedTable(spark, store).folders == before
+        upserts.apply_daily_batch(spark, part, f"b{i}", store)
+    assert rows(upserts.read_daily_store(spark, store)) == rows(kpis.daily_metrics(prepare(rentals)))
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_months(spark, sf0001, scratch):
+    rentals = read_input(spark, sf0001, "rental_transactions")
+    store = f"{scratch}/months"
+    upserts.apply_daily_batch(spark, rentals, "all", store)
+    before = VersionedTable(spark, store)
+    files = before.read(upserts._store_schema("rental_date", kpis.DAILY_METRICS_SPEC), ["2024-03"]).inputFiles()
+    assert len(files) == 1 and "part=2024-03" in files[0]
+    upserts.apply_daily_batch(spark, rentals.where("rental_start_time LIKE '2024-03-%'"), "march", store)
+    after = VersionedTable(spark, store).folders
+    assert {part for part in after if after[part] != before.folders[part]} <= {"2024-03", "none"}
