@@ -66,5 +66,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     The count reads the stored rows, so the side is computed once whichever way the join goes.
     """
     stored = checkpointed(df)
-    rows = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if rows <= max_rows else stored
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
