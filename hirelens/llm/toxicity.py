@@ -7,6 +7,7 @@ weights at exactly zero, so the trained model is a short list that every task ca
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -68,13 +69,15 @@ def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit(rows: list[np.ndarray], labels: list[int], training: Training = Training()) -> Model:
-    """FTRL-proximal over the feature lists, in the order given, as often as ``training`` says."""
-    texts = np.bincount(np.concatenate([*rows, np.empty(0, np.int64)]), minlength=1 << FEATURE_BITS)
+    """FTRL-proximal over the lists of distinct features, in the order given, as often as ``training`` says."""
+    texts = np.zeros(1 << FEATURE_BITS, np.int32)
+    for row in rows:
+        texts[row] += 1
     used = np.flatnonzero(texts >= training.least_texts)
-    place = np.full(1 << FEATURE_BITS, -1, np.int64)
+    place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[used] = np.arange(len(used))
     size = len(used) + 1
-    bias = np.array([size - 1])
+    bias = np.array([size - 1], np.int32)
     rows = [np.append(at[at >= 0], bias) for at in (place[row] for row in rows)]
     z, n = np.zeros(size), np.zeros(size)
 
@@ -102,11 +105,10 @@ def train(labelled: DataFrame, training: Training = Training()) -> Model:
     label only, the model has no features and its bias is what the labels say.
     """
     def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(label, np.frombuffer(x, "<u4").astype(np.int64)) for batch in batches
-                for label, x in zip(batch["toxic"].to_pylist(), batch["features"].to_pylist())]
+        rows = [row for batch in batches for row in zip(batch["toxic"].to_pylist(), batch["features"].to_pylist())]
         # A fixed order that doesn't depend on how the rows arrived.
-        rows.sort(key=lambda row: (int(mixed(row[1][:1].astype(np.uint64)).sum()), row[1].tobytes(), row[0]))
-        model = fit([x for _, x in rows], [label for label, _ in rows], training)
+        rows.sort(key=lambda row: (hashlib.blake2b(row[1], digest_size=8).digest(), row[0]))
+        model = fit([np.frombuffer(x, "<u4") for _, x in rows], [label for label, _ in rows], training)
         yield pa.RecordBatch.from_arrays([pa.array([model.bias]), pa.array([model.features.tolist()], pa.list_(pa.int64())),
                                           pa.array([model.weights.tolist()], pa.list_(pa.float64()))],
                                          ["bias", "features", "weights"])
