@@ -23,7 +23,7 @@ from .tables import read, stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 MARKS = frozenset(".,;:!?")
 LAST_LATIN = "\u024f"
 
