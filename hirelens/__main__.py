@@ -1,6 +1,8 @@
 """Command line: run the full KPI refresh, one job, or one named query.
 
     python -m hirelens workflow --inputs DIR --output DIR [--database NAME] [--format parquet|csv]
+    python -m hirelens job NAME --inputs DIR --output DIR [--format parquet|csv]
+    python -m hirelens answers --tables DIR [--database NAME]
     python -m hirelens query NAME --inputs DIR [--output DIR]
     python -m hirelens list
 
@@ -43,6 +45,14 @@ def main(argv: list[str] | None = None) -> int:
     wf.add_argument("--output", required=True)
     wf.add_argument("--database", default="rental_kpis")
     wf.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    job = sub.add_parser("job", help="run one KPI job and publish its tables below --output")
+    job.add_argument("name", choices=list(jobs.JOBS))
+    job.add_argument("--inputs", required=True)
+    job.add_argument("--output", required=True)
+    job.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    answers = sub.add_parser("answers", help="answer the top-k queries from published tables")
+    answers.add_argument("--tables", required=True)
+    answers.add_argument("--database", default="rental_kpis")
     q = sub.add_parser("query", help="run one named query")
     q.add_argument("name")
     q.add_argument("--inputs", required=True)
@@ -56,12 +66,18 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"hirelens-{args.command}").getOrCreate()
     pin_utc(spark)
+    if args.command == "answers":
+        jobs.published_answers(spark, args.tables, args.database).show(truncate=False)
+        return 0
     suffix = ".csv" if getattr(args, "format", "parquet") == "csv" else ".parquet"
     configure_for_input(spark, [f"{args.inputs.rstrip('/')}/{t}{suffix}" for t in INPUT_SCHEMAS])
     if args.command == "workflow":
         inputs = read_inputs(spark, args.inputs, fmt=args.format)
         jobs.kpi_workflow(spark, inputs, args.output, args.database).show(truncate=False)
         return 0
+    if args.command == "job":
+        jobs.run_job(spark, args.name, read_inputs(spark, args.inputs, fmt=args.format), args.output).show(truncate=False)
+        return 0
     fn = runnable_queries().get(args.name)
     if fn is None:
         parser.error(f"unknown query {args.name!r}; see 'list'")

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.measures import finals, merged, needed_partials, partials
@@ -102,6 +102,48 @@ def user_transaction_job(spark: SparkSession, rentals: DataFrame, users: DataFra
     return _stored_counts(spark, root, USER_TRANSACTION_TABLES)
 
 
+JOBS = {"vehicle_location_kpi_job": VEHICLE_LOCATION_TABLES, "user_transaction_kpi_job": USER_TRANSACTION_TABLES}
+
+
+def run_job(spark: SparkSession, job: str, inputs: dict[str, DataFrame], output_root: str) -> DataFrame:
+    """Run one of ``JOBS`` on its own. Below ``output_root`` only that job's tables are replaced."""
+    if job == "vehicle_location_kpi_job":
+        return vehicle_location_job(spark, inputs["rental_transactions"], inputs["vehicles"], inputs["locations"], output_root)
+    if job == "user_transaction_kpi_job":
+        return user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], output_root)
+    raise ValueError(f"unknown job {job!r}")
+
+
+def published_tables(spark: SparkSession, output_root: str) -> DataFrame:
+    """The eight tables stored below ``output_root``: their job, rows and summed total_revenue (NULL without one)."""
+    out = None
+    for job, names in JOBS.items():
+        for name in names:
+            table = read_table(spark, f"{output_root.rstrip('/')}/{name}")
+            revenue = F.sum("total_revenue") if "total_revenue" in table.columns else F.max(F.lit(None).cast("double"))
+            part = (table.agg(F.count(F.lit(1)).alias("row_count"), revenue.alias("total_revenue"))
+                    .select(F.lit(name).alias("table_name"), F.lit(job).alias("job"), "row_count", "total_revenue"))
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def published_answers(spark: SparkSession, output_root: str, database: str) -> DataFrame:
+    """The three top-k answers from the tables stored below ``output_root``, without the raw inputs.
+
+    The tables are registered in ``database`` first. Returns query_name, place (from 1), label and value.
+    """
+    register(spark, database, {n: f"{output_root.rstrip('/')}/{n}" for n in KPI_TABLES})
+    out = None
+    for query, (label, value) in serving.ANSWER_COLUMNS.items():
+        answer = serving.answer(spark, query, source=f"{database}.{serving.SERVING_QUERIES[query][1]}")
+        # At most ten rows.
+        place = F.row_number().over(Window.orderBy(F.col(value).desc_nulls_last(), F.col(label).asc_nulls_last()))
+        part = answer.select(F.lit(query).alias("query_name"), place.alias("place"), F.col(label).alias("label"),
+                             F.col(value).cast("double").alias("value"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 ANSWER_SCHEMAS = {
     "top_location": "location_name string, city string, state string, total_revenue double",
     "top_vehicle_type": "vehicle_type string, total_rentals long",

@@ -43,6 +43,13 @@ SERVING_QUERIES = {
     "top_customers": (TOP_CUSTOMERS_SQL, "user_metrics", 10),
 }
 
+# What each answer names, and what it ranks by.
+ANSWER_COLUMNS = {
+    "top_location": ("location_name", "total_revenue"),
+    "top_vehicle_type": ("vehicle_type", "total_rentals"),
+    "top_customers": ("user_id", "total_revenue"),
+}
+
 
 def answer(spark: SparkSession, query: str, source: str | None = None, k: int | None = None) -> DataFrame:
     """Run one serving query against ``source`` (a table or view name; defaults to its KPI table)."""

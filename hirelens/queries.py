@@ -362,3 +362,19 @@ def rentals_day_range(spark: SparkSession, data_dir: str, first_day: str = "2024
     layouts.write_rentals_by_day(prepared, path)
     schema = layouts.prepared_view(prepared).schema
     return layouts.read_rentals_by_day(spark, path, schema, first_day, last_day)
+
+
+def kpi_job_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each KPI job on its own into one folder, the first of them twice; what is then stored there."""
+    root, inputs = fresh_work_dir(spark, "kpi-folder"), read_inputs(spark, data_dir)
+    for job in [*jobs.JOBS, next(iter(jobs.JOBS))]:
+        jobs.run_job(spark, job, inputs, root)
+    return jobs.published_tables(spark, root)
+
+
+def published_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the KPI tables, then answer the three top-k queries from the published folder alone."""
+    root, inputs = fresh_work_dir(spark, "kpi-published"), read_inputs(spark, data_dir)
+    for job in jobs.JOBS:
+        jobs.run_job(spark, job, inputs, root)
+    return jobs.published_answers(spark, root, f"published_kpis_{uuid.uuid4().hex[:10]}")

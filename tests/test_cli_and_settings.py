@@ -38,3 +38,18 @@ def test_cli_workflow_on_csv_exports(spark, sf0001, scratch, capsys):
     direct = queries.daily_metrics(spark, sf0001)
     key = lambda r: (r.rental_date is None, r.rental_date or "")
     assert [r[:3] for r in sorted(stored.collect(), key=key)] == [r[:3] for r in sorted(direct.collect(), key=key)]
+
+
+def test_jobs_publish_to_a_folder_that_answers_queries(spark, sf0001, scratch, capsys):
+    from hirelens import queries
+    from hirelens.plans import jobs
+    for name in jobs.JOBS:
+        assert main(["job", name, "--inputs", sf0001, "--output", f"{scratch}/kpis"]) == 0
+    stored = {r.table_name: r for r in jobs.published_tables(spark, f"{scratch}/kpis").collect()}
+    assert set(stored) == set(jobs.KPI_TABLES)
+    assert stored["top_users"].row_count == stored["user_metrics"].row_count > 0
+    assert main(["answers", "--tables", f"{scratch}/kpis", "--database", "cli_answers"]) == 0
+    assert "top_customers" in capsys.readouterr().out
+    answers = jobs.published_answers(spark, f"{scratch}/kpis", "cli_answers").where("query_name = 'top_customers'")
+    assert ([(r.place, r.label, r.value) for r in answers.orderBy("place").collect()]
+            == [(i + 1, r.user_id, r.total_revenue) for i, r in enumerate(queries.top_customers(spark, sf0001).collect())])
