@@ -36,8 +36,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each component of near-duplicates."""
-    return without(docs, near_dedup.near_copies(docs).where("NOT kept"))
+    """One document of each component of near-duplicates, which share at least 80 % of their runs of words."""
+    return without(docs, near_dedup.near_copies(docs, 80).where("NOT kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,10 @@ from .tables import read, stored
 from .words import chunks, mixed, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-# Links need 100 * intersection >= PERCENT * union.
+# Links need 100 * intersection >= PERCENT * union, unless the caller asks for another percentage.
 PERCENT = 85
-# At the wanted similarity a pair shares a band of 7 registers with probability 0.33, and none of 24 with
-# less than 0.0001.
-BAND, BANDS = 7, 24
+# Registers of a band, and the probability with which a pair of just the wanted similarity may share no band.
+BAND, MISSED = 7, 1e-4
 BASE, RATE, TOP = 1.02, 20.0, 4095
 # Shingles of one block of a cluster (8 bytes each).
 BLOCK_SHINGLES = 2_000_000
@@ -37,22 +38,39 @@ BLOCK_SHINGLES = 2_000_000
 CERTAIN = 12.0
 
 _rng = np.random.default_rng(85)
-_FACTORS = _rng.integers(1, 2**62, BAND * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_KEYS = _rng.integers(1, 2**62, BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """The SetSketch of a set. That of a union is the larger register of each."""
-    least = np.full(len(_FACTORS), ~np.uint64(0))
+def _larger(part: np.ndarray) -> np.ndarray:
+    """Probability that a register is larger in one set, which has ``part`` of the union to itself beyond the other's."""
+    return -np.log1p(-np.clip(part, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
+
+
+@lru_cache
+def bands_for(percent: int) -> int:
+    """How many bands find pairs of this similarity but for a share of ``MISSED``: 24 at 85 %, 39 at 80 %."""
+    equal = 1 - 2 * _larger((1 - percent / 100) / 2)
+    return math.ceil(math.log(MISSED) / math.log1p(-min(equal**BAND, 1 - MISSED)))
+
+
+@lru_cache
+def _factors(count: int) -> np.ndarray:
+    return np.random.default_rng(86).integers(1, 2**62, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def registers(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The SetSketch of a set, long enough to find pairs of this similarity. That of a union is the larger register of each."""
+    factors = _factors(BAND * bands_for(percent))
+    least = np.full(len(factors), ~np.uint64(0))
     for lo in range(0, len(shingles), 4096):
-        np.minimum(least, (_FACTORS[:, None] * shingles[None, lo:lo + 4096]).min(axis=1), out=least)
+        np.minimum(least, (factors[:, None] * shingles[None, lo:lo + 4096]).min(axis=1), out=least)
     exponential = -np.log1p(-np.minimum((least.astype(float) + 0.5) / 2.0**64, 1 - 1e-16)) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
-    bands = (sketch.reshape(BANDS, BAND).astype(np.uint64) * _BAND_KEYS).sum(axis=1)
-    return mixed(bands * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    bands = (sketch.reshape(-1, BAND).astype(np.uint64) * _BAND_KEYS).sum(axis=1)
+    return mixed(bands * np.uint64(len(bands)) + np.arange(len(bands), dtype=np.uint64)).view(np.int64)
 
 
 def may_link(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -64,8 +82,7 @@ def may_link(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray,
     larger, smaller = (others < one).sum(axis=1), (others > one).sum(axis=1)
     similarity = np.concatenate([np.arange(0, percent, 5), np.linspace(percent, 100, 6)]) / 100
     share = (size / (size + sizes))[:, None]
-    chance = lambda part: -np.log1p(-np.clip(part, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
-    p, q = chance(share - (1 - share) * similarity), chance((1 - share) - share * similarity)
+    p, q = _larger(share - (1 - share) * similarity), _larger((1 - share) - share * similarity)
     likelihood = (larger[:, None] * np.log(p) + smaller[:, None] * np.log(q)
                   + (len(one) - larger - smaller)[:, None] * np.log(np.maximum(1 - p - q, 1e-9)))
     wanted = similarity >= percent / 100
@@ -107,16 +124,19 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(runs[a:b])
 
 
-def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lo in range(0, len(batch), 1000):
-            rows = batch.slice(lo, 1000)
-            sets = list(_sets(rows["text"]))
-            yield pa.RecordBatch.from_arrays([
-                rows["doc_id"], pa.array([len(x) for x in sets], pa.int64()),
-                pa.array([hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
-                pa.array([band_keys(registers(x)) if len(x) else [] for x in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "bands"])
+def _sketched(percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, len(batch), 1000):
+                rows = batch.slice(lo, 1000)
+                sets = list(_sets(rows["text"]))
+                yield pa.RecordBatch.from_arrays([
+                    rows["doc_id"], pa.array([len(x) for x in sets], pa.int64()),
+                    pa.array([hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
+                    pa.array([band_keys(registers(x, percent)) if len(x) else [] for x in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "bands"])
+
+    return run
 
 
 def _with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +148,17 @@ def _with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["node", "root", "shingles"])
 
 
-def _links(table: pa.Table) -> pa.Table:
-    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-    links = linked(table["node"].to_pylist(), sets, np.array([registers(x) for x in sets]))
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+def _links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        links = linked(table["node"].to_pylist(), sets, np.array([registers(x, percent) for x in sets]), percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` (doc_id long, text) with its component of near-duplicates.
+def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Each row of ``docs`` (doc_id long, text) with its component of near-duplicates, linked from this similarity on.
 
     Texts are compared by their distinct runs of five words; a shorter text is one run, and one without
     words (or null) is linked with nothing. ``component_id`` is the smallest doc_id that links lead to,
@@ -143,7 +166,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     stays only where no row of an equal set has one. Further columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = stored(docs.mapInArrow(_sketched, "doc_id long, n_shingles long, digest binary, bands array<bigint>"), "sketches")
+    rows = stored(docs.mapInArrow(_sketched(percent), "doc_id long, n_shingles long, digest binary, bands array<bigint>"), "sketches")
     classes = rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     bands = (rows.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
              .select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")))
@@ -161,7 +184,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = (sets.join(blocks, "root")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("block", block)
              .select("node", "shingles", "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .groupBy("root", "low", "high").applyInArrow(_links, "a long, b long"))
+             .groupBy("root", "low", "high").applyInArrow(_links(percent), "a long, b long"))
     components = connected_components(links)
 
     return (rows.drop("bands").join(classes, "digest", "left").join(components, "node", "left")

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from hirelens.llm import near_dedup
 from hirelens.llm.components import connected_components
 
@@ -60,6 +61,19 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_the_corpus_keeps_no_pair_of_four_fifths_similarity(spark):
+    rng = random.Random(4)
+    texts, pairs = [], 150
+    for _ in range(pairs):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(204)]
+        # 200 runs each; 4 changed words, 5 runs each, leave 180 of 220 in common: 0.818.
+        texts += [" ".join(words), " ".join("new" if i in (20, 60, 100, 140) else word for i, word in enumerate(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 2 * pairs, 2))
+    assert near_dedup.near_copies(docs).where("kept").count() == 2 * pairs
+
+
 def test_sketches_merge_and_tell_similarity(spark):
     rng = np.random.default_rng(5)
     pool = rng.integers(1, 2**63, 4000, dtype=np.uint64)
