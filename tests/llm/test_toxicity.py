@@ -16,6 +16,7 @@ def test_held_out_documents_are_told_apart(spark, sf001):
     bad, good = rows.score[rows.toxic == 1].to_numpy(), rows.score[rows.toxic == 0].to_numpy()
     assert (bad[:, None] > good).mean() > 0.95
     assert rows.toxic[rows.predicted == 1].mean() > 0.9
+    assert rows.predicted[rows.toxic == 1].mean() > 0.7
 
 
 def test_weights_are_few_and_fall_on_the_telling_word():
