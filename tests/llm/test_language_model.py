@@ -33,12 +33,18 @@ def test_classes_and_their_words_add_up_to_one(spark):
     docs = odd_rows.documents(spark)
     counts, vocabulary = lm.count_words(docs)
     weights = lm.train(docs, vocabulary)
-    features = np.random.default_rng(1).integers(1, 1 << lm.FEATURE_BITS, (3, 50))
+    features = np.random.default_rng(1).integers(1, 1 << lm.FEATURE_BITS, (4, 50))
     assert np.allclose(np.exp(lm.log_classes(weights, features)).sum(axis=1), 1, atol=1e-4)
     own = np.bincount(vocabulary.classes, vocabulary.counts + 0.5, lm.CLASSES)
     assert np.allclose(own[vocabulary.classes], vocabulary.sizes[vocabulary.classes])
 
 
+def test_the_word_three_back_is_a_feature():
+    words = np.array([[5, 1, 2, 3], [6, 1, 2, 3]], np.uint64)
+    one, other = (lm.history_features(x, np.array([0, 4]))[:, 3] for x in words)
+    assert (one != other).sum() == 1
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, sf001):
     rows = lm.document_scores(spark, sf001).where("held_out").toPandas()
     assert rows.score.sum() > 0.97 * rows.base_score.sum() and (rows.score <= 0).all()
