@@ -67,3 +67,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     stored = checkpointed(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+# A key is heavy when it holds more than one part in this many of all rows, so there are fewer heavy keys than this.
+HEAVY_PARTS = 1000
+
+
+def lookup_spread(left: DataFrame, right: DataFrame, key: str, parts: int = HEAVY_PARTS) -> DataFrame:
+    """``left`` with the columns of its ``right`` row, where one key may hold any share of ``left``.
+
+    ``right`` has at most one row per ``key``; rows without a match, or with a NULL key, keep NULLs. Rows of
+    heavy keys stay where they are and meet a broadcast of those keys' rows of ``right``, which are fewer
+    than ``parts``; all others are shuffled. ``left`` is read three times, so it should be a stored table.
+    """
+    total = left.count()
+    heavy = [r[0] for r in left.where(F.col(key).isNotNull()).groupBy(key).count()
+             .where(F.col("count") * parts > total).collect()]
+    heavy = [bytes(value) if isinstance(value, bytearray) else value for value in heavy]
+    stays = F.col(key).isNull() | F.col(key).isin(heavy)
+    return (left.where(stays).join(F.broadcast(right.where(F.col(key).isin(heavy))), key, "left")
+            .unionByName(left.where(~stays).join(right, key, "left")))
