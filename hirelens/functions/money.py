@@ -5,7 +5,11 @@ on how the data happens to be partitioned. Every money sum here goes through a d
 fractional digits: the cast takes the double's shortest decimal text (``95.07`` stays ``95.07``),
 the sum is exact, and one final cast returns the correctly rounded double. Means are that exact sum
 over the count of amounts. Amounts outside the decimal are summed as doubles beside it, so that none is
-left out: a group with a NaN or an infinite amount has that as its sum.
+left out: a group with a NaN or an infinite amount has that as its sum. So are amounts of ``LARGEST`` or more,
+which leaves the decimal room for a trillion of the others.
+
+Reports in cents need every digit, so they sum with eighteen fractional digits and round once. A group with an
+amount that doesn't fit (NaN, infinite, or of 1e20 or more) has NULL there, as has a result beyond its column.
 """
 
 from __future__ import annotations
@@ -14,11 +18,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_MONEY = "decimal(38,6)"
+LARGEST = 1e20
+FINE_MONEY = "decimal(38,18)"
 
 
 def exact_money(amount: Column) -> Column:
     """An amount as an exact decimal; NULL (or NaN, or out of range) gives NULL."""
-    return amount.try_cast(EXACT_MONEY)
+    return F.when(F.abs(amount) < LARGEST, amount.try_cast(EXACT_MONEY))
 
 
 def inexact_money(amount: Column) -> Column:
@@ -26,10 +32,22 @@ def inexact_money(amount: Column) -> Column:
     return F.when(~F.coalesce(exact_money(amount).cast("double") == amount, F.lit(False)), amount)
 
 
-def money_to_double(total: Column) -> Column:
-    return total.cast("double")
+def fine_sum(amount: Column) -> Column:
+    """Aggregate: the sum of all amounts with every digit, or NULL if one of them or the sum doesn't fit."""
+    fine = amount.try_cast(FINE_MONEY)
+    return F.when(F.count(fine) == F.count(amount), F.try_sum(fine))
 
 
 def round_money(total: Column, precision: int = 18) -> Column:
-    """Round an exact amount half up to cents, as ``decimal(precision, 2)``."""
-    return F.round(total, 2).cast(f"decimal({precision},2)")
+    """Round an exact amount half up to cents, as ``decimal(precision, 2)``; NULL if it doesn't fit."""
+    return F.round(total, 2).try_cast(f"decimal({precision},2)")
+
+
+def round_mean(total: Column, count: Column, precision: int = 10) -> Column:
+    """``total`` over ``count`` rounded half up to cents, once: from whole quotients and remainders, since a
+    decimal quotient is itself rounded. NULL for a count of 0."""
+    n = F.when(count > 0, count.cast("decimal(12,0)"))
+    whole = lambda a, b: (a - a % b) / b
+    rest = F.abs(total) % n
+    cents = whole(rest * 200 + n, n * 2)
+    return (F.signum(total).cast("int") * (whole(F.abs(total), n) + cents / 100)).try_cast(f"decimal({precision},2)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,12 +32,13 @@ def _as_time(df: DataFrame, name: str):
     return parse_rental_time(F.col(name).cast("string"))
 
 
-def prepare(rentals: DataFrame, keep_seconds: bool = True) -> DataFrame:
+def prepare(rentals: DataFrame, keep_seconds: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Typed rental rows: parsed times, duration in hours, start day and text location keys.
 
     One output row per input row; nothing is filtered or de-duplicated. Times that are not exactly
     ``yyyy-MM-dd HH:mm:ss`` become NULL, and so do the duration and day derived from them. Counter
-    numbers become decimal text so they join the text location keys.
+    numbers become decimal text so they join the text location keys. Columns named in ``also`` are kept as
+    they are, behind the others.
     """
     start = _as_time(rentals, "rental_start_time")
     end = _as_time(rentals, "rental_end_time")
@@ -45,7 +48,7 @@ def prepare(rentals: DataFrame, keep_seconds: bool = True) -> DataFrame:
         location_key(F.col("pickup_location")).alias("pickup_location"),
         location_key(F.col("dropoff_location")).alias("dropoff_location"),
         F.col("total_amount").cast("double").alias("total_amount"),
-        F.col("rental_start_time").alias("__start_text"),
+        F.col("rental_start_time").alias("__start_text"), *also,
     )
     if _is_time(rentals, "rental_start_time"):
         day = day_key(F.col("rental_start_time"))
@@ -56,7 +59,7 @@ def prepare(rentals: DataFrame, keep_seconds: bool = True) -> DataFrame:
         *[F.col(c) for c in PREPARED_COLUMNS[:8]],
         seconds_to_hours(secs).alias("rental_duration_hours"),
         day.alias("rental_date"),
-        *([secs.alias(DURATION_SECONDS)] if keep_seconds else []),
+        *([secs.alias(DURATION_SECONDS)] if keep_seconds else []), *also,
     )
     return out
 

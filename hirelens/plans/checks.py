@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.measures import finals, needed_partials, partials
 from .kpis import AVG_TRANSACTION_VALUE_SQL, KPI_TABLE_SQL
 
 RELATIVE_TOLERANCE = 1e-9
 
 
 def table_totals(df: DataFrame, table_name: str, count_column: str) -> DataFrame:
-    """Sum of a KPI table's revenue (exactly, through decimals) and of its transaction counts."""
-    return df.agg(
-        F.sum(F.col("total_revenue").try_cast("decimal(38,6)")).cast("double").alias("total_revenue"),
-        F.sum(count_column).cast("long").alias("total_transactions"),
-    ).select(F.lit(table_name).alias("table_name"), "total_revenue", "total_transactions")
+    """Sum of a KPI table's revenue, as the tables themselves sum amounts, and of its transaction counts."""
+    revenue = {"total_revenue": "revenue"}
+    return (df.withColumn("total_amount", F.col("total_revenue"))
+            .agg(*partials(*needed_partials(revenue)), F.sum(count_column).cast("long").alias("total_transactions"))
+            .select(F.lit(table_name).alias("table_name"), *finals(revenue), "total_transactions"))
 
 
 def kpi_consistency(grouped: dict[str, tuple[DataFrame, str]], overall: DataFrame) -> DataFrame:
@@ -29,10 +32,11 @@ def kpi_consistency(grouped: dict[str, tuple[DataFrame, str]], overall: DataFram
         parts = part if parts is None else parts.unionByName(part)
     want_revenue = overall.select(F.first("total_revenue")).scalar()
     want_count = overall.select(F.first("total_transactions")).scalar()
-    revenue_ok = F.when(F.col("total_revenue").isNull() & want_revenue.isNull(), True).otherwise(
-        F.coalesce(F.abs(F.col("total_revenue") - want_revenue)
-                   <= F.lit(RELATIVE_TOLERANCE) * F.greatest(F.abs(F.col("total_revenue")), F.abs(want_revenue)),
-                   F.lit(False)))
+    # Equal values include NULLs, NaNs and infinities, which have no difference to measure.
+    difference = F.abs(F.col("total_revenue") - want_revenue)
+    allowed = F.lit(RELATIVE_TOLERANCE) * F.greatest(F.abs(F.col("total_revenue")), F.abs(want_revenue))
+    revenue_ok = F.when(F.col("total_revenue").eqNullSafe(want_revenue), True).otherwise(
+        F.coalesce((difference < math.inf) & (difference <= allowed), F.lit(False)))
     count_ok = F.coalesce(F.col("total_transactions"), F.lit(0)) == F.coalesce(want_count, F.lit(0))
     return parts.select("table_name", "total_revenue", "total_transactions", (revenue_ok & count_ok).alias("matches"))
 

@@ -6,10 +6,9 @@ every time, and versions updated at the same time are ranked by their column val
 repeatable. Picking is a ``max_by`` aggregate, which merges partial results and never gathers a
 vehicle's versions in one place.
 
-The stored table is upserted batch by batch: a batch is merged with the stored rows of the same
-hash buckets of ``vehicle_id`` and only those buckets get a new version. Ranking again over stored and
-new rows means an older version can never replace a newer one, and replaying a batch changes
-nothing.
+The stored table keeps the latest versions of each batch in a folder of its own and picks again on
+reading, so an older version never replaces a newer one, whatever order batches come in, and replaying a
+batch changes nothing.
 """
 
 from __future__ import annotations
@@ -18,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import epoch_seconds, parse_rental_time
-from ..session import checkpointed, pin_utc
+from ..session import pin_utc
 from ..sources.schemas import VEHICLES
-from ..sources.versioned import VersionedTable, bucket, parts_of
+from ..sources.batches import merge_batches, read_batches, write_batch
 
-REGISTRY_BUCKETS = 64
 _OLDEST = -(2 ** 62)
 
 
 def current_versions(vehicles: DataFrame) -> DataFrame:
     """One row per non-NULL vehicle_id: the latest version, all registry columns as given."""
+    pin_utc(vehicles.sparkSession)
     cols = [f.name for f in VEHICLES.fields]
     row = F.struct(*[F.col(c) for c in cols])
     rank = F.struct(F.coalesce(epoch_seconds(parse_rental_time(F.col("last_update_timestamp"))),
@@ -39,18 +38,14 @@ def current_versions(vehicles: DataFrame) -> DataFrame:
 
 def read_registry(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored current registry, in registry column order."""
-    return VersionedTable(spark, store_path).read(VEHICLES)
-
-
-def upsert_vehicles(spark: SparkSession, batch: DataFrame, store_path: str,
-                    buckets: int = REGISTRY_BUCKETS) -> None:
-    """Merge a batch of registry rows into the stored current table by vehicle_id. The bucket count
-    is fixed by the first batch written to the store."""
-    pin_utc(spark)
-    table = VersionedTable(spark, store_path)
-    buckets = table.buckets or buckets
-    part = bucket("vehicle_id", buckets)
-    fresh = checkpointed(current_versions(batch))
-    touched = parts_of(fresh.select(part.alias("part")))
-    rows = current_versions(table.read(VEHICLES, touched).unionByName(fresh)) if table.folders else fresh
-    table.replace(rows.withColumn("part", part), touched, buckets=buckets)
+    return current_versions(read_batches(spark, store_path, VEHICLES))
+
+
+def upsert_vehicles(spark: SparkSession, batch: DataFrame, batch_id: str, store_path: str) -> None:
+    """Merge a batch of registry rows into the stored current table by vehicle_id."""
+    write_batch(current_versions(batch), store_path, batch_id)
+
+
+def compact_registry(spark: SparkSession, store_path: str, target: str) -> None:
+    """Write the stored registry with all batches merged to the new folder ``target``, which takes its place."""
+    merge_batches(spark, store_path, VEHICLES, current_versions, target)

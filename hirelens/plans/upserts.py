@@ -1,28 +1,25 @@
 """Incremental KPI tables: merge batches of new rentals into stored per-day and per-user tables.
 
-The stores keep mergeable partial aggregates (sums, counts, maxima, minima), from which the final
-measures are computed on reading. Applying a batch aggregates it to partials per key, reads only the
-stored partitions it touches, merges the two and commits new versions of these partitions together with
-the batch's id. A batch that was committed before is skipped; one that stopped before its commit has left
-no trace in the table. After any sequence of batches, each row equals a one-pass aggregate over all rows
-merged into it.
+The stores keep mergeable partial aggregates (sums, counts, maxima, minima), a folder per batch. Applying a
+batch reduces it to partials of the days or users it holds and writes nothing else, so its cost doesn't grow
+with the store. Readers merge the partials by key and compute the final measures: each row equals a one-pass
+aggregate over all rows of all batches. A batch applied again replaces itself. ``compact_daily_store`` and
+``compact_user_store`` keep the number of batches small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.joins import label
 from ..operators.measures import finals, merged, needed_partials, partial_name, partials
 from ..operators.prepare import prepare
-from ..session import checkpointed, pin_utc
-from ..sources.versioned import VersionedTable, bucket, parts_of
+from ..session import pin_utc
+from ..sources.batches import merge_batches, read_batches, write_batch
 from . import kpis
 
-USER_BUCKETS = 64
-
 _PARTIAL_TYPES = {
     "rows": T.LongType(), "ids": T.LongType(), "money": T.DecimalType(38, 6), "money_other": T.DoubleType(), "amounts": T.LongType(),
     "amount_max": T.DoubleType(), "amount_min": T.DoubleType(), "seconds": T.LongType(),
@@ -35,44 +32,49 @@ def _store_schema(key: str, spec: dict[str, str]) -> T.StructType:
                          *[T.StructField(partial_name(n), _PARTIAL_TYPES[n]) for n in needed_partials(spec)]])
 
 
-def _merge_batch(table: VersionedTable, batch: DataFrame, key: str, part: Column, spec: dict[str, str],
-                 batch_id: str, buckets: int | None = None) -> None:
-    if table.has(batch_id):
-        return
-    names = needed_partials(spec)
-    fresh = checkpointed(prepare(batch).groupBy(key).agg(*partials(*names)))
-    touched = parts_of(fresh.select(part.alias("part")))
-    rows = table.read(_store_schema(key, spec), touched).unionByName(fresh).groupBy(key).agg(*merged(*names))
-    table.replace(rows.withColumn("part", part), touched, batch_id, buckets)
+def _apply(batch: DataFrame, key: str, spec: dict[str, str], batch_id: str, store_path: str) -> None:
+    pin_utc(batch.sparkSession)
+    write_batch(prepare(batch).groupBy(key).agg(*partials(*needed_partials(spec))), store_path, batch_id)
+
+
+def _merged(rows: DataFrame, key: str, spec: dict[str, str]) -> DataFrame:
+    return rows.groupBy(key).agg(*merged(*needed_partials(spec)))
+
+
+def _read(spark: SparkSession, key: str, spec: dict[str, str], store_path: str) -> DataFrame:
+    return _merged(read_batches(spark, store_path, _store_schema(key, spec)), key, spec).select(key, *finals(spec))
+
+
+def _compact(spark: SparkSession, key: str, spec: dict[str, str], store_path: str, target: str) -> None:
+    merge_batches(spark, store_path, _store_schema(key, spec), lambda rows: _merged(rows, key, spec), target)
 
 
 def apply_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store_path: str) -> None:
-    """Merge one batch of raw rental rows into the stored daily table, which has a partition per month."""
-    pin_utc(spark)
-    month = F.coalesce(F.substring("rental_date", 1, 7), F.lit("none"))
-    _merge_batch(VersionedTable(spark, store_path), batch, "rental_date", month, kpis.DAILY_METRICS_SPEC, batch_id)
+    """Merge one batch of raw rental rows into the stored daily table."""
+    _apply(batch, "rental_date", kpis.DAILY_METRICS_SPEC, batch_id, store_path)
 
 
 def read_daily_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored daily table as daily_metrics rows, NULL day first."""
-    stored = VersionedTable(spark, store_path).read(_store_schema("rental_date", kpis.DAILY_METRICS_SPEC))
-    return (stored.select("rental_date", *finals(kpis.DAILY_METRICS_SPEC))
-            .orderBy(F.col("rental_date").asc_nulls_first()))
+    return _read(spark, "rental_date", kpis.DAILY_METRICS_SPEC, store_path).orderBy(F.col("rental_date").asc_nulls_first())
+
+
+def compact_daily_store(spark: SparkSession, store_path: str, target: str) -> None:
+    """Write the daily store with all batches merged to the new folder ``target``, which takes its place."""
+    _compact(spark, "rental_date", kpis.DAILY_METRICS_SPEC, store_path, target)
 
 
-def apply_user_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store_path: str,
-                     buckets: int = USER_BUCKETS) -> None:
-    """Merge one batch of raw rental rows into the stored per-user table, partitioned by a hash
-    bucket of user_id so a batch rewrites only the buckets of the users it holds. The bucket count
-    is fixed by the first batch written to the store."""
-    pin_utc(spark)
-    table = VersionedTable(spark, store_path)
-    buckets = table.buckets or buckets
-    _merge_batch(table, batch, "user_id", bucket("user_id", buckets), kpis.USER_METRICS_SPEC, batch_id, buckets)
+def apply_user_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store_path: str) -> None:
+    """Merge one batch of raw rental rows into the stored per-user table."""
+    _apply(batch, "user_id", kpis.USER_METRICS_SPEC, batch_id, store_path)
 
 
 def read_user_store(spark: SparkSession, store_path: str, users: DataFrame) -> DataFrame:
     """The stored per-user table as user_metrics rows, labelled from ``users`` as it stands now."""
-    stored = VersionedTable(spark, store_path).read(_store_schema("user_id", kpis.USER_METRICS_SPEC))
-    return label(stored.select("user_id", *finals(kpis.USER_METRICS_SPEC)), users, "user_id", "user_id",
+    return label(_read(spark, "user_id", kpis.USER_METRICS_SPEC, store_path), users, "user_id", "user_id",
                  ["first_name", "last_name", "email", "is_active"], kpis.USER_METRICS_COLUMNS)
+
+
+def compact_user_store(spark: SparkSession, store_path: str, target: str) -> None:
+    """Write the per-user store with all batches merged to the new folder ``target``, which takes its place."""
+    _compact(spark, "user_id", kpis.USER_METRICS_SPEC, store_path, target)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import exact_money, round_money
+from ..functions import fine_sum, round_mean, round_money
 from ..functions.timefmt import epoch_seconds
 from ..operators.intervals import WEEK_SECONDS, clip_bounds, union_seconds
 from .kpis import PREPARED_SQL
@@ -103,27 +103,25 @@ def location_report(prepared: DataFrame, window: tuple[str, str] = DEFAULT_WINDO
     """Typed per-location report: exact money in cents, row counts and utilization.
 
     Money is summed exactly and rounded half up to cents; the mean is that exact sum over the
-    count of amounts, rounded once.
+    count of amounts, rounded once. Both are NULL where an amount isn't a number or doesn't fit.
     """
-    money = exact_money(F.col("total_amount"))
     base = prepared.groupBy("pickup_location").agg(
-        F.sum(money).alias("money"), F.count(money).alias("amounts"), F.count(F.lit(1)).alias("rows"))
+        fine_sum(F.col("total_amount")).alias("money"), F.count("total_amount").alias("amounts"), F.count(F.lit(1)).alias("rows"))
     util = location_utilization(prepared, window, bucket_seconds).select(
         F.col("pickup_location").alias("__loc"), "utilization_rate")
-    mean = F.try_divide(F.col("money").cast("decimal(28,6)"), F.col("amounts"))
     return (base.join(util, base["pickup_location"] == util["__loc"], "left")
             .select(F.col("pickup_location").alias("location_id"),
                     round_money(F.col("money"), 18).alias("total_revenue"),
                     F.col("rows").cast("int").alias("transaction_count"),
-                    round_money(mean, 10).alias("avg_transaction_amount"),
+                    round_mean(F.col("money"), F.col("amounts"), 10).alias("avg_transaction_amount"),
                     F.col("utilization_rate").cast("float").alias("utilization_rate")))
 
 
 def user_report(prepared: DataFrame) -> DataFrame:
-    """Typed per-customer report: exact spend in cents, row count and mean rental hours."""
-    money = exact_money(F.col("total_amount"))
+    """Typed per-customer report: exact spend in cents (NULL where an amount isn't a number or doesn't fit),
+    row count and mean rental hours."""
     return prepared.groupBy("user_id").agg(
-        round_money(F.sum(money), 18).alias("total_spent"),
+        round_money(fine_sum(F.col("total_amount")), 18).alias("total_spent"),
         F.count(F.lit(1)).cast("int").alias("rental_count"),
         (F.avg("duration_seconds") / F.lit(3600.0)).cast("float").alias("avg_rental_duration"),
     )

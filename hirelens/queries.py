@@ -225,7 +225,7 @@ overlapping_rentals = _fact_only(quality.overlapping_rentals)
 def vehicles_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the registry export into a fresh current-registry table and read it back."""
     store = fresh_work_dir(spark, "vehicle-registry")
-    registry.upsert_vehicles(spark, _dim(spark, data_dir, "vehicles"), store)
+    registry.upsert_vehicles(spark, _dim(spark, data_dir, "vehicles"), "export", store)
     return registry.read_registry(spark, store)
 
 

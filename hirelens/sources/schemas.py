@@ -20,6 +20,13 @@ RENTAL_TRANSACTIONS = T.StructType([
     T.StructField("total_amount", T.DoubleType()),
 ])
 
+# Rentals as the booking system delivers them, again after every correction, with the time of receipt.
+RENTAL_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    *RENTAL_TRANSACTIONS.fields,
+])
+
 # Fleet registry export; several rows may share a vehicle_id (older versions, repeats).
 VEHICLES = T.StructType([
     T.StructField("active", T.IntegerType()),

@@ -30,7 +30,8 @@ def rental_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return reader.format(fmt).load(source_dir)
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def triggered(writer, available_now: bool, interval: str | None):
+    """``writer`` set to take what has arrived and stop, or to run at an interval."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -48,7 +49,7 @@ def start_rentals_ingest(spark: SparkSession, source_dir: str, table_dir: str, c
     rows = prepared_view(prepare(rental_stream(spark, source_dir, max_files_per_trigger, fmt)))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, available_now, interval).start(table_dir)
+    return triggered(writer, available_now, interval).start(table_dir)
 
 
 def _overwrite_each_batch(path: str):
@@ -64,7 +65,7 @@ def _start_aggregate(rows: DataFrame, output_dir: str, checkpoint_dir: str, avai
     writer = (rows.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_overwrite_each_batch(output_dir)))
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def start_daily_metrics(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.operators.measures import finals, needed_partials, partials
-from hirelens.plans import registry
+from hirelens.operators.prepare import prepare
+from hirelens.plans import checks, registry, utilization
 from hirelens.sources.schemas import INPUT_SCHEMAS
 
 SPEC = {"revenue": "revenue", "mean": "mean_amount"}
@@ -18,6 +19,8 @@ SPEC = {"revenue": "revenue", "mean": "mean_amount"}
     ([float("inf"), 5.0], math.inf, math.inf),
     ([1e33, 5.0], 1e33, 5e32),
     ([0.1234567, 1.0], 1.1234567, 0.56172835),
+    ([6e31, 6e31], 1.2e32, 6e31),
+    ([9.9e19] * 3 + [0.01], 2.97e20, 7.425e19),
     ([None, None], None, None),
 ])
 def test_no_amount_is_left_out(spark, amounts, revenue, mean):
@@ -27,6 +30,45 @@ def test_no_amount_is_left_out(spark, amounts, revenue, mean):
         assert found == expected if expected is None else found == pytest.approx(expected, rel=1e-15, nan_ok=True)
 
 
+CENTS = [
+    ([0.0049996], "0.00", "0.00"),
+    ([0.005, None], "0.01", "0.01"),
+    ([0.0025, 0.0025], "0.01", "0.00"),
+    ([-0.005], "-0.01", "-0.01"),
+    ([0.01, 0.01, 0.03, 0.02], "0.07", "0.02"),
+    ([10.0, 0.0, 0.0], "10.00", "3.33"),
+    ([1e15, 0.1, 0.2], "1000000000000000.30", None),
+    ([math.nan, 5.0], None, None),
+    ([math.inf, 5.0], None, None),
+    ([6e31, 6e31], None, None),
+    ([1e17], None, None),
+    ([None], None, None),
+]
+
+
+def test_reports_round_the_exact_sum_once(spark):
+    rows = [(str(i), a, i) for i, (amounts, _, _) in enumerate(CENTS) for a in amounts]
+    rentals = prepare(spark.createDataFrame(rows, "user_id string, total_amount double, pickup_location int").select(
+        *[F.col(f.name).cast(f.dataType) if f.name in ("user_id", "total_amount", "pickup_location") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in INPUT_SCHEMAS["rental_transactions"]]))
+    text = lambda value: None if value is None else str(value)
+    expected = {str(i): (total, mean) for i, (_, total, mean) in enumerate(CENTS)}
+    assert {r.location_id: (text(r.total_revenue), text(r.avg_transaction_amount))
+            for r in utilization.location_report(rentals).collect()} == expected
+    assert {r.user_id: text(r.total_spent) for r in utilization.user_report(rentals).collect()} == {k: v[0] for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("revenues,overall,total", [([math.nan, 5.0], math.nan, math.nan), ([6e31, 6e31], 1.2e32, 1.2e32),
+                                                    ([math.inf, 1.0], math.inf, math.inf), ([None], None, None)])
+def test_the_consistency_check_sums_like_the_tables(spark, revenues, overall, total):
+    table = spark.createDataFrame([(r, 1) for r in revenues], "total_revenue double, total_transactions long")
+    whole = spark.createDataFrame([(overall, len(revenues))], "total_revenue double, total_transactions long")
+    row = checks.kpi_consistency({"daily_metrics": (table, "total_transactions")}, whole).first()
+    assert row.matches and (row.total_revenue == total or math.isnan(total) and math.isnan(row.total_revenue))
+    other = whole.withColumn("total_revenue", F.lit(7.0))
+    assert not checks.kpi_consistency({"daily_metrics": (table, "total_transactions")}, other).first().matches
+
+
 def test_the_latest_registry_version_wins_in_any_session_zone(spark, scratch):
     # New York's clocks skipped 02:30 that day.
     schema = INPUT_SCHEMAS["vehicles"]
@@ -35,7 +77,7 @@ def test_the_latest_registry_version_wins_in_any_session_zone(spark, scratch):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        registry.upsert_vehicles(spark, spark.createDataFrame(rows, schema), f"{scratch}/registry")
+        registry.upsert_vehicles(spark, spark.createDataFrame(rows, schema), "export", f"{scratch}/registry")
         assert [r[0] for r in registry.read_registry(spark, f"{scratch}/registry").select(F.col("last_update_timestamp")).collect()] == times[1:]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.operators.prepare import prepare
-from hirelens.plans import kpis, upserts
+from hirelens.plans import kpis, registry, upserts
 from hirelens.sources.tables import read_input
-from hirelens.sources.versioned import VersionedTable
+from hirelens.sources.batches import read_batches
 
 
 def rows(df):
@@ -34,62 +34,67 @@ def test_user_upsert_with_replay_equals_rebuild(spark, sf0001, scratch):
     users = read_input(spark, sf0001, "users")
     store = f"{scratch}/users"
     for i, part in enumerate(parts):
-        upserts.apply_user_batch(spark, part, f"b{i}", store, buckets=4)
+        upserts.apply_user_batch(spark, part, f"b{i}", store)
         if i == 0:
-            upserts.apply_user_batch(spark, part, "b0", store, buckets=4)
+            upserts.apply_user_batch(spark, part, "b0", store)
     assert rows(upserts.read_user_store(spark, store, users)) == rows(kpis.user_metrics(prepare(rentals), users))
 
 
 def test_registry_upsert_never_lets_an_older_version_win(spark, sf0001, scratch):
-    from hirelens.plans import registry
     vehicles = read_input(spark, sf0001, "vehicles")
     latest = registry.current_versions(vehicles)
     older = vehicles.join(latest, list(vehicles.columns), "left_anti")
-    store = f"{scratch}/registry"
-    registry.upsert_vehicles(spark, latest, store, buckets=4)
-    registry.upsert_vehicles(spark, older, store, buckets=4)   # older versions arrive later
-    registry.upsert_vehicles(spark, latest, store, buckets=4)  # replay
+    store, merged = f"{scratch}/registry", f"{scratch}/merged"
+    registry.upsert_vehicles(spark, latest, "1", store)
+    registry.upsert_vehicles(spark, older, "2", store)   # older versions arrive later
+    registry.upsert_vehicles(spark, latest, "1", store)  # replay
     assert rows(registry.read_registry(spark, store)) == rows(latest)
-    fresh = f"{scratch}/registry-once"
-    registry.upsert_vehicles(spark, vehicles, fresh, buckets=4)
-    assert rows(registry.read_registry(spark, fresh)) == rows(latest)
+    registry.compact_registry(spark, store, merged)
+    registry.upsert_vehicles(spark, older, "3", merged)
+    assert rows(registry.read_registry(spark, merged)) == rows(latest)
 
 
-def test_bucket_count_is_fixed_by_the_first_batch(spark, sf0001, scratch):
-    rentals, parts = batches(spark, sf0001)
-    users = read_input(spark, sf0001, "users")
-    store = f"{scratch}/users-layout"
-    upserts.apply_user_batch(spark, parts[0], "b0", store, buckets=4)
-    upserts.apply_user_batch(spark, parts[1], "b1", store, buckets=16)  # asks for another layout
-    upserts.apply_user_batch(spark, parts[2], "b2", store)
-    assert 0 < len(VersionedTable(spark, store).folders) <= 4
-    assert rows(upserts.read_user_store(spark, store, users)) == rows(kpis.user_metrics(prepare(rentals), users))
-
-
-def test_a_stop_before_the_commit_leaves_the_store_as_it_was(spark, sf0001, scratch, monkeypatch):
+def test_a_stop_while_a_batch_is_written_is_mended_by_its_replay(spark, sf0001, scratch):
     rentals, parts = batches(spark, sf0001)
     store = f"{scratch}/stopped"
-
-    def stop(self, entries):
-        raise KeyboardInterrupt
-
+    failing = F.udf(lambda amount: 1 / 0, "double")  # fails in the middle of the write
     for i, part in enumerate(parts):
-        before = dict(VersionedTable(spark, store).folders)
-        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-            patched.setattr(VersionedTable, "_record", stop)
-            upserts.apply_daily_batch(spark, part, f"b{i}", store)
-        assert VersionedTable(spark, store).folders == before
+        before = rows(upserts.read_daily_store(spark, store))
+        with pytest.raises(Exception):
+            upserts.apply_daily_batch(spark, part.withColumn("total_amount", failing("total_amount")), f"b{i}", store)
+        assert rows(upserts.read_daily_store(spark, store)) == before
         upserts.apply_daily_batch(spark, part, f"b{i}", store)
     assert rows(upserts.read_daily_store(spark, store)) == rows(kpis.daily_metrics(prepare(rentals)))
 
 
-def test_a_batch_reads_and_rewrites_only_its_own_months(spark, sf0001, scratch):
+def test_merged_batches_are_not_counted_again(spark, sf0001, scratch):
+    rentals, parts = batches(spark, sf0001)
+    users = read_input(spark, sf0001, "users")
+    store, first, second = f"{scratch}/a", f"{scratch}/b", f"{scratch}/c"
+    upserts.apply_user_batch(spark, parts[0], "2024-01-01", store)
+    upserts.apply_user_batch(spark, parts[1], "b1", store)
+    upserts.compact_user_store(spark, store, first)
+    upserts.apply_user_batch(spark, parts[0], "2024-01-01", first)  # replay after the merge
+    upserts.apply_user_batch(spark, parts[2], "b2", first)
+    upserts.compact_user_store(spark, first, second)
+    upserts.apply_user_batch(spark, parts[1], "b1", second)
+    upserts.apply_user_batch(spark, parts[2], "b2", second)
+    for path in (first, second):
+        assert rows(upserts.read_user_store(spark, path, users)) == rows(kpis.user_metrics(prepare(rentals), users))
+
+
+def test_a_batch_writes_only_the_days_it_holds(spark, sf0001, scratch):
     rentals = read_input(spark, sf0001, "rental_transactions")
-    store = f"{scratch}/months"
+    store = f"{scratch}/days"
     upserts.apply_daily_batch(spark, rentals, "all", store)
-    before = VersionedTable(spark, store)
-    files = before.read(upserts._store_schema("rental_date", kpis.DAILY_METRICS_SPEC), ["2024-03"]).inputFiles()
-    assert len(files) == 1 and "part=2024-03" in files[0]
+    before = set(read_batches(spark, store, upserts._store_schema("rental_date", kpis.DAILY_METRICS_SPEC)).inputFiles())
     upserts.apply_daily_batch(spark, rentals.where("rental_start_time LIKE '2024-03-%'"), "march", store)
-    after = VersionedTable(spark, store).folders
-    assert {part for part in after if after[part] != before.folders[part]} <= {"2024-03", "none"}
+    after = read_batches(spark, store, upserts._store_schema("rental_date", kpis.DAILY_METRICS_SPEC)).inputFiles()
+    assert before < set(after)
+    added = spark.read.parquet(*set(after) - before)
+    assert {(r.rental_date or "2024-03")[:7] for r in added.collect()} == {"2024-03"}
+
+
+def test_batch_ids_are_plain_names(spark, sf0001, scratch):
+    with pytest.raises(ValueError):
+        upserts.apply_daily_batch(spark, read_input(spark, sf0001, "rental_transactions"), "../other", scratch)
