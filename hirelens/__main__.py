@@ -1,13 +1,13 @@
 """Command line: run the full KPI refresh, one job, or one named query.
 
-    python -m hirelens workflow --inputs DIR --output DIR [--database NAME] [--format parquet|csv]
-    python -m hirelens job NAME --inputs DIR --output DIR [--format parquet|csv]
+    python -m hirelens workflow --inputs DIR --output DIR [--database NAME]
+    python -m hirelens job NAME --inputs DIR --output DIR
     python -m hirelens answers --tables DIR [--database NAME]
     python -m hirelens query NAME --inputs DIR [--output DIR]
     python -m hirelens list
 
-Inputs are ``<DIR>/<table>.parquet`` (or ``.csv`` with ``--format csv``). Session settings are sized
-from the input files before anything runs.
+Inputs are ``<DIR>/<table>.parquet`` or the headed CSV exports ``<DIR>/<table>.csv``; only those that a job or
+query reads have to exist. Session settings are sized from the input files before anything runs.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from pyspark.sql import SparkSession
 from . import queries
 from .plans import jobs
 from .session import configure_for_input, pin_utc
-from .sources.schemas import INPUT_SCHEMAS
-from .sources.tables import read_inputs
+from .sources.tables import present_inputs, read_inputs
 
 
 def runnable_queries() -> dict[str, object]:
@@ -44,15 +43,13 @@ def main(argv: list[str] | None = None) -> int:
     wf.add_argument("--inputs", required=True)
     wf.add_argument("--output", required=True)
     wf.add_argument("--database", default="rental_kpis")
-    wf.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     job = sub.add_parser("job", help="run one KPI job and publish its tables below --output")
     job.add_argument("name", choices=list(jobs.JOBS))
     job.add_argument("--inputs", required=True)
     job.add_argument("--output", required=True)
-    job.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     answers = sub.add_parser("answers", help="answer the top-k queries from published tables")
     answers.add_argument("--tables", required=True)
-    answers.add_argument("--database", default="rental_kpis")
+    answers.add_argument("--database", default="published_kpis")
     q = sub.add_parser("query", help="run one named query")
     q.add_argument("name")
     q.add_argument("--inputs", required=True)
@@ -69,14 +66,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "answers":
         jobs.published_answers(spark, args.tables, args.database).show(truncate=False)
         return 0
-    suffix = ".csv" if getattr(args, "format", "parquet") == "csv" else ".parquet"
-    configure_for_input(spark, [f"{args.inputs.rstrip('/')}/{t}{suffix}" for t in INPUT_SCHEMAS])
+    configure_for_input(spark, present_inputs(spark, args.inputs))
     if args.command == "workflow":
-        inputs = read_inputs(spark, args.inputs, fmt=args.format)
+        inputs = read_inputs(spark, args.inputs)
         jobs.kpi_workflow(spark, inputs, args.output, args.database).show(truncate=False)
         return 0
     if args.command == "job":
-        jobs.run_job(spark, args.name, read_inputs(spark, args.inputs, fmt=args.format), args.output).show(truncate=False)
+        jobs.run_job(spark, args.name, read_inputs(spark, args.inputs, jobs.JOB_INPUTS[args.name]), args.output).show(truncate=False)
         return 0
     fn = runnable_queries().get(args.name)
     if fn is None:

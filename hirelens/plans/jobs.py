@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.measures import finals, merged, needed_partials, partials
 from ..operators.prepare import prepare
 from ..session import checkpointed, pin_utc
-from ..sources.catalog import count_by_name, register
+from ..sources.catalog import count_by_name, prepare_names, register, run_folder, switch_run
 from ..sources.sinks import export_csv, read_csv_export, read_table, write_table
 from . import kpis, serving
 
@@ -47,8 +47,14 @@ _OVERALL_SPEC = {
 }
 
 
-def _stored_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    parts = [read_table(spark, f"{root}/{n}").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+def _folders(output_root: str, run_id: str | None) -> Callable[[str], str]:
+    """Where a job writes each of its tables: below ``output_root``, with a run's rows in a partition of their own."""
+    root = output_root.rstrip("/")
+    return lambda name: run_folder(root, name, run_id) if run_id else f"{root}/{name}"
+
+
+def _stored_counts(spark: SparkSession, folder: Callable[[str], str], names: list[str]) -> DataFrame:
+    parts = [read_table(spark, folder(n)).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
              .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = parts[0]
     for p in parts[1:]:
@@ -63,14 +69,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def vehicle_location_job(spark: SparkSession, rentals: DataFrame, vehicles: DataFrame, locations: DataFrame,
-                         output_root: str) -> DataFrame:
+                         output_root: str, run_id: str | None = None) -> DataFrame:
     """Publish location_performance, vehicle_type_performance, top_locations and top_vehicles."""
     pin_utc(spark)
     prepared = prepare(rentals)
-    root = output_root.rstrip("/")
+    folder = _folders(output_root, run_id)
 
-    write_table(kpis.location_performance(prepared, locations), f"{root}/location_performance")
-    write_table(kpis.by_revenue(read_table(spark, f"{root}/location_performance")), f"{root}/top_locations")
+    write_table(kpis.location_performance(prepared, locations), folder("location_performance"))
+    write_table(kpis.by_revenue(read_table(spark, folder("location_performance"))), folder("top_locations"))
 
     names = needed_partials({**_TYPE_SPEC, **_BRAND_SPEC})
     per_vehicle = prepared.groupBy("vehicle_id").agg(*partials(*names))
@@ -79,29 +85,31 @@ def vehicle_location_job(spark: SparkSession, rentals: DataFrame, vehicles: Data
         per_vehicle.join(dim, per_vehicle["vehicle_id"] == dim["__vid"], "left")
         .groupBy("vehicle_type", "brand").agg(*merged(*names)))
     by_type = per_brand.groupBy("vehicle_type").agg(*merged(*names)).select("vehicle_type", *finals(_TYPE_SPEC))
-    write_table(by_type, f"{root}/vehicle_type_performance")
+    write_table(by_type, folder("vehicle_type_performance"))
     write_table(per_brand.select("vehicle_type", "brand", *finals(_BRAND_SPEC))
-                .orderBy(F.col("total_rentals").desc_nulls_last()), f"{root}/top_vehicles")
-    return _stored_counts(spark, root, VEHICLE_LOCATION_TABLES)
+                .orderBy(F.col("total_rentals").desc_nulls_last()), folder("top_vehicles"))
+    return _stored_counts(spark, folder, VEHICLE_LOCATION_TABLES)
 
 
-def user_transaction_job(spark: SparkSession, rentals: DataFrame, users: DataFrame, output_root: str) -> DataFrame:
+def user_transaction_job(spark: SparkSession, rentals: DataFrame, users: DataFrame, output_root: str, run_id: str | None = None) -> DataFrame:
     """Publish daily_metrics, avg_transaction_value, user_metrics and top_users."""
     pin_utc(spark)
     prepared = prepare(rentals)
-    root = output_root.rstrip("/")
+    folder = _folders(output_root, run_id)
 
     names = needed_partials({**kpis.DAILY_METRICS_SPEC, **_OVERALL_SPEC})
     per_day = _checkpointed(prepared.groupBy("rental_date").agg(*partials(*names)))
     write_table(per_day.select("rental_date", *finals(kpis.DAILY_METRICS_SPEC))
-                .orderBy(F.col("rental_date").asc_nulls_first()), f"{root}/daily_metrics")
-    write_table(per_day.agg(*merged(*names)).select(*finals(_OVERALL_SPEC)), f"{root}/avg_transaction_value")
+                .orderBy(F.col("rental_date").asc_nulls_first()), folder("daily_metrics"))
+    write_table(per_day.agg(*merged(*names)).select(*finals(_OVERALL_SPEC)), folder("avg_transaction_value"))
 
-    write_table(kpis.user_metrics(prepared, users), f"{root}/user_metrics")
-    write_table(kpis.by_revenue(read_table(spark, f"{root}/user_metrics")), f"{root}/top_users")
-    return _stored_counts(spark, root, USER_TRANSACTION_TABLES)
+    write_table(kpis.user_metrics(prepared, users), folder("user_metrics"))
+    write_table(kpis.by_revenue(read_table(spark, folder("user_metrics"))), folder("top_users"))
+    return _stored_counts(spark, folder, USER_TRANSACTION_TABLES)
 
 
+JOB_INPUTS = {"vehicle_location_kpi_job": ["rental_transactions", "vehicles", "locations"],
+              "user_transaction_kpi_job": ["rental_transactions", "users"]}
 JOBS = {"vehicle_location_kpi_job": VEHICLE_LOCATION_TABLES, "user_transaction_kpi_job": USER_TRANSACTION_TABLES}
 
 
@@ -114,12 +122,13 @@ def run_job(spark: SparkSession, job: str, inputs: dict[str, DataFrame], output_
     raise ValueError(f"unknown job {job!r}")
 
 
-def published_tables(spark: SparkSession, output_root: str) -> DataFrame:
-    """The eight tables stored below ``output_root``: their job, rows and summed total_revenue (NULL without one)."""
+def published_tables(spark: SparkSession, output_root: str | None = None, database: str | None = None) -> DataFrame:
+    """The eight tables stored below ``output_root``, or read by name from ``database``: their job, rows and
+    summed total_revenue (NULL without one)."""
     out = None
     for job, names in JOBS.items():
         for name in names:
-            table = read_table(spark, f"{output_root.rstrip('/')}/{name}")
+            table = spark.table(f"{database}.{name}") if database else read_table(spark, f"{output_root.rstrip('/')}/{name}")
             revenue = F.sum("total_revenue") if "total_revenue" in table.columns else F.max(F.lit(None).cast("double"))
             part = (table.agg(F.count(F.lit(1)).alias("row_count"), revenue.alias("total_revenue"))
                     .select(F.lit(name).alias("table_name"), F.lit(job).alias("job"), "row_count", "total_revenue"))
@@ -150,7 +159,7 @@ ANSWER_SCHEMAS = {
     "top_customers": "user_id string, first_name string, last_name string, email string, total_revenue double",
 }
 
-WORKFLOW_STEPS = ["vehicle_location_job", "user_transaction_job", "register_tables", "answer_and_export", "report"]
+WORKFLOW_STEPS = ["vehicle_location_job", "user_transaction_job", "prepare_names", "register_tables", "answer_and_export", "report"]
 
 
 def kpi_workflow(spark: SparkSession, inputs: dict[str, DataFrame], output_root: str,
@@ -158,25 +167,28 @@ def kpi_workflow(spark: SparkSession, inputs: dict[str, DataFrame], output_root:
                  on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Full refresh: both KPI jobs, registration of the eight tables, the three answers and export.
 
-    Each run writes its tables into a folder of its own (``<root>/runs/<run id>/``) and only the
-    registration step, after every table is complete, points the catalog names at them; so a run
-    stopped at any step leaves the names on the last complete run, and a rerun rewrites every table
-    from scratch instead of appending. Answers are exported to ``<root>/answers/<query>``, each
+    Each run writes its rows of every table into a partition of its own
+    (``<root>/tables/<table>/run_id=<run id>``). After every table is complete, one operation of the
+    catalog moves all eight names to the new run; so a run stopped at any moment leaves them on the last
+    complete one, and a rerun writes every table from scratch instead of appending. Read the tables by
+    name; earlier runs stay until you clear them. Answers are exported to ``<root>/answers/<query>``, each
     replacing the earlier answer. ``on_step`` is called with each step name once it has finished.
 
     Returns one row per published object: name, kind ('table' or 'answer') and row_count.
     """
-    run_id = run_id or uuid.uuid4().hex[:12]
+    run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     root = output_root.rstrip("/")
-    tables_root = f"{root}/runs/{run_id}"
+    tables_root = f"{root}/tables"
     done = on_step or (lambda step: None)
 
-    vehicle_location_job(spark, inputs["rental_transactions"], inputs["vehicles"], inputs["locations"], tables_root)
+    vehicle_location_job(spark, inputs["rental_transactions"], inputs["vehicles"], inputs["locations"], tables_root, run_id)
     done("vehicle_location_job")
-    user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], tables_root)
+    user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], tables_root, run_id)
     done("user_transaction_job")
 
-    register(spark, database, {n: f"{tables_root}/{n}" for n in KPI_TABLES})
+    prepare_names(spark, database, tables_root, KPI_TABLES)
+    done("prepare_names")
+    switch_run(spark, database, tables_root, run_id)
     done("register_tables")
 
     for query in serving.SERVING_QUERIES:

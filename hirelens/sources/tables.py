@@ -30,32 +30,58 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw input with its fixed schema: ``<root>/<name>.parquet``, or with ``fmt="csv"`` the
-    headed CSV export ``<root>/<name>.csv`` (a file or a folder of files)."""
+def find_input(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Path and format of a raw input: ``<root>/<name>.parquet`` or else ``<root>/<name>.csv``, each a file or a folder."""
+    for fmt in ("parquet", "csv"):
+        path = f"{root.rstrip('/')}/{name}.{fmt}"
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+            return path, fmt
+    raise FileNotFoundError(f"neither {name}.parquet nor {name}.csv in {root}")
+
+
+def present_inputs(spark: SparkSession, root: str) -> list[str]:
+    """Paths of those raw inputs that are there."""
+    paths = []
+    for name in INPUT_SCHEMAS:
+        try:
+            paths.append(find_input(spark, root, name)[0])
+        except FileNotFoundError:
+            continue
+    return paths
+
+
+def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw input with its fixed schema, from Parquet or from its headed CSV export."""
+    path, fmt = find_input(spark, root, name)
     if fmt == "csv":
-        return read_csv_typed(spark, f"{root.rstrip('/')}/{name}.csv", INPUT_SCHEMAS[name],
-                              multiline=name != "rental_transactions")
-    return conform(spark.read.parquet(table_path(root, name)), INPUT_SCHEMAS[name])
+        return read_csv_typed(spark, path, INPUT_SCHEMAS[name])
+    return conform(spark.read.parquet(path), INPUT_SCHEMAS[name])
 
 
-def read_inputs(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_inputs(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     names = list(INPUT_SCHEMAS) if names is None else list(names)
-    return {n: read_input(spark, root, n, fmt) for n in names}
+    return {n: read_input(spark, root, n) for n in names}
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   multiline: bool = False) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the CSV files at ``path`` may go on over a line's end: a line then has an odd number
+    of quotes. Reads the files as plain lines, in parallel, up to the first such line."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multiline: bool | None = None) -> DataFrame:
     """Read headed CSV with a fixed schema bound by position.
 
     Malformed cells become NULL and the row stays (PERMISSIVE mode); the header line is skipped, not
     used for names. ``multiline`` allows quoted fields with line breaks, at the price of reading each
-    file in one task; leave it off for exports without such fields so large files split.
+    file in one task; unless the caller says, a look through the files decides.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("mode", "PERMISSIVE")
-            .option("multiLine", multiline)
+            .option("multiLine", has_line_breaks(spark, path) if multiline is None else multiline)
             .option("escape", '"')
             .csv(path))
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-INPUTS = ("rental_transactions", "vehicles", "locations", "users")
+INPUTS = ("rental_transactions", "vehicles", "locations", "users", "rental_deliveries", "user_versions", "vehicle_service_periods")
 
 
 def duck(data_dir: str):

@@ -30,7 +30,7 @@ def test_cli_workflow_on_csv_exports(spark, sf0001, scratch, capsys):
     for name in INPUT_SCHEMAS:
         export_csv(read_input(spark, sf0001, name), f"{scratch}/raw/{name}.csv")
     assert main(["workflow", "--inputs", f"{scratch}/raw", "--output", f"{scratch}/kpis",
-                 "--database", "cli_csv_kpis", "--format", "csv"]) == 0
+                 "--database", "cli_csv_kpis"]) == 0
     printed = capsys.readouterr().out
     assert "top_customers" in printed and "location_performance" in printed
     from hirelens import queries
@@ -40,6 +40,13 @@ def test_cli_workflow_on_csv_exports(spark, sf0001, scratch, capsys):
     assert [r[:3] for r in sorted(stored.collect(), key=key)] == [r[:3] for r in sorted(direct.collect(), key=key)]
 
 
+def test_a_job_needs_only_its_own_inputs(spark, sf0001, scratch, capsys):
+    for name in ("rental_transactions", "users"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/raw/{name}.parquet")
+    assert main(["job", "user_transaction_kpi_job", "--inputs", f"{scratch}/raw", "--output", f"{scratch}/kpis"]) == 0
+    assert "user_metrics" in capsys.readouterr().out
+
+
 def test_jobs_publish_to_a_folder_that_answers_queries(spark, sf0001, scratch, capsys):
     from hirelens import queries
     from hirelens.plans import jobs
