@@ -41,7 +41,8 @@ class Training:
     l1: float = 5.0
     l2: float = 0.0
     epochs: int = 6
-    least_texts: int = 3  # rarer features can't gather enough evidence and are left out
+    repeats: int = 5  # how often an epoch shows each document of label 1, of which there are fewer
+    least_texts: int = 3  # features shown less often can't gather enough evidence and are left out
 
 
 def _features(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -69,10 +70,12 @@ def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit(rows: list[np.ndarray], labels: list[int], training: Training = Training()) -> Model:
-    """FTRL-proximal over the lists of distinct features, in the order given, as often as ``training`` says."""
+    """FTRL-proximal over the lists of distinct features, in an order that follows from the one given."""
     texts = np.zeros(1 << FEATURE_BITS, np.int32)
-    for row in rows:
-        texts[row] += 1
+    times = np.where(np.array(labels) == 1, training.repeats, 1)
+    for row, shown in zip(rows, times):
+        texts[row] += shown
+    order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(rows)), times)).tolist()
     used = np.flatnonzero(texts >= training.least_texts)
     place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[used] = np.arange(len(used))
@@ -88,7 +91,8 @@ def fit(rows: list[np.ndarray], labels: list[int], training: Training = Training
                         / ((training.beta + np.sqrt(n[at])) / training.rate + training.l2))
 
     for _ in range(training.epochs):
-        for at, label in zip(rows, labels):
+        for i in order:
+            at, label = rows[i], labels[i]
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             squares = n[at] + gradient * gradient

@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from hirelens.llm import toxicity
 
@@ -16,7 +17,7 @@ def test_held_out_documents_are_told_apart(spark, sf001):
     bad, good = rows.score[rows.toxic == 1].to_numpy(), rows.score[rows.toxic == 0].to_numpy()
     assert (bad[:, None] > good).mean() > 0.95
     assert rows.toxic[rows.predicted == 1].mean() > 0.9
-    assert rows.predicted[rows.toxic == 1].mean() > 0.7
+    assert rows.predicted[rows.toxic == 1].mean() > 0.78
 
 
 def test_weights_are_few_and_fall_on_the_telling_word():
@@ -44,3 +45,29 @@ def test_null_labels_and_held_out_ids_are_no_training_rows(spark):
     labels = docs.selectExpr("doc_id", "CASE WHEN doc_id % 10 = 0 THEN NULL ELSE 1 END AS toxic")
     assert toxicity.training_rows(docs, labels).count() == labels.where(~toxicity.held_out()).where("toxic = 1").count()
     assert toxicity.training_rows(docs, labels, 7).count() == 7
+
+
+def test_training_equals_plain_follow_the_regularised_leader():
+    rng = np.random.default_rng(3)
+    rows = [np.unique(rng.integers(0, 40, 8)) for _ in range(60)]
+    labels = [int(5 in row or 6 in row) for row in rows]
+    training = toxicity.Training(l1=0.5, epochs=3, least_texts=1, repeats=1)
+    model = toxicity.fit(rows, labels, training)
+    # One coordinate at a time, from the published update rule; 40 is the bias, without a penalty.
+    z, n = dict.fromkeys(range(41), 0.0), dict.fromkeys(range(41), 0.0)
+
+    def weight(i):
+        l1 = 0.0 if i == 40 else 0.5
+        return 0.0 if abs(z[i]) <= l1 else -(z[i] - np.sign(z[i]) * l1) / (1.0 + np.sqrt(n[i]))
+
+    for _ in range(3):
+        for at in np.random.default_rng(0).permutation(60):
+            features = [*rows[at].tolist(), 40]
+            w = {i: weight(i) for i in features}
+            gradient = 1 / (1 + np.exp(-sum(w.values()))) - labels[at]
+            for i in features:
+                step = np.sqrt(n[i] + gradient**2) - np.sqrt(n[i])
+                z[i], n[i] = z[i] + gradient - step * w[i], n[i] + gradient**2
+    expected = {i: weight(i) for i in range(40) if weight(i)}
+    assert dict(zip(model.features.tolist(), model.weights.tolist())) == {i: pytest.approx(w) for i, w in expected.items()}
+    assert model.bias == pytest.approx(weight(40)) and 0 < len(expected) < 40
