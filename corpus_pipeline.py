@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage works on all rows that the one before it kept. Filters return the columns of ``documents``;
-rows without a doc_id pass those that decide by id.
+Each stage works on all rows that the one before it kept. Filters return the columns of ``documents`` as
+they are, whatever their names; rows without a doc_id pass those that decide by id.
 """
 
 from __future__ import annotations
@@ -20,19 +20,28 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``docs`` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't call toxic."""
     model = toxicity.train(toxicity.training_rows(docs, read(spark, folder, "labels")))
-    return toxicity.with_score(docs, model, "toxicity").where("toxicity < 0.5").drop("toxicity")
+    score = unused(docs, "toxicity")
+    return toxicity.with_score(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of equal texts, the row of the largest doc_id; repeated rows of it count as one."""
-    kept = exact_dedup.find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
-    rows = docs.withColumn("text_sha256", digest)
-    return (rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["text_sha256"] == kept["text_sha256"]), "left_semi")
-            .dropDuplicates(["doc_id", "text_sha256"]).select(docs.columns))
+    kept = exact_dedup.find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    digest = unused(docs, "text_sha256")
+    rows = docs.withColumn(digest, F.sha2(F.coalesce(F.col("text"), F.lit("")), 256))
+    return (rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows[digest] == kept["kept_text"]), "left_semi")
+            .dropDuplicates(["doc_id", digest]).drop(digest))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
