@@ -7,8 +7,8 @@ other intervals of the same key contain a given interval's start (overlapping re
 Both are answered with a sort-based sweep inside ``Window`` partitions, never by pairing rows. The
 partitions are (key, time bucket) rather than key alone: a vehicle that carries a third of all
 rentals still spreads over as many tasks as it has buckets. Union length is additive over disjoint
-buckets, so each interval is cut at bucket edges; containment counts carry intervals that began in an
-earlier bucket into later ones as one event per bucket crossed.
+buckets, so each interval is cut at bucket edges; containment counts carry what is open at the end of a bucket
+into the next one as a single number.
 """
 
 from __future__ import annotations
@@ -89,41 +89,27 @@ def containing_counts(intervals: DataFrame, key: str, start: str, end: str, payl
     """For each interval r, the number of other intervals s of its key with s.start <= r.start < s.end.
 
     One row per input interval with ``payload`` columns and the count; rows whose interval is NULL or
-    empty are skipped. Per key and bucket, events are swept in time order: +1 when an interval
-    starts (or, for one that began in an earlier bucket, +1 at the start of each later bucket it
-    still covers) and -1 when it ends inside the bucket. The running total over all events at or
-    before r.start counts the intervals covering that instant, r itself included. Every row's events
-    come from the row itself in one pass (one explode), so the input is read once.
+    empty are skipped. An interval is two events, +1 at its start and -1 at its end, however long it is. The
+    running total of a key's events up to r.start counts the intervals covering that instant, r itself
+    included. It is the total of all earlier buckets, summed per bucket first, plus a sweep within r's bucket.
     """
     payload = list(payload)
     s, e = F.col("__s"), F.col("__e")
-    first = _bucket(s, bucket_seconds)
-    last = _bucket(e - 1, bucket_seconds)
     valid = s.isNotNull() & e.isNotNull() & (e > s)
-
-    def event(b, t, d, is_start):
-        return F.struct(b.alias("b"), t.alias("t"), F.lit(d).alias("d"), F.lit(is_start).alias("is_start"))
-
-    start_event = F.array(event(first, s, 1, True))
-    end_event = F.filter(F.array(F.when(e % bucket_seconds != 0, event(_bucket(e, bucket_seconds), e, -1, False))),
-                         lambda x: x.isNotNull())
-    carries = F.transform(F.sequence(first + 1, F.greatest(last, first + 1)),
-                          lambda b: event(b, b * bucket_seconds, 1, False))
-    carries = F.when(last > first, carries).otherwise(F.array().cast(carries_type()))
-    events = F.when(valid, F.concat(start_event, end_event, carries)).otherwise(F.array().cast(carries_type()))
-    exploded = (intervals.select(F.col(key).alias("__k"), F.col(start).alias("__s"), F.col(end).alias("__e"),
-                                 *[F.col(c) for c in payload])
-                .select("__k", F.explode(events).alias("__ev"), *payload))
-    rows = exploded.select("__k", F.col("__ev.b").alias("__b"), F.col("__ev.t").alias("__t"),
-                           F.col("__ev.d").alias("__d"), F.col("__ev.is_start").alias("__is_start"),
-                           *[F.when(F.col("__ev.is_start"), F.col(c)).alias(c) for c in payload])
+    event = lambda t, change: F.struct(t.cast("long").alias("t"), F.lit(change).cast("long").alias("d"))
+    events = F.when(valid, F.array(event(s, 1), event(e, -1))).otherwise(F.array().cast("array<struct<t:bigint,d:bigint>>"))
+    rows = (intervals.select(F.col(key).alias("__k"), F.col(start).alias("__s"), F.col(end).alias("__e"), *payload)
+            .select("__k", F.explode(events).alias("__ev"), *payload)
+            .select("__k", _bucket(F.col("__ev.t"), bucket_seconds).alias("__b"), F.col("__ev.t").alias("__t"), F.col("__ev.d").alias("__d"),
+                    (F.col("__ev.d") > 0).alias("__starts"), *[F.when(F.col("__ev.d") > 0, F.col(c)).alias(c) for c in payload]))
+    # One row per key and bucket; what is open when a bucket begins counts as an event there.
+    earlier = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("__k", "__b").agg(F.sum("__d").alias("__net"))
+               .select("__k", "__b", (F.col("__b") * bucket_seconds).alias("__t"),
+                       F.coalesce(F.sum("__net").over(earlier), F.lit(0)).alias("__d"), F.lit(False).alias("__starts"))
+               .where(F.col("__d") != 0))
     w = (Window.partitionBy("__k", "__b").orderBy("__t")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    running = rows.withColumn("__open", F.sum("__d").over(w))
-    return (running.where(F.col("__is_start"))
+    return (rows.unionByName(carried, allowMissingColumns=True).withColumn("__open", F.sum("__d").over(w))
+            .where(F.col("__starts"))
             .select(F.col("__k").alias(key), *payload, (F.col("__open") - 1).cast("long").alias(out)))
-
-
-def carries_type() -> str:
-    """Type of a list of sweep events."""
-    return "array<struct<b:bigint,t:bigint,d:int,is_start:boolean>>"

@@ -54,19 +54,32 @@ def label(kpis: DataFrame, dim: DataFrame, kpi_key: str, dim_key: str, labels: S
     return joined
 
 
-# Largest side, in rows, that ``broadcast_if_small`` ships to every executor (a few tens of MB of
-# short keys).
+# Most keys, in rows, that ``mark_matches`` ships to every executor at once (a few tens of MB of short keys).
 BROADCAST_ROW_LIMIT = 2_000_000
+# Of a larger set, how many of the most frequent keys are shipped, so that their rows aren't shuffled.
+FREQUENT_KEYS = 1000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and mark it for broadcast only when a count proves
-    it holds at most ``max_rows`` rows; a larger side is left to a shuffle join.
+def mark_matches(left: DataFrame, keys: DataFrame, column: str, flag: str, max_rows: int = BROADCAST_ROW_LIMIT,
+                 frequent: int = FREQUENT_KEYS) -> DataFrame:
+    """``left`` with a column ``flag``, true where ``column`` is among ``keys`` and NULL elsewhere.
 
-    The count reads the stored rows, so the side is computed once whichever way the join goes.
+    ``keys`` (k, n) has each key once with the number of its rows in ``left``. A set of up to ``max_rows`` is
+    broadcast, after a count. Of a larger one only the most frequent keys are; the other rows are shuffled,
+    and those of frequent and NULL keys are spread over all tasks, so that no key gathers its rows in one.
     """
-    stored = checkpointed(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    keys = checkpointed(keys)
+    small = keys.count() <= max_rows
+    first = keys if small else keys.orderBy(F.col("n").desc(), "k").limit(frequent)
+    first = first.select(F.col("k").alias("__k"), F.lit(True).alias(flag))
+    marked = left.join(F.broadcast(first), left[column] == first["__k"], "left").drop("__k")
+    if small:
+        return marked
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]).cast("string"))
+    marked = marked.withColumn(_NULL_SPREAD, F.when(F.col(flag).isNull() & F.col(column).isNotNull(), F.col(column)).otherwise(spread))
+    rest = keys.select(F.col("k").alias("__k"), F.lit(True).alias("__rest"))
+    return (marked.join(rest, marked[_NULL_SPREAD] == rest["__k"], "left")
+            .withColumn(flag, F.coalesce(flag, "__rest")).drop("__k", "__rest", _NULL_SPREAD))
 
 
 # A key is heavy when it holds more than one part in this many of all rows, so there are fewer heavy keys than this.

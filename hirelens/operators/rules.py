@@ -40,11 +40,3 @@ def failed_rules() -> Column:
     """Sorted names of the rules a row breaks (empty array when none)."""
     conds = rule_conditions()
     return F.filter(F.array(*[F.when(conds[r], F.lit(r)) for r in ROW_RULES]), lambda x: x.isNotNull())
-
-
-def passes_all() -> Column:
-    conds = rule_conditions()
-    ok = F.lit(True)
-    for r in ROW_RULES:
-        ok = ok & ~conds[r]
-    return ok

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.measures import finals, needed_partials, partials
+from ..sources.sinks import read_table
 from .kpis import AVG_TRANSACTION_VALUE_SQL, KPI_TABLE_SQL
 
 RELATIVE_TOLERANCE = 1e-9
+# The checked tables, each with its column of transaction counts.
+COUNT_COLUMNS = {"location_performance": "total_transactions", "vehicle_type_performance": "total_rentals", "top_vehicles": "total_rentals",
+                 "daily_metrics": "total_transactions", "user_metrics": "total_transactions"}
 
 
 def table_totals(df: DataFrame, table_name: str, count_column: str) -> DataFrame:
@@ -41,14 +45,17 @@ def kpi_consistency(grouped: dict[str, tuple[DataFrame, str]], overall: DataFram
     return parts.select("table_name", "total_revenue", "total_transactions", (revenue_ok & count_ok).alias("matches"))
 
 
+def published_consistency(spark: SparkSession, output_root: str) -> DataFrame:
+    """Check the KPI tables stored below ``output_root``, without the raw inputs."""
+    table = lambda name: read_table(spark, f"{output_root.rstrip('/')}/{name}")
+    return kpi_consistency({name: (table(name), column) for name, column in COUNT_COLUMNS.items()}, table("avg_transaction_value"))
+
+
 # DuckDB statement of the consistency check over the raw inputs.
 def _consistency_sql() -> str:
-    counts = {"location_performance": "total_transactions", "vehicle_type_performance": "total_rentals",
-              "top_vehicles": "total_rentals", "daily_metrics": "total_transactions",
-              "user_metrics": "total_transactions"}
     parts = "\nUNION ALL\n".join(
         f"SELECT '{t}' AS table_name, sum(total_revenue) AS total_revenue, CAST(sum({c}) AS BIGINT) AS total_transactions "
-        f"FROM ({KPI_TABLE_SQL[t]})" for t, c in counts.items())
+        f"FROM ({KPI_TABLE_SQL[t]})" for t, c in COUNT_COLUMNS.items())
     return f"""WITH parts AS ({parts}), overall AS ({AVG_TRANSACTION_VALUE_SQL})
 SELECT p.table_name, p.total_revenue, p.total_transactions,
        (coalesce(p.total_transactions, 0) = coalesce((SELECT total_transactions FROM overall), 0))

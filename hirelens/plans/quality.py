@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ..functions import location_key, parse_rental_time
 from ..operators.intervals import WEEK_SECONDS, containing_counts
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import mark_matches
 from ..operators.prepare import prepare, prepared_view
-from ..operators.rules import RAW_COLUMNS, failed_rules, passes_all, rule_conditions, with_parsed_times
+from ..operators.rules import RAW_COLUMNS, failed_rules, rule_conditions, with_parsed_times
 from ..sources.schemas import INPUT_KEYS
 from ..sources.sinks import write_table
 from ..functions.timefmt import day_of_valid_text, epoch_seconds
@@ -70,18 +70,6 @@ def quality_report(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame
     return out
 
 
-def invalid_rentals(rentals: DataFrame) -> DataFrame:
-    """Rental rows breaking at least one row rule, as given, with the sorted names of those rules."""
-    flagged = with_parsed_times(rentals).withColumn("failed_rules", failed_rules())
-    return flagged.where(F.size("failed_rules") > 0).select(*RAW_COLUMNS, "failed_rules")
-
-
-def rentals_validated(rentals: DataFrame) -> DataFrame:
-    """Prepared rows of the rentals that break no row rule, repeats kept."""
-    passing = with_parsed_times(rentals).where(passes_all()).select(*RAW_COLUMNS)
-    return prepared_view(prepare(passing))
-
-
 def validate(rentals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rentals into (validated prepared rows, quarantined raw rows with their failed rules).
 
@@ -116,28 +104,20 @@ def orphan_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame
     """Rental rows with at least one non-NULL key that matches no dimension row, with the sorted
     names ('location', 'user', 'vehicle') of the unknown ones.
 
-    The unknown keys are found on distinct keys first; only that set meets the rental rows, and a
-    left join with a de-duplicated set never repeats a rental. Each set is broadcast when a count
-    proves it small, so the rental rows are then never shuffled for these joins.
+    The unknown keys are found on distinct keys first, with the number of their rentals; only that set
+    meets the rental rows, and never repeats one. See ``mark_matches`` for keys that many rentals share.
     """
-    def unknown(fact_col, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:
-        keys = rentals.select(fact_col.alias("k")).where(F.col("k").isNotNull()).distinct()
-        missing = (keys.join(dim.select(F.col(dim_key).alias("k")), "k", "left_anti")
-                   .select(F.col("k").alias(f"__{flag}_key"), F.lit(True).alias(f"__{flag}")))
-        return broadcast_if_small(missing)
-
     base = rentals.select(*RAW_COLUMNS, location_key(F.col("pickup_location")).alias("__loc_text"))
-    checks = [
-        ("location", "__loc_text", unknown(location_key(F.col("pickup_location")), locations, "location_id",
-                                           "location")),
-        ("user", "user_id", unknown(F.col("user_id"), users, "user_id", "user")),
-        ("vehicle", "vehicle_id", unknown(F.col("vehicle_id"), vehicles, "vehicle_id", "vehicle")),
-    ]
-    for flag, col, keys in checks:
-        base = base.join(keys, base[col] == keys[f"__{flag}_key"], "left").drop(f"__{flag}_key")
+    checks = [("location", "__loc_text", locations.select(F.col("location_id").alias("k"))),
+              ("user", "user_id", users.select(F.col("user_id").alias("k"))),
+              ("vehicle", "vehicle_id", vehicles.select(F.col("vehicle_id").alias("k")))]
+    marked = base
+    for flag, column, known in checks:
+        unknown = _key_counts(base, F.col(column)).where(F.col("k").isNotNull()).join(known, "k", "left_anti")
+        marked = mark_matches(marked, unknown, column, f"__{flag}")
     missing = F.filter(F.array(*[F.when(F.col(f"__{flag}"), F.lit(flag)) for flag, _, _ in checks]),
                        lambda x: x.isNotNull())
-    return (base.withColumn("missing", missing).where(F.size("missing") > 0)
+    return (marked.withColumn("missing", missing).where(F.size("missing") > 0)
             .select(*RAW_COLUMNS, "missing"))
 
 

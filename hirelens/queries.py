@@ -230,16 +230,11 @@ def vehicles_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = _prepared(spark, data_dir)
-    t = read_inputs(spark, data_dir, ["vehicles", "locations", "users"])
-    grouped = {
-        "location_performance": (kpis.location_performance(prepared, t["locations"]), "total_transactions"),
-        "vehicle_type_performance": (kpis.vehicle_type_performance(prepared, t["vehicles"]), "total_rentals"),
-        "top_vehicles": (kpis.top_vehicles(prepared, t["vehicles"]), "total_rentals"),
-        "daily_metrics": (kpis.daily_metrics(prepared), "total_transactions"),
-        "user_metrics": (kpis.user_metrics(prepared, t["users"]), "total_transactions"),
-    }
-    return checks.kpi_consistency(grouped, kpis.avg_transaction_value(prepared))
+    """Run both KPI jobs, then check the tables they published against each other."""
+    root, inputs = fresh_work_dir(spark, "kpi-check"), read_inputs(spark, data_dir)
+    for job in jobs.JOBS:
+        jobs.run_job(spark, job, inputs, root)
+    return checks.published_consistency(spark, root)
 
 
 # Customers, fleet and late deliveries over time -----------------------------------------------------

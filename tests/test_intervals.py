@@ -83,3 +83,11 @@ def test_containing_skips_open_and_empty_intervals(spark):
     df = spark.createDataFrame(rows, "k string, s long, e long, i long")
     got = sorted((r.i, r.n) for r in containing_counts(df, "k", "s", "e", ["i"], 4, out="n").collect())
     assert got == [(1, 0), (4, 1)]
+
+
+def test_an_interval_without_an_end_in_sight_costs_two_events(spark):
+    # In buckets of a second, an event per bucket crossed would be a quarter of a trillion rows.
+    far = 253_402_300_799
+    rows = [("a", 0, far, 1), ("a", 5, 8, 2), ("a", 100, far, 3), ("a", far - 1, far, 4), ("b", 7, 9, 5)]
+    found = containing_counts(spark.createDataFrame(rows, "k string, s long, e long, i long"), "k", "s", "e", ["i"], 1, out="n")
+    assert sorted((r.i, r.n) for r in found.collect()) == [(1, 0), (2, 1), (3, 1), (4, 2), (5, 0)]

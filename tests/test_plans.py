@@ -67,16 +67,15 @@ def test_top_k_uses_take_ordered(spark, sf0001):
     assert "TakeOrderedAndProject" in plan(serving.top_location(spark, view))
 
 
-def test_broadcast_only_below_a_counted_bound(spark):
-    from hirelens.operators.joins import broadcast_if_small
-    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
+def test_a_key_set_is_broadcast_whole_only_below_a_counted_bound(spark):
+    from hirelens.operators.joins import mark_matches
+    rows = spark.range(0, 50_000).withColumnRenamed("id", "key")
+    keys = spark.range(0, 1000).selectExpr("id AS k", "1L AS n")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        hinted = big.join(broadcast_if_small(small, max_rows=100), "k")
-        refused = big.join(broadcast_if_small(big.limit(1000), max_rows=100), "k")
-        assert "BroadcastHashJoin" in plan(hinted)
-        assert "BroadcastHashJoin" not in plan(refused)
-        assert hinted.count() == 10 and refused.count() == 1000
+        small, large = (mark_matches(rows, keys, "key", "found", max_rows=n) for n in (1000, 999))
+        assert "BroadcastHashJoin" in plan(small) and "SortMergeJoin" not in plan(small)
+        assert "SortMergeJoin" in plan(large)
+        assert small.where("found").count() == large.where("found").count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
