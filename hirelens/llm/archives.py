@@ -4,6 +4,7 @@ A gzip file compressed as one stream can only be read from its beginning. The no
 a file once, writes each record as a gzip member of its own and leaves an index of offsets beside the
 archive, so that any record can be read by itself.
 
+Workers open the archives themselves, through Arrow: local paths and file:, hdfs:, s3: (or s3a:) and gs: addresses.
 Files are named anew for each attempt of a task, and only the returned table says which ones count:
 what a lost executor left behind is never read.
 """
@@ -23,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import lookup_spread
 from ..session import fresh_work_dir
 from .tables import read, stored
 
@@ -31,13 +33,18 @@ READ_BYTES = 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    # Spark's name for the store that Arrow calls s3.
+    return fs.FileSystem.from_uri(f"s3://{path[6:]}" if path.startswith("s3a://") else path)
+
+
 def _opened(path: str, how: str):
-    system, place = fs.FileSystem.from_uri(path)
+    system, place = _located(path)
     return getattr(system, how)(place, **({"compression": None} if how != "open_input_file" else {}))
 
 
 def _new_file(folder: str) -> str:
-    system, place = fs.FileSystem.from_uri(folder)
+    system, place = _located(folder)
     system.create_dir(place, recursive=True)
     return f"{folder}/{uuid.uuid4().hex}.warc.gz"
 
@@ -67,11 +74,16 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = CAPTURED_AT
 
     Of pages with equal html the one of the smallest page_id is written whole, as a response; the others
     are revisits that refer to it. Rows that repeat that page_id are responses too, and a null id is one
-    only where no page of its group has an id. Null html counts as empty. Returns the archives' paths.
+    only where no page of its group has an id. Null html counts as empty. Further columns are left out, and an
+    empty table gives no archives. Returns the archives' paths.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("html")))
-    rows = rows.join(rows.groupBy("digest").agg(F.min("page_id").alias("first_id")), "digest")
+    # Digests and ids find each page's first copy; whole pages meet it by their id, however many are equal.
+    ids = stored(rows.select("digest", "page_id").distinct(), "page-digests")
+    first = lookup_spread(ids, ids.groupBy("digest").agg(F.min("page_id").alias("first_id")), "digest").withColumnsRenamed(
+        {"digest": "copy_digest", "page_id": "copy_id"})
+    rows = rows.join(first, rows["page_id"].eqNullSafe(first["copy_id"]) & (rows["digest"] == first["copy_digest"]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = None
@@ -91,15 +103,18 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = CAPTURED_AT
 
 
 def _inflated(path: str) -> Iterator[bytes]:
-    """The file's bytes in order, whatever number of gzip members it has."""
+    """The file's bytes in order, in pieces of a bounded size, whatever number of gzip members it has."""
     with _opened(path, "open_input_stream") as file:
         unpacker = zlib.decompressobj(wbits=31)
         while data := file.read(READ_BYTES):
-            while data:
-                if unpacker.eof:
+            piece = None
+            # A piece of full length may have more behind it that needs no further input.
+            while data or piece and len(piece) == READ_BYTES:
+                if unpacker.eof and data:
                     unpacker = zlib.decompressobj(wbits=31)
-                yield unpacker.decompress(data)
-                data = unpacker.unused_data
+                piece = unpacker.decompress(data, READ_BYTES)
+                yield piece
+                data = unpacker.unused_data if unpacker.eof else unpacker.unconsumed_tail
         if not unpacker.eof:
             raise EOFError(f"{path} ends within a gzip member")
 
@@ -153,7 +168,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def _one_each(archives: DataFrame) -> DataFrame:
-    """Archives dealt out over as many tasks."""
+    """Archives dealt out over about as many tasks."""
     return archives.repartition(max(1, archives.count()))
 
 

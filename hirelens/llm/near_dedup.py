@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import lookup_spread
 from .components import connected_components
 from .tables import read, stored
 from .words import chunks, mixed, shingle_hashes, word_hashes
@@ -163,7 +164,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Texts are compared by their distinct runs of five words; a shorter text is one run, and one without
     words (or null) is linked with nothing. ``component_id`` is the smallest doc_id that links lead to,
     and the row that has it is ``kept``. Rows that share a doc_id count as one document. A row without id
-    stays only where no row of an equal set has one. Further columns are left out.
+    stays only where no row of an equal set has one. Further columns are left out; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = stored(docs.mapInArrow(_sketched(percent), "doc_id long, n_shingles long, digest binary, bands array<bigint>"), "sketches")
@@ -187,7 +188,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
              .groupBy("root", "low", "high").applyInArrow(_links(percent), "a long, b long"))
     components = connected_components(links)
 
-    return (rows.drop("bands").join(classes, "digest", "left").join(components, "node", "left")
+    return (lookup_spread(rows.drop("bands"), classes.join(components, "node", "left"), "digest")
             .withColumn("component_id", F.coalesce("root", "node", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
