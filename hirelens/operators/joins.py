@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
@@ -18,8 +18,9 @@ _NULL_SPREAD = "__null_spread"
 
 
 def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                keep_right_key: bool = False, spread_nulls: bool = True) -> DataFrame:
-    """Left join of ``left`` to every ``right`` row whose key equals ``left_key`` as exact text.
+                keep_right_key: bool = False, spread_nulls: bool = True, when: Column | None = None) -> DataFrame:
+    """Left join of ``left`` to every ``right`` row whose key equals ``left_key`` as exact text, and which
+    fulfils the condition ``when``.
 
     A NULL left key matches nothing and keeps one row with NULL right columns. When many rows carry a
     NULL key they would all hash to one shuffle partition; with ``spread_nulls`` their join key is
@@ -32,9 +33,12 @@ def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str
         spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]).cast("string"))
         keyed = left.withColumn(_NULL_SPREAD, F.coalesce(lk, spread))
         cond = (keyed[_NULL_SPREAD] == r["__rk"]) & keyed[left_key].isNotNull()
+        if when is not None:
+            cond = cond & when
         joined = keyed.join(r, cond, "left").drop(_NULL_SPREAD)
     else:
-        joined = left.join(r, left[left_key] == r["__rk"], "left")
+        cond = left[left_key] == r["__rk"]
+        joined = left.join(r, cond if when is None else cond & when, "left")
     if keep_right_key:
         return joined.withColumnRenamed("__rk", right_key)
     return joined.drop("__rk")

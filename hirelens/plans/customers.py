@@ -1,12 +1,14 @@
-"""Customers over time: who comes back after the first month, and KPIs under the current account details."""
+"""Customers over time: who comes back after the first month, KPIs under the current account details, and
+rentals under the details of their own time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import label
+from ..operators.joins import label, left_lookup
 from ..operators.measures import finals, merged, needed_partials, partials
+from ..operators.prepare import prepared_view
 from . import kpis
 from .grain import rollup
 
@@ -44,3 +46,27 @@ def user_metrics_current_registry(prepared: DataFrame, versions: DataFrame) -> D
     measures = rollup(prepared, ["user_id"], kpis.USER_METRICS_SPEC)
     return label(measures, current_accounts(versions), "user_id", "user_id", ACCOUNT_LABELS,
                  ["user_id", *ACCOUNT_LABELS, *kpis.USER_METRICS_SPEC])
+
+
+def rentals_account_as_of(prepared: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each rental with the version of the customer's account that held at pickup, or NULLs if none did yet.
+
+    A version holds until the next one of its account. Of versions from the same time that with the largest id
+    holds, since the others end as they begin. A rental so meets one version at most.
+    """
+    order = Window.partitionBy("user_id").orderBy("updated_at", "version_id")
+    since = F.col("updated_at").cast("timestamp")
+    periods = versions.select("user_id", "version_id", *ACCOUNT_LABELS, since.alias("__since"), F.lead(since).over(order).alias("__until"))
+    at = F.col("rental_start_time")
+    holds = (F.col("__since") <= at) & (F.col("__until").isNull() | (at < F.col("__until")))
+    return left_lookup(prepared_view(prepared), periods, "user_id", "user_id", when=holds).drop("__since", "__until")
+
+
+# DuckDB statement of the rentals under their accounts.
+RENTALS_ACCOUNT_AS_OF_SQL = "WITH " + kpis.PREPARED_SQL + """,
+periods AS (SELECT *, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at, version_id) AS until FROM user_versions)
+SELECT p.rental_id, p.user_id, p.vehicle_id, p.rental_start_time, p.rental_end_time, p.pickup_location, p.dropoff_location,
+       p.total_amount, p.rental_duration_hours, p.rental_date, v.version_id, v.first_name, v.last_name, v.email, v.is_active
+FROM prepared p LEFT JOIN periods v ON p.user_id = v.user_id AND p.rental_start_time >= v.updated_at
+                                   AND (v.until IS NULL OR p.rental_start_time < v.until)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import day_key
 from ..operators.intervals import DAY_SECONDS, union_seconds
+from .kpis import PREPARED_SQL
 from .utilization import DEFAULT_WINDOW, rental_intervals, window_seconds
 
 
@@ -64,3 +65,40 @@ def vehicle_daily_utilization(prepared: DataFrame, periods: DataFrame,
     return (days_in_service(periods, window).join(rented, ["vehicle_id", "day"], "left")
             .select("vehicle_id", "day", seconds.alias("rented_seconds"),
                     (seconds / float(DAY_SECONDS)).alias("utilization_rate")))
+
+
+def vehicle_transfers(prepared: DataFrame) -> DataFrame:
+    """Moves of empty cars: from where a rental ended to where the car's next one begins, if that is elsewhere.
+
+    A rental sent again, or with another amount, is one trip, and a next trip that begins before the end is a
+    double booking. A car's trips are put in order month by month; the last of a month is followed by the
+    first of the car's next month, so that a much rented car isn't sorted by one task.
+    """
+    number = lambda column: F.col(column).cast("int")
+    trip = F.struct(F.col("rental_start_time").alias("start"), F.col("rental_end_time").alias("end"),
+                    number("pickup_location").alias("pickup"), number("dropoff_location").alias("dropoff"))
+    trips = (prepared.where("vehicle_id IS NOT NULL AND rental_end_time > rental_start_time "
+                            "AND pickup_location IS NOT NULL AND dropoff_location IS NOT NULL")
+             .select("vehicle_id", F.substring("rental_date", 1, 7).alias("month"), trip.alias("trip")).distinct())
+    months = (trips.groupBy("vehicle_id", "month").agg(F.min("trip").alias("first"))
+              .select("vehicle_id", "month", F.lead("first").over(Window.partitionBy("vehicle_id").orderBy("month")).alias("later")))
+    following = F.coalesce(F.lead("trip").over(Window.partitionBy("vehicle_id", "month").orderBy("trip")), F.col("later"))
+    idle = F.unix_seconds("next.start") - F.unix_seconds("trip.end")
+    return (trips.join(months, ["vehicle_id", "month"]).withColumn("next", following)
+            .where((F.col("next.start") >= F.col("trip.end")) & (F.col("next.pickup") != F.col("trip.dropoff")))
+            .groupBy(F.col("trip.dropoff").cast("string").alias("from_location"), F.col("next.pickup").cast("string").alias("to_location"), "vehicle_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(idle).alias("idle"))
+            .groupBy("from_location", "to_location")
+            .agg(F.sum("n").alias("transfers"), F.count(F.lit(1)).alias("vehicles"), (F.sum("idle") / F.sum("n") / 3600.0).alias("avg_idle_hours")))
+
+
+# DuckDB statement of the transfers.
+VEHICLE_TRANSFERS_SQL = "WITH " + PREPARED_SQL + """,
+trips AS (SELECT DISTINCT vehicle_id, rental_start_time AS s, rental_end_time AS e, CAST(pickup_location AS INT) AS p, CAST(dropoff_location AS INT) AS d
+          FROM prepared WHERE vehicle_id IS NOT NULL AND rental_end_time > rental_start_time AND pickup_location IS NOT NULL
+                          AND dropoff_location IS NOT NULL),
+pairs AS (SELECT *, lead(s) OVER w AS next_s, lead(p) OVER w AS next_p FROM trips WINDOW w AS (PARTITION BY vehicle_id ORDER BY s, e, p, d))
+SELECT CAST(d AS VARCHAR) AS from_location, CAST(next_p AS VARCHAR) AS to_location, CAST(count(*) AS BIGINT) AS transfers,
+       CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles, avg(epoch(next_s) - epoch(e)) / 3600 AS avg_idle_hours
+FROM pairs WHERE next_s >= e AND next_p <> d GROUP BY d, next_p
+"""

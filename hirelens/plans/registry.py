@@ -24,13 +24,17 @@ from ..sources.batches import merge_batches, read_batches, write_batch
 _OLDEST = -(2 ** 62)
 
 
+def update_rank():
+    """When a registry row was updated, in seconds; below every time if that can't be read."""
+    return F.coalesce(epoch_seconds(parse_rental_time(F.col("last_update_timestamp"))), F.lit(_OLDEST))
+
+
 def current_versions(vehicles: DataFrame) -> DataFrame:
     """One row per non-NULL vehicle_id: the latest version, all registry columns as given."""
     pin_utc(vehicles.sparkSession)
     cols = [f.name for f in VEHICLES.fields]
     row = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(F.coalesce(epoch_seconds(parse_rental_time(F.col("last_update_timestamp"))),
-                               F.lit(_OLDEST)).alias("t"), row.alias("row"))
+    rank = F.struct(update_rank().alias("t"), row.alias("row"))
     latest = (vehicles.where(F.col("vehicle_id").isNotNull())
               .groupBy("vehicle_id").agg(F.max_by(row, rank).alias("v")))
     return latest.select(*[F.col(f"v.{c}").alias(c) for c in cols])

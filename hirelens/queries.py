@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.prepare import prepare, prepared_view
-from .plans import checks, completeness, customers, explore, fleet, jobs, kpis, layouts, profile, quality, registry, serving, utilization
+from .plans import checks, completeness, customers, drilldown, explore, fleet, jobs, kpis, layouts, profile, quality, registry, serving, utilization
 from .session import fresh_work_dir, pin_utc
 from .sources.schemas import INPUT_SCHEMAS
 from .sources.sinks import read_table, write_table
@@ -241,6 +241,15 @@ def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 customer_retention = _fact_only(customers.customer_retention)
 location_fleet_balance = _fact_only(fleet.location_fleet_balance)
+vehicle_transfers = _fact_only(fleet.vehicle_transfers)
+
+
+def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.revenue_drilldown(_prepared(spark, data_dir), _dim(spark, data_dir, "vehicles"), _dim(spark, data_dir, "locations"))
+
+
+def rentals_account_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rentals_account_as_of(_prepared(spark, data_dir), spark.read.parquet(table_path(data_dir, "user_versions")))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from hirelens.operators.prepare import prepare
-from hirelens.plans import completeness, customers, fleet, quality
+from hirelens.plans import completeness, customers, drilldown, fleet, quality
 from hirelens.session import pin_utc
 from hirelens.sources.schemas import RENTAL_TRANSACTIONS
 
@@ -89,3 +89,42 @@ def test_quarantine_counts_each_failed_rule_per_day(rentals):
     assert found[("null_amount", "2024-01-05")] == 1
     broken = sum(len(r.failed_rules) for r in quality.validate(rentals)[1].collect())
     assert sum(found.values()) == broken
+
+
+def test_transfers_follow_each_car(spark):
+    # Made-up trips: v1 goes 1 -> 2, is fetched to 3 after 2 hours, sent twice; then starts where it ended, a month later.
+    trips = [("a", "v1", "2024-01-31 08:00:00", "2024-01-31 10:00:00", 1, 2), ("b", "v1", "2024-01-31 12:00:00", "2024-01-31 13:00:00", 3, 3),
+             ("b", "v1", "2024-01-31 12:00:00", "2024-01-31 13:00:00", 3, 3), ("c", "v1", "2024-03-01 00:00:00", "2024-03-02 00:00:00", 3, 2),
+             ("d", "v1", "2024-04-01 00:00:00", "2024-04-02 00:00:00", 3, 1),
+             # v2 leaves 2 for 3 after 4 hours; its double booking makes no transfer.
+             ("e", "v2", "2024-01-01 00:00:00", "2024-01-01 04:00:00", 9, 2), ("f", "v2", "2024-01-01 08:00:00", "2024-01-01 12:00:00", 3, 1),
+             ("g", "v2", "2024-01-01 09:00:00", "2024-01-01 10:00:00", 2, None), ("h", "v2", "2024-01-01 11:00:00", "2024-01-01 13:00:00", 7, 7)]
+    rentals = prepare(spark.createDataFrame([(i, "u", v, s, e, p, d, 1.0) for i, v, s, e, p, d in trips], RENTAL_TRANSACTIONS))
+    april = (dt.datetime(2024, 4, 1) - dt.datetime(2024, 3, 2)).total_seconds() / 3600
+    assert rows(fleet.vehicle_transfers(rentals)) == [("2", "3", 3, 2, pytest.approx((2 + april + 4) / 3))]
+
+
+def test_every_level_of_the_drilldown(spark, rentals):
+    vehicles = spark.createDataFrame([("v1", " SUV ", "2024-01-02 00:00:00"), ("v1", "van", "2024-01-01 00:00:00"), ("v2", None, None)],
+                                     "vehicle_id string, vehicle_type string, last_update_timestamp string")
+    locations = spark.createDataFrame([("1", "NY"), ("1", "CA"), ("2", None)], "location_id string, state string")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in drilldown.revenue_drilldown(prepare(rentals), vehicles, locations).collect()}
+    assert found["total", None, None, None] == (6, 32.5, 3)
+    assert {k[3]: v for k, v in found.items() if k[0] == "vehicle_type"} == {"suv": (4, 25.0, 2), None: (2, 7.5, 2)}
+    assert {k[2]: v for k, v in found.items() if k[0] == "state"} == {"CA": (3, 20.0, 2), None: (3, 12.5, 2)}
+    assert found["month+state+vehicle_type", "2023-11", "CA", "suv"] == (2, 20.0, 1)
+    assert len({k[0] for k in found}) == 8
+    empty = drilldown.revenue_drilldown(prepare(rentals.limit(0)), vehicles, locations).collect()
+    assert [tuple(r) for r in empty] == [("total", None, None, None, 0, None, 0)]
+
+
+def test_rentals_keep_the_account_of_their_time(spark, rentals):
+    day = lambda text: dt.datetime.fromisoformat(text)
+    versions = spark.createDataFrame([
+        (1, "u1", day("2023-11-30T22:00:00"), "old", "a", "e", 1), (3, "u1", day("2024-01-01T00:00:00"), "new", None, "e", 0),
+        (2, "u1", day("2024-01-01T00:00:00"), "same time", "a", "e", 1), (4, "u2", day("2023-12-01T01:00:01"), "later", "a", "e", 1)],
+        "version_id long, user_id string, updated_at timestamp_ntz, first_name string, last_name string, email string, is_active int")
+    found = customers.rentals_account_as_of(prepare(rentals), versions)
+    assert sorted(((r.rental_id, r.version_id, r.first_name, r.last_name) for r in found.collect()), key=str) == sorted([
+        ("r1", 1, "old", "a"), ("r1", 1, "old", "a"), ("r2", 3, "new", None), ("r3", None, None, None), ("r4", None, None, None),
+        ("r5", None, None, None), (None, None, None, None)], key=str)
