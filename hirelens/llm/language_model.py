@@ -3,7 +3,11 @@
 P(word | history) = P(class | history) * P(word | class). The class comes from a softmax over hashed
 features of the history: the last word, the last two, and the words two and three back. Frequent words
 belong to the group of documents they are most typical of, the most frequent ones have classes of their
-own, and all other words share one. Within a class a word has its smoothed share of the training tokens.
+own, and all other words share one.
+
+The words of a class form a binary tree, split where half of the tokens lie on each side. The word comes
+from one softmax per branch on its way, over the same features hashed together with the branch. Without
+weights this is the word's smoothed share of the class, which rare words without a tree always have.
 
 The weights are trained by rounds of distributed updates: every task goes through its own documents in
 small steps from the shared weights, and each weight then moves by the mean of the tasks' changes,
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +34,15 @@ GROUPS, SINGLES = 16, 14
 CLASSES = GROUPS + SINGLES + 2
 OTHER, END_CLASS = CLASSES - 2, CLASSES - 1
 FEATURE_BITS = 16
+# Features that the branches use: the last word, the one two back, and the last two together.
+BRANCH_FEATURES = [0, 1, 3]
+# The branches' weights grow with the number of distinct training words, up to the second bound.
+BRANCH_BITS = 16, 24
 BLOCKS = 64
 # A word is frequent with at least one of so many training tokens; there can't be more frequent words than that.
 FREQUENT = 1 << 21
 ROUNDS, STEP_TOKENS, RATE = 1, 4096, 0.3
+BRANCH_STEP_TOKENS, BRANCH_RATE = 16384, 0.1
 _BUCKETS = 64
 _END = np.uint64(0x51ED270B9F3C1A77)
 _KEYS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -44,12 +54,16 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words, bounds[1:], _END), bounds + np.arange(len(bounds))
 
 
-def history_features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for every token's history. Row 0 is always on and not among them."""
+def histories(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the features of every token's history, a row per kind of feature."""
     place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
     back = [np.where(place >= n, np.roll(words, n), np.uint64(n)) for n in (1, 2, 3)]
-    rows = [back[0] * _KEYS[0], back[1] * _KEYS[1], back[2] * _KEYS[2], mixed(back[0] * _KEYS[1] + back[1])]
-    return np.maximum([(mixed(x) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for x in rows], 1)
+    return np.array([mixed(x) for x in (back[0] * _KEYS[0], back[1] * _KEYS[1], back[2] * _KEYS[2], mixed(back[0] * _KEYS[1] + back[1]))])
+
+
+def history_features(history: np.ndarray) -> np.ndarray:
+    """Rows of the class table for every token's history. Row 0 is always on and not among them."""
+    return np.maximum((history >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), 1)
 
 
 def log_classes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -61,6 +75,69 @@ def log_classes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
+@dataclass(frozen=True)
+class Trees:
+    """A binary tree over the words of each class. Words are in order of class, then frequency, and a branch
+    is named by the first word on its right, so that 0 names none."""
+
+    leaves: np.ndarray
+    links: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def over(cls, classes: np.ndarray, counts: np.ndarray) -> Trees:
+        n = len(classes)
+        order = np.lexsort((-counts, classes))
+        leaves = np.empty(n, np.int32)
+        leaves[order] = np.arange(n)
+        sums = np.concatenate([[0], np.cumsum(counts[order] + 0.5)])
+        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        # Each branch links to the next on its left and right; the classes' first branches follow at the end.
+        links, odds = np.zeros(2 * n + CLASSES, np.int32), np.zeros(n, np.float32)
+        lo, hi, link = bounds[:-1], bounds[1:], 2 * n + np.arange(CLASSES)
+        while len(lo):
+            several = hi - lo > 1
+            lo, hi, link = lo[several], hi[several], link[several]
+            middle = np.clip(np.searchsorted(sums, (sums[lo] + sums[hi]) / 2), lo + 1, hi - 1)
+            links[link] = middle
+            odds[middle] = np.log((sums[hi] - sums[middle]) / (sums[middle] - sums[lo]))
+            lo, hi, link = np.append(lo, middle), np.append(middle, hi), np.append(2 * middle, 2 * middle + 1)
+        return cls(leaves, links, odds)
+
+    def ways(self, places: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level, the words that still have a branch before them, that branch, and whether they turn right."""
+        word, leaf, branch = np.arange(len(places)), self.leaves[places], self.links[2 * len(self.leaves) + classes]
+        while True:
+            on = np.flatnonzero(branch)
+            if not len(on):
+                return
+            word, leaf, branch = word[on], leaf[on], branch[on]
+            right = leaf >= branch
+            yield word, branch, right
+            branch = self.links[2 * branch + right]
+
+
+class Weights(NamedTuple):
+    """A row per history feature and a column per class; and one weight per history feature and branch."""
+
+    classes: np.ndarray
+    branches: np.ndarray
+
+
+def branch_features(history: np.ndarray, branch: np.ndarray, size: int) -> np.ndarray:
+    """Places among ``size`` branch weights, a row per kind of feature."""
+    return (((history ^ (branch.astype(np.uint64) * _KEYS[0])) * _KEYS[1]) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def log_words(weights: np.ndarray, history: np.ndarray, trees: Trees, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each word's probability within its class."""
+    chance = np.zeros(len(places))
+    for word, branch, right in trees.ways(places, classes):
+        score = trees.odds[branch] + weights[branch_features(history[:, word], branch, len(weights))].sum(axis=0)
+        chance[word] -= np.logaddexp(0, np.where(right, -score, score))
+    return chance
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Frequent words in order of their hash, with count and class; and the smoothed size of each class."""
@@ -71,6 +148,7 @@ class Vocabulary:
     sizes: np.ndarray
     tokens: int
     types: int
+    trees: Trees
 
     def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word in ``words``, and whether it is there at all."""
@@ -131,35 +209,62 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
     sizes[OTHER] = (total - n.sum()) + 0.5 * (types - len(n)) + 0.5
     if not len(words):
         words, n, classes = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.full(1, OTHER)
-    return counts.select("token", "n"), Vocabulary(words, n, classes, sizes, total, types)
+    return counts.select("token", "n"), Vocabulary(words, n, classes, sizes, total, types, Trees.over(classes, n))
+
+
+def _learn_branches(own: np.ndarray, squares: np.ndarray, sums: np.ndarray, history: np.ndarray, trees: Trees,
+                    places: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    """One step of the branch weights ``own``; ``sums`` is all zeros before and after."""
+    for word, branch, right in trees.ways(places, classes):
+        at = branch_features(history[:, word], branch, len(own))
+        error = right - 1 / (1 + np.exp(-trees.odds[branch] - own[at].sum(axis=0)))
+        for rows in at:
+            np.add.at(sums, rows, error.astype(np.float32))
+        # Places that occur repeatedly get the same value each time.
+        at = at.ravel()
+        step = sums[at]
+        sums[at] = 0
+        size = squares[at] + step ** 2
+        squares[at] = size
+        own[at] += rate * step / np.sqrt(size)
 
 
 def _trained(vocabulary, weights):
     """A task's changes to the weights, block by block, each row with the number of times it was met."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = weights.value.copy(), vocabulary.value
+        own, known = weights.value.classes.copy(), vocabulary.value
+        branches = weights.value.branches.copy()
+        branch_squares, sums = np.full(len(branches), 1e-2, np.float32), np.zeros(len(branches), np.float32)
         squares, met = np.full(len(own), 1e-2, np.float32), np.zeros(len(own), np.float32)
         for batch in batches:
             for _, _, data, offsets in chunks(batch["text"], 1 << 20):
                 words, starts = tokens(data, offsets)
                 at, there = known.places(words)
                 target = np.where(there, known.classes[at], OTHER)
-                features = history_features(words, starts)
+                history = histories(words, starts)
+                features, inner, history = history_features(history), np.flatnonzero(there), history[BRANCH_FEATURES]
+                for lo in range(0, len(inner), BRANCH_STEP_TOKENS):
+                    part = inner[lo:lo + BRANCH_STEP_TOKENS]
+                    _learn_branches(branches, branch_squares, sums, history[:, part], known.trees, at[part], target[part], BRANCH_RATE)
                 for lo in range(0, len(words), STEP_TOKENS):
                     part, goal = features[:, lo:lo + STEP_TOKENS], target[lo:lo + STEP_TOKENS]
                     change = -np.exp(log_classes(own, part))
                     change[np.arange(len(goal)), goal] += 1
                     flat = part.ravel()
-                    order = np.argsort(flat, kind="stable")
+                    order = np.argsort(flat.astype(np.uint16), kind="stable")
                     firsts = np.flatnonzero(np.diff(flat[order], prepend=-1))
                     rows = np.append(flat[order][firsts], 0)
                     step = np.vstack([np.add.reduceat(change[order % len(goal)], firsts, axis=0), change.sum(axis=0)])
                     squares[rows] += (step ** 2).mean(axis=1)
                     own[rows] += RATE * step / np.sqrt(squares[rows])[:, None]
                     met[rows] += np.append(np.diff(firsts, append=len(flat)), len(goal))
-        changed = np.column_stack([(own - weights.value) * met[:, None], met]).astype("<f4")
-        for block, part in enumerate(np.split(changed, BLOCKS)):
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "change": [part.tobytes()]})
+        own -= weights.value.classes
+        branches -= weights.value.branches
+        for block in range(BLOCKS):
+            rows, places = (slice(block * len(x) // BLOCKS, (block + 1) * len(x) // BLOCKS) for x in (own, branches))
+            parts = own[rows] * met[rows, None], met[rows], branches[places] * branch_squares[places], branch_squares[places]
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
+                                              "change": [b"".join(x.astype("<f4").tobytes() for x in parts)]})
 
     return run
 
@@ -173,25 +278,28 @@ def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "change": [total.astype("<f4").tobytes()]})
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """The weight table (a row per feature, a column per class), learnt from all texts of ``docs``."""
+def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Weights:
+    """The weights learnt from all texts of ``docs``."""
     context = docs.sparkSession.sparkContext
-    weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
-    weights[0] = np.log(vocabulary.sizes + 1e-3) - np.log(vocabulary.sizes.sum() + 1e-3)
+    classes = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
+    classes[0] = np.log(vocabulary.sizes + 1e-3) - np.log(vocabulary.sizes.sum() + 1e-3)
+    branches = np.zeros(1 << int(np.clip(vocabulary.types.bit_length(), *BRANCH_BITS)), np.float32)
+    rows, places = len(classes) // BLOCKS, len(branches) // BLOCKS
     shared = context.broadcast(vocabulary)
     for _ in range(rounds):
-        current = context.broadcast(weights)
+        current = context.broadcast(Weights(classes, branches))
         changes = (docs.select("text").mapInArrow(_trained(shared, current), "block int, change binary")
                    .repartition(BLOCKS, "block").mapInArrow(_summed, "block int, change binary"))
+        classes, branches = classes.copy(), branches.copy()
         for row in changes.toLocalIterator():
-            change = np.frombuffer(row.change, "<f4").reshape(-1, CLASSES + 1)
-            part = slice(row.block * len(change), (row.block + 1) * len(change))
-            weights = weights.copy() if not weights.flags.writeable else weights
-            weights[part] += change[:, :-1] / np.maximum(change[:, -1:], 1)
-    return weights
+            change, met, branch_change, branch_met = np.split(np.frombuffer(row.change, "<f4"),
+                                                              np.cumsum([rows * CLASSES, rows, places]))
+            classes[row.block * rows:(row.block + 1) * rows] += change.reshape(-1, CLASSES) / np.maximum(met, 1)[:, None]
+            branches[row.block * places:(row.block + 1) * places] += branch_change / branch_met
+    return Weights(classes, branches)
 
 
-def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_tokens``, ``n_known`` of them met in training, and the base-10
     log-probabilities ``base_score`` (single tokens by their smoothed counts) and ``score`` (the model).
 
@@ -203,23 +311,28 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: n
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        counted, within = np.log10(known.counts + 0.5), np.log10(np.maximum(known.sizes, 0.5))
+        counted, rare = np.log10(known.counts + 0.5), np.log10(max(known.sizes[OTHER], 0.5))
         for batch in batches:
             for lo, hi, data, offsets in chunks(batch["text"], 1 << 20):
                 words, starts = tokens(data, offsets)
                 at, there = known.places(words)
                 target = np.where(there, known.classes[at], OTHER)
-                features, chance = history_features(words, starts), np.empty(len(words))
+                history = histories(words, starts)
+                features, chance = history_features(history), np.empty(len(words))
+                inner, history = np.flatnonzero(there), history[BRANCH_FEATURES]
                 for a in range(0, len(words), STEP_TOKENS):
-                    part = log_classes(table.value, features[:, a:a + STEP_TOKENS])
+                    part = log_classes(table.value.classes, features[:, a:a + STEP_TOKENS])
                     chance[a:a + STEP_TOKENS] = part[np.arange(len(part)), target[a:a + STEP_TOKENS]]
+                for a in range(0, len(inner), BRANCH_STEP_TOKENS):
+                    part = inner[a:a + BRANCH_STEP_TOKENS]
+                    chance[part] += log_words(table.value.branches, history[:, part], known.trees, at[part], target[part])
                 own = np.where(there, counted[at], 0.0)
                 other = pa.array(words[~there].view(np.int64))
                 ends = np.concatenate([[0], np.cumsum(~there)])[starts].astype(np.int32)
                 total = lambda x: pa.array(np.add.reduceat(x, starts[:-1]))
                 yield pa.RecordBatch.from_arrays([
                     *[batch[name].slice(lo, hi - lo) for name in ("doc_id", "row")], pa.array(np.diff(starts)),
-                    total(there.astype(np.int64)), total(own), total(chance / np.log(10) + own - within[target]),
+                    total(there.astype(np.int64)), total(own), total(chance / np.log(10) - np.where(there, 0, rare)),
                     pa.ListArray.from_arrays(pa.array(ends), other)], ["doc_id", "row", "n_tokens", "found", "counted", "chance", "others"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
