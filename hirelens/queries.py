@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.prepare import prepare, prepared_view
-from .plans import checks, completeness, customers, drilldown, explore, fleet, jobs, kpis, layouts, profile, quality, registry, serving, utilization
+from .plans import amounts, checks, completeness, customers, drilldown, explore, fleet, jobs, kpis, layouts, profile, quality, registry, serving, utilization
 from .session import fresh_work_dir, pin_utc
 from .sources.schemas import INPUT_SCHEMAS
 from .sources.sinks import read_table, write_table
@@ -242,6 +242,7 @@ def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 customer_retention = _fact_only(customers.customer_retention)
 location_fleet_balance = _fact_only(fleet.location_fleet_balance)
 vehicle_transfers = _fact_only(fleet.vehicle_transfers)
+suspect_amounts = _fact_only(amounts.suspect_amounts)
 
 
 def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from hirelens import queries
-from hirelens.plans import checks, customers, drilldown, explore, fleet, jobs, layouts, profile, quality, serving, utilization
+from hirelens.plans import amounts, checks, customers, drilldown, explore, fleet, jobs, layouts, profile, quality, serving, utilization
 
 from .oracle import assert_same_rows, duck
 
@@ -13,6 +13,7 @@ CASES = [
     ("rentals_enriched", explore.RENTALS_ENRICHED_SQL, 1e-6),
     ("revenue_drilldown", drilldown.REVENUE_DRILLDOWN_SQL, 1e-9),
     ("vehicle_transfers", fleet.VEHICLE_TRANSFERS_SQL, 1e-9),
+    ("suspect_amounts", amounts.SUSPECT_AMOUNTS_SQL, 1e-9),
     ("rentals_account_as_of", customers.RENTALS_ACCOUNT_AS_OF_SQL, 1e-9),
     ("location_revenue", explore.LOCATION_REVENUE_SQL, 1e-9),
     ("location_transactions", explore.LOCATION_TRANSACTIONS_SQL, 1e-9),
