@@ -133,7 +133,7 @@ def log_words(weights: np.ndarray, history: np.ndarray, trees: Trees, places: np
     """Natural logarithm of each word's probability within its class."""
     chance = np.zeros(len(places))
     for word, branch, right in trees.ways(places, classes):
-        score = trees.odds[branch] + weights[branch_features(history[:, word], branch, len(weights))].sum(axis=0)
+        score = trees.odds[branch] + weights[branch_features(history.take(word, axis=1), branch, len(weights))].sum(axis=0)
         chance[word] -= np.logaddexp(0, np.where(right, -score, score))
     return chance
 
@@ -216,17 +216,16 @@ def _learn_branches(own: np.ndarray, squares: np.ndarray, sums: np.ndarray, hist
                     places: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One step of the branch weights ``own``; ``sums`` is all zeros before and after."""
     for word, branch, right in trees.ways(places, classes):
-        at = branch_features(history[:, word], branch, len(own))
-        error = right - 1 / (1 + np.exp(-trees.odds[branch] - own[at].sum(axis=0)))
-        for rows in at:
-            np.add.at(sums, rows, error.astype(np.float32))
+        at = branch_features(history.take(word, axis=1), branch, len(own)).ravel()
+        score = trees.odds[branch] + own.take(at).reshape(-1, len(word)).sum(axis=0)
+        error = right - 1 / (1 + np.exp(-score))
+        np.add.at(sums, at, np.tile(error, len(history)))
         # Places that occur repeatedly get the same value each time.
-        at = at.ravel()
-        step = sums[at]
+        step = sums.take(at)
         sums[at] = 0
-        size = squares[at] + step ** 2
+        size = squares.take(at) + step * step
         squares[at] = size
-        own[at] += rate * step / np.sqrt(size)
+        own[at] = own.take(at) + rate * step / np.sqrt(size)
 
 
 def _trained(vocabulary, weights):
