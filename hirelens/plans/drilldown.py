@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import left_lookup
-from ..operators.measures import finals, merged, needed_partials, partials
+from ..operators.measures import finals, merged, needed_partials, partial_name, partials
 from .kpis import PREPARED_SQL
 from .registry import update_rank
 
@@ -25,26 +25,55 @@ def current_types(vehicles: DataFrame) -> DataFrame:
             .groupBy("vehicle_id").agg(F.max_by("vehicle_type", "rank").alias("vehicle_type")))
 
 
+# Orders in which one pass over a customer's cells finds the first cell of each group, for the levels that begin the order.
+ORDERS = {("month", "state", "vehicle_type"): (0, 1, 2, 3), ("state", "vehicle_type", "month"): (1, 2), ("vehicle_type", "month", "state"): (1, 2)}
+
+# About 1 KB of memory each while they are sorted.
+CELLS_PER_TASK = 500_000
+
+
+def _customers(level: tuple[str, ...]) -> str:
+    return "customers_" + "_".join(level)
+
+
+def _first_cells(cells: DataFrame) -> DataFrame:
+    """``cells`` with a column per level: 1 in one of the customer's cells for each group of that level, else 0."""
+    for order, lengths in ORDERS.items():
+        by_user = Window.partitionBy("user_id").orderBy(*order)
+        flags = {}
+        for columns in (order[:n] for n in lengths):
+            group = F.struct(F.lit(0), *columns)
+            same = F.lag(group).over(by_user).eqNullSafe(group)
+            level = tuple(d for d in DIMENSIONS if d in columns)
+            flags[_customers(level)] = (F.col("user_id").isNotNull() & ~same).cast("long")
+        cells = cells.withColumns(flags)
+    return cells
+
+
 def revenue_drilldown(prepared: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
     """Transactions, revenue and customers for every combination of month, state and vehicle type.
 
     ``level`` names the columns that a row is grouped by, ``total`` none. The rentals are labelled and reduced
-    to a row per customer and combination once; all levels come from these, so each counts a customer once.
+    to a row per customer and combination once. There each customer is marked once for every group of every
+    level, so that all levels are sums over the few combinations, and no row per customer is repeated.
     """
     states = locations.groupBy("location_id").agg(F.min("state").alias("state"))
     names = needed_partials(SPEC)
-    labelled = left_lookup(left_lookup(prepared, states, "pickup_location", "location_id"), current_types(vehicles), "vehicle_id", "vehicle_id")
-    cells = (labelled.withColumn("month", F.substring("rental_date", 1, 7))
-             .groupBy(*DIMENSIONS, "user_id").agg(*partials(*names)))
+    rentals = prepared.select("rental_id", "user_id", "vehicle_id", "pickup_location", "total_amount", F.substring("rental_date", 1, 7).alias("month"))
+    labelled = left_lookup(left_lookup(rentals, current_types(vehicles), "vehicle_id", "vehicle_id"), states, "pickup_location", "location_id")
     levels = [level for n in range(len(DIMENSIONS) + 1) for level in combinations(DIMENSIONS, n)]
+    # As many tasks as the rentals need, since a task sorts its customers' cells once per order.
+    tasks = prepared.count() // CELLS_PER_TASK + 1
+    cells = (_first_cells(labelled.groupBy(*DIMENSIONS, "user_id").agg(*partials(*names)).repartition(tasks, "user_id"))
+             .groupBy(*DIMENSIONS).agg(*merged(*names), *[F.sum(_customers(level)).alias(_customers(level)) for level in levels]))
     grouped = F.array(*[F.struct(F.lit("+".join(level) or "total").alias("level"),
-                                 *[(F.col(d) if d in level else F.lit(None).cast("string")).alias(d) for d in DIMENSIONS]) for level in levels])
-    rows = cells.select(F.explode(grouped).alias("g"), "user_id", *[c for c in cells.columns if c not in (*DIMENSIONS, "user_id")])
-    rows = rows.select("g.*", "user_id", *rows.columns[2:])
+                                 *[(F.col(d) if d in level else F.lit(None).cast("string")).alias(d) for d in DIMENSIONS],
+                                 F.col(_customers(level)).alias("customers")) for level in levels])
+    rows = cells.select(F.explode(grouped).alias("g"), *[partial_name(n) for n in names]).select("g.*", *[partial_name(n) for n in names])
     # The total has a row even without rentals.
-    rows = rows.unionByName(prepared.sparkSession.range(1).select(F.lit("total").alias("level")), allowMissingColumns=True)
-    return (rows.groupBy("level", *DIMENSIONS, "user_id").agg(*merged(*names))
-            .groupBy("level", *DIMENSIONS).agg(*merged(*names), F.count("user_id").alias("customers"))
+    rows = rows.unionByName(prepared.sparkSession.range(1).select(F.lit("total").alias("level"), F.lit(0).cast("long").alias("customers")),
+                            allowMissingColumns=True)
+    return (rows.groupBy("level", *DIMENSIONS).agg(*merged(*names), F.sum("customers").alias("customers"))
             .select("level", *DIMENSIONS, *finals(SPEC), "customers"))
 
 

@@ -79,3 +79,8 @@ def test_a_key_set_is_broadcast_whole_only_below_a_counted_bound(spark):
         assert small.where("found").count() == large.where("found").count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_drilldown_levels_repeat_no_customer(spark, sf0001):
+    repeated = [line for line in plan(queries.revenue_drilldown(spark, sf0001)).splitlines() if "Generate explode" in line]
+    assert repeated and not any("user_id" in line for line in repeated)
