@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import day_key, duration_seconds, seconds_to_hours
 from ..operators.joins import label, left_lookup
 from ..operators.prepare import PREPARED_COLUMNS
 from ..session import checkpointed
@@ -28,11 +29,15 @@ def rentals_enriched(prepared: DataFrame, locations: DataFrame, vehicles: DataFr
     """Each prepared rental with all columns of its pickup location and of its vehicle.
 
     Location rows are matched on the pickup key as exact text, vehicle rows on vehicle_id, which is
-    kept once; several matches give one row per combination.
+    kept once; several matches give one row per combination. The vehicles, which are many, come first: rentals
+    are then shuffled without the columns of their location. Hours and day follow from the times after that.
     """
-    rentals = prepared.select(*PREPARED_COLUMNS)
-    with_location = left_lookup(rentals, locations, "pickup_location", "location_id", keep_right_key=True)
-    return left_lookup(with_location, vehicles, "vehicle_id", "vehicle_id")
+    rentals = prepared.select(*[c for c in PREPARED_COLUMNS if c not in ("rental_duration_hours", "rental_date")])
+    with_vehicle = left_lookup(rentals, vehicles, "vehicle_id", "vehicle_id")
+    joined = left_lookup(with_vehicle, locations, "pickup_location", "location_id", keep_right_key=True)
+    start, end = F.col("rental_start_time"), F.col("rental_end_time")
+    joined = joined.withColumns({"rental_duration_hours": seconds_to_hours(duration_seconds(start, end)), "rental_date": day_key(start)})
+    return joined.select(*PREPARED_COLUMNS, *locations.columns, *[c for c in vehicles.columns if c != "vehicle_id"])
 
 
 # Per pickup location, labelled with its name ------------------------------------------------------

@@ -84,3 +84,9 @@ def test_a_key_set_is_broadcast_whole_only_below_a_counted_bound(spark):
 def test_drilldown_levels_repeat_no_customer(spark, sf0001):
     repeated = [line for line in plan(queries.revenue_drilldown(spark, sf0001)).splitlines() if "Generate explode" in line]
     assert repeated and not any("user_id" in line for line in repeated)
+
+
+def test_enriched_rentals_meet_their_vehicle_without_location_columns(spark, sf0001):
+    text = queries.rentals_enriched(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    last, first = [line for line in text.splitlines() if "Join LeftOuter" in line]
+    assert "isnotnull(pickup_location" in last and "isnotnull(vehicle_id" in first
