@@ -52,15 +52,14 @@ def clip_bounds(intervals: DataFrame, start: str, end: str, window_start: int, w
             .withColumn(end, F.when(timed, F.least(e, F.lit(window_end)))))
 
 
-def union_seconds(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
-                  bucket_seconds: int = WEEK_SECONDS, out: str = "rented_seconds",
-                  keep_empty: bool = False) -> DataFrame:
-    """Length of the union of each key's intervals, in seconds: one row per key.
+def uncovered(intervals: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int = WEEK_SECONDS,
+              keep_empty: bool = False) -> DataFrame:
+    """Each key's intervals as disjoint pieces ``[__s, __e)`` per bucket ``__b``, whose union is that of the intervals.
 
     ``start`` and ``end`` are epoch seconds. Each interval is cut into its pieces per bucket; in
-    every (key, bucket) partition, in start order, a piece adds the part of it beyond the furthest
-    end seen so far. Rows whose interval is NULL or empty add nothing; with ``keep_empty`` their key
-    still gets a row (0 if it has no interval at all), so one pass can both list keys and measure.
+    every (key, bucket) partition, in start order, a piece keeps the part of it beyond the furthest
+    end seen so far, which may be empty (``__e <= __s``). Rows whose interval is NULL or empty give no piece;
+    with ``keep_empty`` they give an empty one.
     """
     keys = list(keys)
     s, e = F.col("__s"), F.col("__e")
@@ -79,8 +78,19 @@ def union_seconds(intervals: DataFrame, keys: Sequence[str], start: str, end: st
     w = (Window.partitionBy(*keys, "__b").orderBy("__s", "__e")
          .rowsBetween(Window.unboundedPreceding, -1))
     reach = F.max("__e").over(w)
-    added = F.greatest(F.lit(0), F.col("__e") - F.greatest(F.col("__s"), F.coalesce(reach, F.col("__s"))))
-    return (pieces.withColumn("__add", added)
+    return pieces.withColumn("__s", F.greatest(s, F.coalesce(reach, s)))
+
+
+def union_seconds(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
+                  bucket_seconds: int = WEEK_SECONDS, out: str = "rented_seconds",
+                  keep_empty: bool = False) -> DataFrame:
+    """Length of the union of each key's intervals, in seconds: one row per key.
+
+    Rows whose interval is NULL or empty add nothing; with ``keep_empty`` their key still gets a row (0 if it
+    has no interval at all), so one pass can both list keys and measure.
+    """
+    added = F.greatest(F.lit(0), F.col("__e") - F.col("__s"))
+    return (uncovered(intervals, keys, start, end, bucket_seconds, keep_empty).withColumn("__add", added)
             .groupBy(*keys).agg(F.sum("__add").cast("long").alias(out)))
 
 

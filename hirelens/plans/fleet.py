@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import day_key
-from ..operators.intervals import DAY_SECONDS, union_seconds
+from ..operators.intervals import DAY_SECONDS, uncovered
 from .kpis import PREPARED_SQL
 from .utilization import DEFAULT_WINDOW, rental_intervals, window_seconds
 
@@ -35,16 +35,22 @@ def _day(number):
     return F.date_add(F.lit("1970-01-01").cast("date"), number.cast("int"))
 
 
+# Days of a vehicle that are handled together, as bits of a number; a much rented vehicle still spreads over many tasks.
+BLOCK_DAYS = 32
+
+
 def days_in_service(periods: DataFrame, window: tuple[str, str]) -> DataFrame:
-    """One row per vehicle and day of the window that one of its service periods covers."""
+    """One row per vehicle and block of ``BLOCK_DAYS`` days: bit i of ``days`` is set if a service period covers the block's day i."""
     lo, hi = (t // DAY_SECONDS for t in window_seconds(window))
     first = F.greatest(F.unix_date("commissioned_on"), F.lit(lo))
     # Without a date of withdrawal the vehicle is still in service; least() skips the NULL.
     last = F.least(F.unix_date("withdrawn_on"), F.lit(hi)) - 1
+    block = lambda day: F.floor(day / BLOCK_DAYS).cast("long")
+    covered = F.expr(f"shiftleft(2L, int(least(last - block * {BLOCK_DAYS}, {BLOCK_DAYS - 1}))) - shiftleft(1L, int(greatest(first - block * {BLOCK_DAYS}, 0)))")
     return (periods.select("vehicle_id", first.alias("first"), last.alias("last"))
             .where("first <= last")
-            .select("vehicle_id", F.explode(F.sequence("first", "last")).alias("number"))
-            .distinct().select("vehicle_id", _day(F.col("number")).cast("string").alias("day")))
+            .withColumn("block", F.explode(F.sequence(block(F.col("first")), block(F.col("last")))))
+            .groupBy("vehicle_id", "block").agg(F.bit_or(covered).alias("days")))
 
 
 def vehicle_daily_utilization(prepared: DataFrame, periods: DataFrame,
@@ -52,19 +58,23 @@ def vehicle_daily_utilization(prepared: DataFrame, periods: DataFrame,
     """Share of each day in service that each vehicle spent rented, overlapping rentals counted once.
 
     ``window`` starts and ends at midnight. Rentals are clipped to it and cut at midnight; days in service
-    without a rental get 0, and rentals on other days add nothing.
+    without a rental get 0, and rentals on other days add nothing. Rented and served days meet in blocks and
+    become rows after that, so single days are never shuffled.
     """
-    begin, end = F.col("start_s"), F.col("end_s")
+    begin, end = F.col("__s"), F.col("__e")
     days = F.when(end > begin, F.sequence(F.floor(begin / DAY_SECONDS), F.floor((end - 1) / DAY_SECONDS)))
-    pieces = (rental_intervals(prepared, window).withColumn("number", F.explode(days))
-              .select("vehicle_id", _day(F.col("number")).cast("string").alias("day"),
-                      F.greatest(begin, F.col("number") * DAY_SECONDS).alias("start_s"),
-                      F.least(end, (F.col("number") + 1) * DAY_SECONDS).alias("end_s")))
-    rented = union_seconds(pieces, ["vehicle_id", "day"], "start_s", "end_s")
-    seconds = F.coalesce("rented_seconds", F.lit(0)).cast("long")
-    return (days_in_service(periods, window).join(rented, ["vehicle_id", "day"], "left")
-            .select("vehicle_id", "day", seconds.alias("rented_seconds"),
-                    (seconds / float(DAY_SECONDS)).alias("utilization_rate")))
+    within = F.least(end, (F.col("number") + 1) * DAY_SECONDS) - F.greatest(begin, F.col("number") * DAY_SECONDS)
+    rented = (uncovered(rental_intervals(prepared, window), ["vehicle_id"], "start_s", "end_s", BLOCK_DAYS * DAY_SECONDS)
+              .withColumn("number", F.explode(days))
+              .groupBy("vehicle_id", F.col("__b").alias("block"), "number").agg(F.sum(within).alias("seconds"))
+              .groupBy("vehicle_id", "block").agg(F.map_from_entries(F.collect_list(F.struct("number", "seconds"))).alias("rented")))
+    seconds = F.coalesce(F.try_element_at("rented", F.col("number")), F.lit(0)).cast("long")
+    return (days_in_service(periods, window).join(rented, ["vehicle_id", "block"], "left")
+            .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+            .where(F.getbit("days", F.col("place")) == 1)
+            .withColumn("number", F.col("block") * BLOCK_DAYS + F.col("place"))
+            .select("vehicle_id", _day(F.col("number")).cast("string").alias("day"), seconds.alias("rented_seconds"))
+            .withColumn("utilization_rate", F.col("rented_seconds") / float(DAY_SECONDS)))
 
 
 def vehicle_transfers(prepared: DataFrame) -> DataFrame:

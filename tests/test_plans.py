@@ -5,7 +5,7 @@ import uuid
 
 from hirelens import queries
 from hirelens.operators.prepare import prepare
-from hirelens.plans import kpis, serving
+from hirelens.plans import fleet, kpis, serving
 from hirelens.sources.tables import read_inputs
 
 
@@ -90,3 +90,16 @@ def test_enriched_rentals_meet_their_vehicle_without_location_columns(spark, sf0
     text = queries.rentals_enriched(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     last, first = [line for line in text.splitlines() if "Join LeftOuter" in line]
     assert "isnotnull(pickup_location" in last and "isnotnull(vehicle_id" in first
+
+
+def test_daily_utilization_shuffles_no_single_days(spark):
+    rentals = spark.createDataFrame([("v1", "2023-03-01 22:00:00", "2023-03-03 01:00:00")],
+                                    "vehicle_id string, rental_start_time string, rental_end_time string")
+    times = rentals.selectExpr("vehicle_id", "timestamp(rental_start_time) AS rental_start_time", "timestamp(rental_end_time) AS rental_end_time")
+    periods = spark.sql("SELECT 'v1' AS vehicle_id, DATE'2023-01-01' AS commissioned_on, CAST(NULL AS DATE) AS withdrawn_on")
+    daily = fleet.vehicle_daily_utilization(times, periods)
+    shuffles = [line for line in plan(daily).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("day#" in line or "number#" in line for line in shuffles)
+    assert daily.count() == 731
+    assert {r.day: r.rented_seconds for r in daily.where("rented_seconds > 0").collect()} == {
+        "2023-03-01": 7200, "2023-03-02": 86400, "2023-03-03": 3600}
