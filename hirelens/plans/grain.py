@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.measures import finals, merged, needed_partials, partials
+from ..operators.measures import finals, merged, needed_partials, partial_name, partials
+from ..session import fresh_work_dir
+from ..sources.sinks import read_table, write_table
 
 
 def rollup(prepared: DataFrame, keys: Sequence[str], spec: dict[str, str],
@@ -22,6 +24,18 @@ def rollup(prepared: DataFrame, keys: Sequence[str], spec: dict[str, str],
     return grouped.select(*keys, *finals(spec), *[F.col(n) for n, _ in extra])
 
 
+def partials_by_key(prepared: DataFrame, keys: Sequence[str], names: Sequence[str]) -> dict[str, DataFrame]:
+    """For each of ``keys`` a table with the partials ``names`` per value of it (NULL is a value).
+
+    All come from one pass over the rentals, which is stored in the session's shared checkpoint folder.
+    """
+    spark, path = prepared.sparkSession, fresh_work_dir(prepared.sparkSession, "partials")
+    # grouping() is 0 in the rows of that key.
+    write_table(prepared.groupingSets([[key] for key in keys], *keys)
+                .agg(*[F.grouping(key).alias(f"__not_{key}") for key in keys], *partials(*names)), path)
+    return {key: read_table(spark, path).where(F.col(f"__not_{key}") == 0).select(key, *map(partial_name, names)) for key in keys}
+
+
 def total(prepared: DataFrame, spec: dict[str, str]) -> DataFrame:
     """Exactly one row of measures over all rows, also for empty input."""
     names = needed_partials(spec)

@@ -6,8 +6,9 @@ read back after writing. Any failure propagates: no success is reported after a
 
 Tables that are a cut of another are derived from it instead of recomputed: the ranked tables are
 sorted copies of the written KPI tables, the per-type table merges the per-(type, brand) partials,
-and the overall totals merge the per-day partials. Each job therefore aggregates the fact twice,
-never eight times.
+and the overall totals merge the per-day partials. What is summed per vehicle, day and customer comes
+from one pass over the fact, which the full refresh makes once for both jobs; locations take another,
+since they count distinct vehicles.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ..session import checkpointed, pin_utc
 from ..sources.catalog import count_by_name, prepare_names, register, run_folder, switch_run
 from ..sources.sinks import export_csv, read_csv_export, read_table, write_table
 from . import kpis, serving
+from .grain import partials_by_key
 
 VEHICLE_LOCATION_TABLES = ["location_performance", "vehicle_type_performance", "top_locations", "top_vehicles"]
 USER_TRANSACTION_TABLES = ["daily_metrics", "avg_transaction_value", "user_metrics", "top_users"]
@@ -46,6 +48,10 @@ _OVERALL_SPEC = {
     "total_revenue": "revenue",
 }
 
+_VEHICLE_PARTIALS = needed_partials({**_TYPE_SPEC, **_BRAND_SPEC})
+_DAY_PARTIALS = needed_partials({**kpis.DAILY_METRICS_SPEC, **_OVERALL_SPEC})
+_USER_PARTIALS = needed_partials(kpis.USER_METRICS_SPEC)
+
 
 def _folders(output_root: str, run_id: str | None) -> Callable[[str], str]:
     """Where a job writes each of its tables: below ``output_root``, with a run's rows in a partition of their own."""
@@ -69,8 +75,11 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def vehicle_location_job(spark: SparkSession, rentals: DataFrame, vehicles: DataFrame, locations: DataFrame,
-                         output_root: str, run_id: str | None = None) -> DataFrame:
-    """Publish location_performance, vehicle_type_performance, top_locations and top_vehicles."""
+                         output_root: str, run_id: str | None = None, sums: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Publish location_performance, vehicle_type_performance, top_locations and top_vehicles.
+
+    ``sums`` are the partials of the same rentals by vehicle_id, if they are there already.
+    """
     pin_utc(spark)
     prepared = prepare(rentals)
     folder = _folders(output_root, run_id)
@@ -78,8 +87,8 @@ def vehicle_location_job(spark: SparkSession, rentals: DataFrame, vehicles: Data
     write_table(kpis.location_performance(prepared, locations), folder("location_performance"))
     write_table(kpis.by_revenue(read_table(spark, folder("location_performance"))), folder("top_locations"))
 
-    names = needed_partials({**_TYPE_SPEC, **_BRAND_SPEC})
-    per_vehicle = prepared.groupBy("vehicle_id").agg(*partials(*names))
+    names = _VEHICLE_PARTIALS
+    per_vehicle = sums["vehicle_id"] if sums else prepared.groupBy("vehicle_id").agg(*partials(*names))
     dim = vehicles.select(F.col("vehicle_id").alias("__vid"), "vehicle_type", "brand")
     per_brand = _checkpointed(
         per_vehicle.join(dim, per_vehicle["vehicle_id"] == dim["__vid"], "left")
@@ -91,23 +100,35 @@ def vehicle_location_job(spark: SparkSession, rentals: DataFrame, vehicles: Data
     return _stored_counts(spark, folder, VEHICLE_LOCATION_TABLES)
 
 
-def user_transaction_job(spark: SparkSession, rentals: DataFrame, users: DataFrame, output_root: str, run_id: str | None = None) -> DataFrame:
-    """Publish daily_metrics, avg_transaction_value, user_metrics and top_users."""
+def user_transaction_job(spark: SparkSession, rentals: DataFrame, users: DataFrame, output_root: str, run_id: str | None = None,
+                         sums: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Publish daily_metrics, avg_transaction_value, user_metrics and top_users.
+
+    ``sums`` are the partials of the same rentals by rental_date and user_id, if they are there already.
+    """
     pin_utc(spark)
-    prepared = prepare(rentals)
     folder = _folders(output_root, run_id)
 
-    names = needed_partials({**kpis.DAILY_METRICS_SPEC, **_OVERALL_SPEC})
-    per_day = _checkpointed(prepared.groupBy("rental_date").agg(*partials(*names)))
+    names = _DAY_PARTIALS
+    sums = sums or partials_by_key(prepare(rentals), ["rental_date", "user_id"], list(dict.fromkeys(names + _USER_PARTIALS)))
+    per_day = sums["rental_date"]
     write_table(per_day.select("rental_date", *finals(kpis.DAILY_METRICS_SPEC))
                 .orderBy(F.col("rental_date").asc_nulls_first()), folder("daily_metrics"))
     write_table(per_day.agg(*merged(*names)).select(*finals(_OVERALL_SPEC)), folder("avg_transaction_value"))
 
-    write_table(kpis.user_metrics(prepared, users), folder("user_metrics"))
+    per_user = sums["user_id"].select("user_id", *finals(kpis.USER_METRICS_SPEC))
+    write_table(kpis.label_users(per_user, users), folder("user_metrics"))
     write_table(kpis.by_revenue(read_table(spark, folder("user_metrics"))), folder("top_users"))
     return _stored_counts(spark, folder, USER_TRANSACTION_TABLES)
 
 
+def _shared_sums(spark: SparkSession, rentals: DataFrame) -> dict[str, DataFrame]:
+    """The partials that both jobs need, from one pass over the rentals."""
+    pin_utc(spark)
+    return partials_by_key(prepare(rentals), ["vehicle_id", "rental_date", "user_id"],
+                           list(dict.fromkeys(_VEHICLE_PARTIALS + _DAY_PARTIALS + _USER_PARTIALS)))
+
+
 JOB_INPUTS = {"vehicle_location_kpi_job": ["rental_transactions", "vehicles", "locations"],
               "user_transaction_kpi_job": ["rental_transactions", "users"]}
 JOBS = {"vehicle_location_kpi_job": VEHICLE_LOCATION_TABLES, "user_transaction_kpi_job": USER_TRANSACTION_TABLES}
@@ -181,9 +202,10 @@ def kpi_workflow(spark: SparkSession, inputs: dict[str, DataFrame], output_root:
     tables_root = f"{root}/tables"
     done = on_step or (lambda step: None)
 
-    vehicle_location_job(spark, inputs["rental_transactions"], inputs["vehicles"], inputs["locations"], tables_root, run_id)
+    sums = _shared_sums(spark, inputs["rental_transactions"])
+    vehicle_location_job(spark, inputs["rental_transactions"], inputs["vehicles"], inputs["locations"], tables_root, run_id, sums)
     done("vehicle_location_job")
-    user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], tables_root, run_id)
+    user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], tables_root, run_id, sums)
     done("user_transaction_job")
 
     prepare_names(spark, database, tables_root, KPI_TABLES)
@@ -230,8 +252,9 @@ def publish_and_register(spark: SparkSession, inputs: dict[str, DataFrame], outp
                          database: str) -> DataFrame:
     """Run both jobs into ``output_root`` and register the eight tables; rows counted by name."""
     root = output_root.rstrip("/")
-    vehicle_location_job(spark, inputs["rental_transactions"], inputs["vehicles"], inputs["locations"], root)
-    user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], root)
+    sums = _shared_sums(spark, inputs["rental_transactions"])
+    vehicle_location_job(spark, inputs["rental_transactions"], inputs["vehicles"], inputs["locations"], root, sums=sums)
+    user_transaction_job(spark, inputs["rental_transactions"], inputs["users"], root, sums=sums)
     register(spark, database, {n: f"{root}/{n}" for n in KPI_TABLES})
     return count_by_name(spark, database, KPI_TABLES)
 

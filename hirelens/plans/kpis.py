@@ -112,7 +112,11 @@ USER_METRICS_SPEC = {
 
 def user_metrics(prepared: DataFrame, users: DataFrame) -> DataFrame:
     """Spending and rental-hour KPIs per customer, labelled with name, email and active flag."""
-    kpis = rollup(prepared, ["user_id"], USER_METRICS_SPEC)
+    return label_users(rollup(prepared, ["user_id"], USER_METRICS_SPEC), users)
+
+
+def label_users(kpis: DataFrame, users: DataFrame) -> DataFrame:
+    """Name, email and active flag beside the KPIs of each customer."""
     return label(kpis, users, "user_id", "user_id", ["first_name", "last_name", "email", "is_active"],
                  USER_METRICS_COLUMNS)
 

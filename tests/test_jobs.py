@@ -36,6 +36,19 @@ def test_jobs_publish_the_kpi_tables(spark, sf0001, scratch):
         assert stored[name] == df.count()
 
 
+def test_a_refresh_makes_two_passes_over_the_rentals(spark, sf0001, scratch):
+    t = read_inputs(spark, sf0001)
+    rentals, read = t["rental_transactions"], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    jobs.kpi_workflow(spark, {**t, "rental_transactions": rentals.mapInArrow(counted, rentals.schema)}, scratch, "two_passes")
+    assert read.value == 2 * rentals.count()
+
+
 class Stop(RuntimeError):
     pass
 
