@@ -32,6 +32,15 @@ def inexact_money(amount: Column) -> Column:
     return F.when(~F.coalesce(exact_money(amount).cast("double") == amount, F.lit(False)), amount)
 
 
+def money_units(amount: Column) -> tuple[Column, Column]:
+    """An amount below a billion with at most six fractional digits as two whole numbers, its floor and the millionths
+    above that; NULLs for any other. Both can be summed over billions of rows without an overflow."""
+    # So far below 2**53 millionths, every double is the nearest to one such number at most.
+    millionths = F.rint(amount * 1e6)
+    usual = (F.abs(amount) < 1e9) & (millionths / 1e6 == amount)
+    return F.when(usual, F.floor(amount)), F.when(usual, (millionths - F.floor(amount) * 1e6).cast("long"))
+
+
 def fine_sum(amount: Column) -> Column:
     """Aggregate: the sum of all amounts with every digit, or NULL if one of them or the sum doesn't fit."""
     fine = amount.try_cast(FINE_MONEY)

@@ -14,16 +14,26 @@ repeated every rental. The join then moves one row per key instead of one row pe
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..functions import exact_money, inexact_money
+from ..functions import EXACT_MONEY, exact_money, inexact_money, money_units
 from .prepare import DURATION_SECONDS
 
 
 def _money() -> Column:
+    """The exact sum of amounts: usual ones as whole numbers, which costs a fraction of a decimal sum, others as decimals."""
     amount = F.col("total_amount")
-    return F.when(inexact_money(amount).isNull(), exact_money(amount))
+    whole, millionths = (F.sum(units).cast("decimal(20,0)") for units in money_units(amount))
+    rest = F.sum(_unusual(F.when(inexact_money(amount).isNull(), exact_money(amount))))
+    usual = (whole + millionths * F.lit(Decimal("0.000001"))).cast(EXACT_MONEY)
+    return F.coalesce((usual + rest).cast(EXACT_MONEY), usual, rest)
+
+
+def _unusual(value: Column) -> Column:
+    return F.when(money_units(F.col("total_amount"))[0].isNull(), value)
 
 
 def _revenue() -> Column:
@@ -36,8 +46,8 @@ def _revenue() -> Column:
 _PARTIALS: dict[str, tuple] = {
     "rows": (lambda: F.count(F.lit(1)), lambda c: F.sum(c)),
     "ids": (lambda: F.count("rental_id"), lambda c: F.sum(c)),
-    "money": (lambda: F.sum(_money()), lambda c: F.sum(c)),
-    "money_other": (lambda: F.sum(inexact_money(F.col("total_amount"))), lambda c: F.sum(c)),
+    "money": (lambda: _money(), lambda c: F.sum(c)),
+    "money_other": (lambda: F.sum(_unusual(inexact_money(F.col("total_amount")))), lambda c: F.sum(c)),
     "amounts": (lambda: F.count("total_amount"), lambda c: F.sum(c)),
     "amount_max": (lambda: F.max("total_amount"), lambda c: F.max(c)),
     "amount_min": (lambda: F.min("total_amount"), lambda c: F.min(c)),

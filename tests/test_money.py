@@ -1,10 +1,12 @@
 """Sums and means over amounts that an exact decimal can't hold, and times outside UTC."""
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.functions import money_units
 from hirelens.operators.measures import finals, needed_partials, partials
 from hirelens.operators.prepare import prepare
 from hirelens.plans import checks, registry, utilization
@@ -30,6 +32,16 @@ def test_no_amount_is_left_out(spark, amounts, revenue, mean):
         assert found == expected if expected is None else found == pytest.approx(expected, rel=1e-15, nan_ok=True)
 
 
+def test_usual_amounts_are_summed_exactly_as_whole_numbers(spark):
+    texts = ["0.1", "-0.000001", "0.29", "-12.34", "999999999.999999", "-999999999.999999", "1000000000.5", "4503599627370.25", "0"] * 7
+    rentals = spark.createDataFrame([(float(x),) for x in texts], "total_amount double")
+    sums = rentals.agg(*partials("money", "money_other"))
+    assert sums.schema["p_money"].dataType.simpleString() == "decimal(38,6)"
+    assert sums.first() == (sum(map(Decimal, texts)), None)
+    usual = rentals.where("abs(total_amount) < 1e9")
+    assert usual.where(money_units(F.col("total_amount"))[0].isNull()).isEmpty()
+
+
 CENTS = [
     ([0.0049996], "0.00", "0.00"),
     ([0.005, None], "0.01", "0.01"),
