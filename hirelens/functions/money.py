@@ -4,7 +4,8 @@ Amounts arrive as doubles. Summing doubles gives a result that depends on the or
 on how the data happens to be partitioned. Every money sum here goes through a decimal with six
 fractional digits: the cast takes the double's shortest decimal text (``95.07`` stays ``95.07``),
 the sum is exact, and one final cast returns the correctly rounded double. Means are that exact sum
-over the count of amounts. Amounts outside the decimal are summed as doubles beside it, so that none is
+over the count of amounts. Amounts below a billion that have such a decimal are summed as two whole numbers first,
+which is as exact and costs less. Amounts outside the decimal are summed as doubles beside it, so that none is
 left out: a group with a NaN or an infinite amount has that as its sum. So are amounts of ``LARGEST`` or more,
 which leaves the decimal room for a trillion of the others.
 
