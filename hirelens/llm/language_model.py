@@ -43,6 +43,8 @@ BLOCKS = 64
 FREQUENT = 1 << 21
 ROUNDS, STEP_TOKENS, RATE = 1, 4096, 0.3
 BRANCH_STEP_TOKENS, BRANCH_RATE = 16384, 0.1
+# At least so many copies of the weights are trained side by side, and two per core in larger clusters.
+LEAST_COPIES = 16
 _BUCKETS = 64
 _END = np.uint64(0x51ED270B9F3C1A77)
 _KEYS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -68,9 +70,9 @@ def history_features(history: np.ndarray) -> np.ndarray:
 
 def log_classes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural logarithm of each class's probability."""
-    scores = weights[features[0]] + weights[0]
+    scores = weights.take(features[0], axis=0) + weights[0]
     for rows in features[1:]:
-        scores += weights[rows]
+        scores += weights.take(rows, axis=0)
     scores -= scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
@@ -78,9 +80,10 @@ def log_classes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class Trees:
     """A binary tree over the words of each class. Words are in order of class, then frequency, and a branch
-    is named by the first word on its right, so that 0 names none."""
+    is named by the first word on its right, so that 0 names none. ``lengths`` counts the branches before each word."""
 
     leaves: np.ndarray
+    lengths: np.ndarray
     links: np.ndarray
     odds: np.ndarray
 
@@ -93,28 +96,32 @@ class Trees:
         sums = np.concatenate([[0], np.cumsum(counts[order] + 0.5)])
         bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
         # Each branch links to the next on its left and right; the classes' first branches follow at the end.
-        links, odds = np.zeros(2 * n + CLASSES, np.int32), np.zeros(n, np.float32)
+        links, odds, deeper = np.zeros(2 * n + CLASSES, np.int32), np.zeros(n, np.float32), np.zeros(n + 1, np.int16)
         lo, hi, link = bounds[:-1], bounds[1:], 2 * n + np.arange(CLASSES)
         while len(lo):
             several = hi - lo > 1
             lo, hi, link = lo[several], hi[several], link[several]
             middle = np.clip(np.searchsorted(sums, (sums[lo] + sums[hi]) / 2), lo + 1, hi - 1)
             links[link] = middle
+            deeper[lo] += 1
+            deeper[hi] -= 1
             odds[middle] = np.log((sums[hi] - sums[middle]) / (sums[middle] - sums[lo]))
             lo, hi, link = np.append(lo, middle), np.append(middle, hi), np.append(2 * middle, 2 * middle + 1)
-        return cls(leaves, links, odds)
-
-    def ways(self, places: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level, the words that still have a branch before them, that branch, and whether they turn right."""
-        word, leaf, branch = np.arange(len(places)), self.leaves[places], self.links[2 * len(self.leaves) + classes]
-        while True:
-            on = np.flatnonzero(branch)
-            if not len(on):
-                return
-            word, leaf, branch = word[on], leaf[on], branch[on]
+        return cls(leaves, np.cumsum(deeper, dtype=np.int16)[leaves], links, odds)
+
+    def longest_first(self, places: np.ndarray) -> np.ndarray:
+        """The order in which ``ways`` takes words."""
+        return np.argsort(-self.lengths[places], kind="stable")
+
+    def ways(self, places: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level, the branch before each word that still has one, and whether it turns right there.
+        With the longest ways first, those are the first words of all."""
+        leaf, branch = self.leaves[places], self.links[2 * len(self.leaves) + classes]
+        while n := np.count_nonzero(branch):
+            leaf, branch = leaf[:n], branch[:n]
             right = leaf >= branch
-            yield word, branch, right
-            branch = self.links[2 * branch + right]
+            yield branch, right
+            branch = self.links.take(2 * branch + right)
 
 
 class Weights(NamedTuple):
@@ -131,10 +138,14 @@ def branch_features(history: np.ndarray, branch: np.ndarray, size: int) -> np.nd
 
 def log_words(weights: np.ndarray, history: np.ndarray, trees: Trees, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Natural logarithm of each word's probability within its class."""
-    chance = np.zeros(len(places))
-    for word, branch, right in trees.ways(places, classes):
-        score = trees.odds[branch] + weights[branch_features(history.take(word, axis=1), branch, len(weights))].sum(axis=0)
-        chance[word] -= np.logaddexp(0, np.where(right, -score, score))
+    order = trees.longest_first(places)
+    history, sums, chance = history.take(order, axis=1), np.zeros(len(places)), np.empty(len(places))
+    for branch, right in trees.ways(places[order], classes[order]):
+        n = len(branch)
+        score = trees.odds.take(branch) + weights.take(branch_features(history[:, :n], branch, len(weights))).sum(axis=0)
+        against = np.where(right, -score, score)
+        sums[:n] -= np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+    chance[order] = sums
     return chance
 
 
@@ -212,28 +223,47 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
     return counts.select("token", "n"), Vocabulary(words, n, classes, sizes, total, types, Trees.over(classes, n))
 
 
-def _learn_branches(own: np.ndarray, squares: np.ndarray, sums: np.ndarray, history: np.ndarray, trees: Trees,
+def _learn_branches(own: np.ndarray, sums: np.ndarray, history: np.ndarray, trees: Trees,
                     places: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One step of the branch weights ``own``; ``sums`` is all zeros before and after."""
-    for word, branch, right in trees.ways(places, classes):
-        at = branch_features(history.take(word, axis=1), branch, len(own)).ravel()
-        score = trees.odds[branch] + own.take(at).reshape(-1, len(word)).sum(axis=0)
+    """One step of the branch weights. ``own`` holds each weight as a real part and the squares of its gradients as
+    the imaginary one, so that one access to memory gets both. ``sums`` is all zeros before and after."""
+    order = trees.longest_first(places)
+    history = history.take(order, axis=1)
+    for branch, right in trees.ways(places[order], classes[order]):
+        at = branch_features(history[:, :len(branch)], branch, len(own)).ravel()
+        before = own.take(at)
+        score = trees.odds.take(branch) + before.real.reshape(-1, len(branch)).sum(axis=0)
         error = right - 1 / (1 + np.exp(-score))
         np.add.at(sums, at, np.tile(error, len(history)))
         # Places that occur repeatedly get the same value each time.
         step = sums.take(at)
         sums[at] = 0
-        size = squares.take(at) + step * step
-        squares[at] = size
-        own[at] = own.take(at) + rate * step / np.sqrt(size)
+        before.imag += step * step
+        before.real += rate * step / np.sqrt(before.imag)
+        own[at] = before
+
+
+def _row_sums(change: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row among ``features``, how often it occurs, and the sum of its tokens' changes."""
+    flat = features.ravel()
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
+    firsts = np.flatnonzero(np.diff(flat[order], prepend=-1))
+    times, token = np.diff(firsts, append=len(flat)), order % len(change)
+    sums = change.take(token[firsts], axis=0)
+    # Most rows occur once and need no summing.
+    several = times > 1
+    if several.any():
+        ends = np.cumsum(times[several])
+        sums[several] = np.add.reduceat(change.take(token[np.repeat(several, times)], axis=0), ends - times[several], axis=0)
+    return flat[order[firsts]], times, sums
 
 
 def _trained(vocabulary, weights):
     """A task's changes to the weights, block by block, each row with the number of times it was met."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, known = weights.value.classes.copy(), vocabulary.value
-        branches = weights.value.branches.copy()
-        branch_squares, sums = np.full(len(branches), 1e-2, np.float32), np.zeros(len(branches), np.float32)
+        branches = weights.value.branches + np.complex64(1e-2j)
+        sums = np.zeros(len(branches), np.float32)
         squares, met = np.full(len(own), 1e-2, np.float32), np.zeros(len(own), np.float32)
         for batch in batches:
             for _, _, data, offsets in chunks(batch["text"], 1 << 20):
@@ -244,21 +274,18 @@ def _trained(vocabulary, weights):
                 features, inner, history = history_features(history), np.flatnonzero(there), history[BRANCH_FEATURES]
                 for lo in range(0, len(inner), BRANCH_STEP_TOKENS):
                     part = inner[lo:lo + BRANCH_STEP_TOKENS]
-                    _learn_branches(branches, branch_squares, sums, history[:, part], known.trees, at[part], target[part], BRANCH_RATE)
+                    _learn_branches(branches, sums, history[:, part], known.trees, at[part], target[part], BRANCH_RATE)
                 for lo in range(0, len(words), STEP_TOKENS):
                     part, goal = features[:, lo:lo + STEP_TOKENS], target[lo:lo + STEP_TOKENS]
                     change = -np.exp(log_classes(own, part))
                     change[np.arange(len(goal)), goal] += 1
-                    flat = part.ravel()
-                    order = np.argsort(flat.astype(np.uint16), kind="stable")
-                    firsts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-                    rows = np.append(flat[order][firsts], 0)
-                    step = np.vstack([np.add.reduceat(change[order % len(goal)], firsts, axis=0), change.sum(axis=0)])
-                    squares[rows] += (step ** 2).mean(axis=1)
-                    own[rows] += RATE * step / np.sqrt(squares[rows])[:, None]
-                    met[rows] += np.append(np.diff(firsts, append=len(flat)), len(goal))
+                    rows, times, step = _row_sums(change, part)
+                    rows, times, step = np.append(rows, 0), np.append(times, len(goal)), np.vstack([step, change.sum(axis=0)])
+                    squares[rows] += np.einsum("ij,ij->i", step, step) / CLASSES
+                    own[rows] = own.take(rows, axis=0) + step * (RATE / np.sqrt(squares[rows]))[:, None]
+                    met[rows] += times
         own -= weights.value.classes
-        branches -= weights.value.branches
+        branches, branch_squares = branches.real - weights.value.branches, branches.imag
         for block in range(BLOCKS):
             rows, places = (slice(block * len(x) // BLOCKS, (block + 1) * len(x) // BLOCKS) for x in (own, branches))
             parts = own[rows] * met[rows, None], met[rows], branches[places] * branch_squares[places], branch_squares[places]
@@ -277,6 +304,16 @@ def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "change": [total.astype("<f4").tobytes()]})
 
 
+def copies_trained(docs: DataFrame, vocabulary, weights) -> DataFrame:
+    """The changes to the broadcast ``weights`` by every task, as a table (block, change).
+
+    Each task sends changes to all weights, however few texts it has. So the number of tasks follows the cluster
+    and not the input, and each goes through several of the input's partitions.
+    """
+    copies = max(LEAST_COPIES, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    return docs.select("text").coalesce(copies).mapInArrow(_trained(vocabulary, weights), "block int, change binary")
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Weights:
     """The weights learnt from all texts of ``docs``."""
     context = docs.sparkSession.sparkContext
@@ -287,8 +324,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Weig
     shared = context.broadcast(vocabulary)
     for _ in range(rounds):
         current = context.broadcast(Weights(classes, branches))
-        changes = (docs.select("text").mapInArrow(_trained(shared, current), "block int, change binary")
-                   .repartition(BLOCKS, "block").mapInArrow(_summed, "block int, change binary"))
+        changes = copies_trained(docs, shared, current).repartition(BLOCKS, "block").mapInArrow(_summed, "block int, change binary")
         classes, branches = classes.copy(), branches.copy()
         for row in changes.toLocalIterator():
             change, met, branch_change, branch_met = np.split(np.frombuffer(row.change, "<f4"),

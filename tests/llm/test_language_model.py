@@ -102,6 +102,25 @@ def test_without_weights_a_word_has_its_share_of_the_class(model):
     assert np.allclose(chance, (vocabulary.counts + 0.5) / vocabulary.sizes[vocabulary.classes], rtol=1e-4)
 
 
+def test_changes_to_the_weights_do_not_grow_with_the_partitions(spark, model):
+    docs, _, vocabulary, weights = model
+    context, most = spark.sparkContext, max(lm.LEAST_COPIES, 2 * spark.sparkContext.defaultParallelism)
+    few = docs.limit(200).repartition(3 * most)
+    changes = lm.copies_trained(few, context.broadcast(vocabulary), context.broadcast(weights))
+    assert changes.count() == most * lm.BLOCKS
+
+
+def test_changes_of_a_row_are_summed_over_its_tokens():
+    rng = np.random.default_rng(3)
+    features, change = rng.integers(1, 40, (4, 50)), rng.normal(size=(50, lm.CLASSES))
+    features[0, 0] = 50
+    expected = np.zeros((51, lm.CLASSES))
+    np.add.at(expected, features, change)
+    rows, times, sums = lm._row_sums(change, features)
+    assert np.array_equal(np.bincount(features.ravel(), minlength=51)[rows], times) and times.sum() == features.size
+    assert np.allclose(sums, expected[rows])
+
+
 def test_the_word_three_back_is_a_feature():
     words = np.array([[5, 1, 2, 3], [6, 1, 2, 3]], np.uint64)
     one, other = (lm.history_features(lm.histories(x, np.array([0, 4])))[:, 3] for x in words)
